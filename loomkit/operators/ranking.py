@@ -31,22 +31,29 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
 
 
 def with_position(df: DataFrame, order: Sequence[Column], pos_col: str = "pos",
-                  partitions: int | None = None) -> DataFrame:
-    """Every row of ``df`` with its 1-based position in ``order`` (a bigint)."""
+                  partitions: int | None = None, range_by: Sequence[Column] | None = None,
+                  partition_col: str | None = None) -> DataFrame:
+    """Every row of ``df`` with its 1-based position in ``order`` (a bigint).
+
+    ``range_by`` (default: ``order``) are the range-partitioning columns; rows
+    equal on them share a partition.  ``partition_col`` names an extra output
+    column holding the range partition index, which never decreases along the
+    order.
+    """
     checkpoint_root(df.sparkSession)
-    ordered = (df.repartitionByRange(partitions, *order) if partitions
-               else df.repartitionByRange(*order))
-    ordered = ordered.sortWithinPartitions(*order)
-    frozen = ordered.checkpoint(eager=True)
+    by = list(range_by or order)
+    ordered = (df.repartitionByRange(partitions, *by) if partitions
+               else df.repartitionByRange(*by))
+    frozen = ordered.sortWithinPartitions(*order).checkpoint(eager=True)
     pid = F.spark_partition_id()
     counts = dict(frozen.groupBy(pid.alias("pid")).count().collect())
     n_parts = max(counts, default=0) + 1
     sizes = [counts.get(i, 0) for i in range(n_parts)]
-    offsets = [0, *accumulate(sizes)][: len(sizes)]
+    offsets = [0, *accumulate(sizes)][:n_parts] or [0]
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), pid + 1)
     local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    pos = (offset + local + 1).alias(pos_col)
-    return frozen.select(pos, *df.columns)
+    extra = [pid.alias(partition_col)] if partition_col else []
+    return frozen.select((offset + local + 1).alias(pos_col), *extra, *df.columns)
 
 
 def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
