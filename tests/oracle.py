@@ -62,3 +62,13 @@ def compare(df, sql: str, base_dir: str) -> tuple[bool, str]:
     if names != df.columns:
         return False, f"columns {df.columns} vs {names}"
     return rows_equal(spark_rows, duck_rows)
+
+
+def read_parts(folder: str) -> list[str]:
+    """Lines of the part files of a written folder, files taken in name order."""
+    out: list[str] = []
+    for name in sorted(os.listdir(folder)):
+        if name.startswith("part-"):
+            with open(os.path.join(folder, name), encoding="utf-8", newline="\n") as fh:
+                out.extend(fh.read().split("\n")[:-1])
+    return out
