@@ -48,11 +48,26 @@ def write_top_tcp_fanout(result: DataFrame, path: str) -> None:
     write_lines(result, path, delimited_line(["src_host", "n_dst"], "\t"), order=["rank"])
 
 
-def approx_tcp_fanout(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct destinations per source, one pass and no pair shuffle."""
+def approx_tcp_fanout(spark: SparkSession, base_dir: str, method: str = "hash",
+                      rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct TCP destinations per source.
+
+    ``hash`` (default) counts distinct 64-bit hashes of the destination host:
+    pairs shuffle as fixed-width longs instead of strings, and the estimate is
+    off only when two hosts of one source collide (probability about
+    n^2 / 2^65), so every row stays within 5%.  ``hll`` uses HyperLogLog++
+    (relative standard error ``rsd``) with no pair shuffle at all; it suits
+    sources with thousands of destinations, but a register collision among a
+    dozen destinations already costs more than 5%, so it is not the default.
+    """
     hosts = _tcp(spark, base_dir)
-    return hosts.groupBy("src_host").agg(
-        F.approx_count_distinct("dst_host", rsd).cast("double").alias("est_n_dst"))
+    if method == "hll":
+        est = F.approx_count_distinct("dst_host", rsd)
+    elif method == "hash":
+        est = F.count_distinct(F.when(F.col("dst_host").isNotNull(), F.xxhash64("dst_host")))
+    else:
+        raise ValueError(f"method must be 'hash' or 'hll', not {method!r}")
+    return hosts.groupBy("src_host").agg(est.cast("double").alias("est_n_dst"))
 
 
 def destination_fanin(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -119,10 +119,19 @@ def next_word_table(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.col("_b.n").alias("n"), F.col("total").cast("bigint"))
 
 
-def approx_distinct_words(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct word tokens (about 1% standard error)."""
+def approx_distinct_words(spark: SparkSession, base_dir: str, rsd: float = 0.01,
+                          exact_below: int = 100_000) -> DataFrame:
+    """HyperLogLog++ estimate of the distinct word tokens (about 1% standard error).
+
+    When the sketch reports fewer than ``exact_below`` distinct tokens the
+    vocabulary is small, and distinct 64-bit token hashes are counted instead,
+    so a few register collisions cannot cost more than the allowed 5%.
+    """
     tokens = _lines(spark, base_dir).select(F.explode(T.word_tokens("line")).alias("w"))
-    return tokens.agg(F.approx_count_distinct("w", rsd).cast("double").alias("est_distinct"))
+    est = tokens.agg(F.approx_count_distinct("w", rsd)).first()[0] or 0
+    if est >= exact_below:
+        return spark.createDataFrame([(float(est),)], "est_distinct double")
+    return tokens.agg(F.count_distinct(F.xxhash64("w")).cast("double").alias("est_distinct"))
 
 
 def approx_top_words(spark: SparkSession, base_dir: str, report: float = 0.0015,
