@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from loomkit.sources.fs import exists, is_dir
 from loomkit.sources.tables import table_path
 
 
@@ -24,8 +25,15 @@ def stream_files(spark: SparkSession, source_dir: str, schema, glob: str | None
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``<name>.parquet`` table of a data folder read as a stream."""
-    schema = spark.read.parquet(table_path(base_dir, name)).schema
+    """The ``<name>.parquet`` table of a data folder read as a stream.
+
+    A table stored as one file is picked out of the folder by name; a table
+    stored as a folder of part files is streamed from that folder.
+    """
+    path = table_path(base_dir, name)
+    schema = spark.read.parquet(path).schema
+    if is_dir(spark, path):
+        return stream_files(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
     return stream_files(spark, base_dir, schema, glob=f"{name}.parquet",
                         max_files_per_trigger=max_files_per_trigger)
 
@@ -49,10 +57,11 @@ class LatestValues:
     batch id.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], values: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], values: Sequence[str], schema=None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.values = list(values)
+        self.schema = schema  # of keys and values, for reads before any batch was written
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         (batch.select(*self.keys, *self.values, F.lit(batch_id).cast("long").alias("batch_id"))
@@ -61,7 +70,10 @@ class LatestValues:
 
     def log(self, spark: SparkSession) -> DataFrame:
         """Every update written so far, with its batch id."""
-        return spark.read.parquet(self.path)
+        if exists(spark, self.path) or self.schema is None:
+            return spark.read.parquet(self.path)
+        empty = spark.createDataFrame([], self.schema)
+        return empty.select(*self.keys, *self.values, F.lit(None).cast("long").alias("batch_id"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         updates = self.log(spark)
