@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loomkit.sources.fs import exists
+
 _LOADS_SCHEMA = T.StructType([
     T.StructField("load_id", T.StringType(), False),
     T.StructField("version", T.LongType(), False),
@@ -38,12 +40,10 @@ class MergedCounts:
 
     def applied(self) -> dict[str, int]:
         """Committed loads and the version each produced (a handful of rows)."""
-        try:
-            rows = self.spark.read.schema(_LOADS_SCHEMA).parquet(f"{self.path}/loads").collect()
-        except Exception as exc:  # no load committed yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return {}
-            raise
+        loads = f"{self.path}/loads"
+        if not exists(self.spark, loads):
+            return {}
+        rows = self.spark.read.schema(_LOADS_SCHEMA).parquet(loads).collect()
         return {r.load_id: r.version for r in rows}
 
     def read(self) -> DataFrame | None:

@@ -35,10 +35,30 @@ def bucketed(records: DataFrame, bounds=SORT_BOUNDS) -> DataFrame:
     return records.select(range_bucket("key", bounds).alias("bucket"), "key", "value")
 
 
-def total_order(records: DataFrame, bounds=SORT_BOUNDS) -> DataFrame:
-    """(pos, bucket, key, value) in key, value byte order."""
+def with_scan_position(records: DataFrame, name: str = "_seq") -> DataFrame:
+    """Add a unique id taken where the rows are read.
+
+    Evaluated right after the file scan, the id depends only on the file split
+    and the row's place in it, so a retried task reproduces it.  As the last
+    sort key it lets copies of one record fall into different range partitions
+    instead of one task receiving them all.
+    """
+    return records.withColumn(name, F.monotonically_increasing_id())
+
+
+def total_order(records: DataFrame, bounds=SORT_BOUNDS, tiebreak: str | None = None) -> DataFrame:
+    """(pos, bucket, key, value) in key, value byte order.
+
+    ``tiebreak`` names a unique column (see ``with_scan_position``) used as the
+    last sort key, so that a record repeated many times is spread over
+    several range partitions; equal records may swap positions anyway.
+    """
     order = [F.col("key").asc(), F.col("value").asc()]
-    return with_position(bucketed(records, bounds), order)
+    if tiebreak:
+        order.append(F.col(tiebreak).asc())
+    staged = records.select(range_bucket("key", bounds).alias("bucket"), "key", "value",
+                            *([tiebreak] if tiebreak else []))
+    return with_position(staged, order).select("pos", "bucket", "key", "value")
 
 
 def sampled_total_order(records: DataFrame, n: int = 10) -> DataFrame:

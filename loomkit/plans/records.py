@@ -43,7 +43,9 @@ def record_bucket_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sort_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sorting.total_order(sorting.valid_records(_lines(spark, base_dir)))
+    """Valid records in total order; repeated records are split across partitions by scan position."""
+    valid = sorting.with_scan_position(sorting.valid_records(_lines(spark, base_dir)))
+    return sorting.total_order(valid, tiebreak="_seq")
 
 
 def sort_records_sampled(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:

@@ -92,3 +92,16 @@ def test_bucket_counts_include_empty(spark, tables):
     base = _base(tables, [f"B{K15[1:]}\t{V40}", f"B{K15[1:]}\t{V40}", f"~{K15[1:]}\t{V40}"])
     got = {r.bucket: r.n for r in P.record_bucket_counts(spark, base).collect()}
     assert got == {0: 0, 1: 0, 2: 2, 3: 0, 4: 0, 5: 0, 6: 0, 7: 0, 8: 0, 9: 1}
+
+
+def test_repeated_record_spreads_over_partitions(spark, tables):
+    hot = f"H{K15[1:]}\t{V40}"
+    lines = [hot] * 400 + [f"{c}{K15[1:]}\t{V40}" for c in "ABCDEFGHIJKLMNOP"]
+    base = _base(tables, lines)
+    valid = sorting.with_scan_position(sorting.valid_records(spark.read.parquet(f"{base}/sort_records.parquet")))
+    ranged = valid.repartitionByRange(8, "key", "value", "_seq")
+    per_part = ranged.where(F.col("key") == f"H{K15[1:]}").groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_part) > 1
+    rows = P.sort_records(spark, base).orderBy("pos").collect()
+    assert [r.pos for r in rows] == list(range(1, 417))
+    assert sum(1 for r in rows if r.key == f"H{K15[1:]}") == 401

@@ -141,7 +141,9 @@ def test_top_k_streams_rank_final_state(spark, data_root):
     batch = P.word_frequencies(spark, base).orderBy(F.col("n").desc(), "word").limit(11).collect()
     assert words == [(i + 1, r.word, r.n) for i, r in enumerate(batch)]
     updates = J.stream_word_updates(spark, base)
-    assert set(updates.columns) == {"batch_id", "word", "n"} and updates.count() > 0
+    assert updates.columns == ["batch_id", "word", "n"]
+    latest = {r.word: r.n for r in updates.groupBy("word").agg(F.max_by("n", "batch_id").alias("n")).collect()}
+    assert latest == {r.word: r.n for r in P.word_frequencies(spark, base).collect()}
 
 
 def test_few_keys_give_fewer_rows(spark, tables):
@@ -149,3 +151,15 @@ def test_few_keys_give_fewer_rows(spark, tables):
     base = tables(text_lines=(rows, "line_id long, file_name string, line_no int, line string, arrived_at timestamp"))
     assert [tuple(r) for r in J.stream_top_words(spark, base).orderBy("rank").collect()] == \
         [(1, "a", 3), (2, "b", 1), (3, "c", 1)]
+
+
+def test_update_log_never_decreases(spark, corpus, tmp_path):
+    chunks = _split(corpus, str(tmp_path / "chunks"), 4, "line_id")
+    source = str(tmp_path / "source")
+    _stage(spark, chunks, source)
+    table = J.run_word_counts(stream_files(spark, source, corpus.schema, max_files_per_trigger=1),
+                              str(tmp_path / "w"))
+    log = table.log(spark)
+    w = Window.partitionBy("word").orderBy("batch_id")
+    drops = log.withColumn("prev", F.lag("n").over(w)).where(F.col("n") < F.col("prev"))
+    assert log.select("batch_id").distinct().count() == 4 and drops.count() == 0

@@ -43,7 +43,7 @@ def test_language_summary_ties_and_zero_stars(spark, tables, tmp_path):
     assert (2, "Ada", 1, "z", 0) in got and ("Huge", 1, None, None) in [r[1:] for r in got]
     assert ("Neg", 1, "n", -3) in [r[1:] for r in got] and ("Py", 1, None, None) in [r[1:] for r in got]
     reasons = sorted(tuple(r) for r in RE.repo_lines_validate(spark, base).collect())
-    assert [r[1] for r in reasons] == sorted(["header", "bad_stars", "short", "short", "bad_stars"])
+    assert sorted(r[1] for r in reasons) == sorted(["header", "bad_stars", "short", "short", "bad_stars"])
     RE.write_language_summary(RE.language_summary(spark, base), str(tmp_path / "out"))
     assert read_parts(str(tmp_path / "out"))[0] == "Go 3 a 5"
 
