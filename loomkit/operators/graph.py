@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomkit.session import checkpoint_root
+from loomkit.session import materialize
 
 NON_WHITESPACE_RUN = "[^ \\t\\n\\r\\x0B\\f]+"
 
@@ -147,10 +147,11 @@ def oriented_edges(simple: DataFrame) -> DataFrame:
                        F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("hi"))
 
 
-def oriented_wedges(simple: DataFrame, chunk: int = 4096, sample: Column | None = None) -> DataFrame:
+def oriented_wedges(simple: DataFrame, chunk: int = 4096, sample: Column | None = None,
+                    oriented: DataFrame | None = None) -> DataFrame:
     """(lo, a, b): pairs of out-neighbours of each vertex in the degree orientation."""
-    return pairs_within_groups(oriented_edges(simple), "lo", "hi", ("lo", "a", "b"),
-                               chunk=chunk, sample=sample)
+    edges = oriented if oriented is not None else materialize(oriented_edges(simple))
+    return pairs_within_groups(edges, "lo", "hi", ("lo", "a", "b"), chunk=chunk, sample=sample)
 
 
 def close(wedge_df: DataFrame, simple: DataFrame) -> DataFrame:
@@ -196,7 +197,8 @@ def estimate_triangles(simple: DataFrame, target_wedges: float = 4e6, min_closed
     where the count is exact.  Sampling happens as pairs are produced, before
     the shuffle of the closing join.
     """
-    out_deg = oriented_edges(simple).groupBy("lo").agg(F.count(F.lit(1)).alias("degree"))
+    oriented = materialize(oriented_edges(simple))
+    out_deg = oriented.groupBy("lo").agg(F.count(F.lit(1)).alias("degree"))
     total_wedges = out_deg.agg(wedge_count(out_deg)).first()[0] or 0
     if total_wedges == 0:
         return 0.0
@@ -206,7 +208,7 @@ def estimate_triangles(simple: DataFrame, target_wedges: float = 4e6, min_closed
         if q < 1.0:
             h = F.pmod(F.xxhash64(F.col("_g"), F.col("_a"), F.col("_b"), F.lit(seed)), F.lit(1 << 30))
             sample = h < F.lit(int(q * (1 << 30)))
-        closed = close(oriented_wedges(simple, chunk, sample=sample), simple).count()
+        closed = close(oriented_wedges(simple, chunk, sample=sample, oriented=oriented), simple).count()
         if q >= 1.0 or closed >= min_closed:
             return closed / q
         q = min(1.0, q * 10)
@@ -234,11 +236,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def connected_components(parsed: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(vertex, component): the smallest id reachable from each vertex of any parsed line."""
-    checkpoint_root(parsed.sparkSession)
     vertices = parsed.select(F.explode(F.array("x", "y")).alias("vertex")).distinct()
-    edges = simple_edges(parsed).checkpoint(eager=True)
+    edges = materialize(simple_edges(parsed))
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(edges)).checkpoint(eager=True)
+        nxt = materialize(_small_star(_large_star(edges)))
         # Both edge sets are distinct, so equal sizes and no new edge mean no change.
         same = (nxt.count() == edges.count()
                 and nxt.join(edges, ["u", "v"], "left_anti").limit(1).count() == 0)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.operators import graph as G
+from loomkit.session import materialize
 from loomkit.sources.sinks import write_lines
 from loomkit.sources.tables import read_table
 
@@ -17,7 +18,8 @@ def _parsed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _simple(spark: SparkSession, base_dir: str) -> DataFrame:
-    return G.simple_edges(_parsed(spark, base_dir))
+    """The simple graph, written once: every later branch reads this copy, not the raw lines."""
+    return materialize(G.simple_edges(_parsed(spark, base_dir)))
 
 
 def triangle_list(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -62,3 +62,14 @@ def _ensure_context_checkpoint(spark: SparkSession, root: str) -> None:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/loomkit/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from that copy.
+
+    Used where one intermediate feeds several branches of a plan (it is then
+    computed once) and to cut long lineages; unlike a cache it survives the
+    loss of executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
