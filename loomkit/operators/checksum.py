@@ -39,22 +39,27 @@ def _counted_sequence(n: Column) -> Column:
         F.array().cast("array<int>"))
 
 
-def pieces(df: DataFrame, keys: list[str], start: Column, n: Column) -> DataFrame:
-    """(keys..., piece_index, piece) covering ``n`` bytes of ``content`` from 0-based ``start``."""
+def pieces(df: DataFrame, keys: list[str], start: Column, n: Column, outer: bool = False) -> DataFrame:
+    """(keys..., piece_index, piece) covering ``n`` bytes of ``content`` from 0-based ``start``.
+
+    With ``outer`` a row whose range covers nothing is kept once with a null piece.
+    """
+    explode = F.explode_outer if outer else F.explode
     staged = df.select(*keys, "content", start.cast("long").alias("_start"), n.cast("long").alias("_n"))
     count = F.ceil(F.col("_n") / F.lit(PIECE))
     exploded = staged.select(*keys, "content", "_start", "_n",
-                             F.explode(_counted_sequence(count)).alias("piece_index"))
+                             explode(_counted_sequence(count)).alias("piece_index"))
     begin = F.col("_start") + F.col("piece_index").cast("long") * PIECE
     size = F.least(F.lit(PIECE).cast("long"), F.col("_n") - F.col("piece_index").cast("long") * PIECE)
-    return exploded.select(*keys, "piece_index",
-                           F.substring("content", (begin + 1).cast("int"), size.cast("int")).alias("piece"))
+    piece = F.when(F.col("piece_index").isNotNull(),
+                   F.substring("content", (begin + 1).cast("int"), size.cast("int")))
+    return exploded.select(*keys, "piece_index", piece.alias("piece"))
 
 
 def xor_of_pieces(piece_df: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys..., checksum) as a signed byte, for keys with at least one piece."""
+    """(keys..., checksum) as a signed byte; null for keys whose pieces are all null."""
     words = F.ceil(F.length("piece") / F.lit(WORD))
-    exploded = piece_df.select(*keys, "piece", F.explode(_counted_sequence(words)).alias("_w"))
+    exploded = piece_df.select(*keys, "piece", F.explode_outer(_counted_sequence(words)).alias("_w"))
     word = F.substring("piece", F.col("_w") * WORD + 1, WORD)
     value = F.conv(F.hex(word), 16, -10).cast("long")
     per_key = exploded.select(*keys, value.alias("_v")).groupBy(*keys).agg(F.bit_xor("_v").alias("_x"))
@@ -92,14 +97,12 @@ def resolve_ranges(ranges: DataFrame, blobs: DataFrame) -> tuple[DataFrame, Data
 
 
 def range_checksums(ranges: DataFrame, blobs: DataFrame) -> DataFrame:
-    """(path, offset, length, n_bytes, checksum) for every distinct range."""
+    """(path, offset, length, n_bytes, checksum) for every distinct range, one pass over content."""
     matched, unmatched = resolve_ranges(ranges, blobs)
-    good = matched.where("valid")
-    xors = xor_of_pieces(pieces(good, RANGE_KEYS, F.col("offset"), F.col("n_bytes")), RANGE_KEYS)
-    summary = matched.select(*RANGE_KEYS, "n_bytes")
-    known = summary.join(xors, RANGE_KEYS, "left").select(
-        *RANGE_KEYS, "n_bytes",
-        F.when(F.col("n_bytes").isNotNull(), F.coalesce("checksum", F.lit(0))).alias("checksum"))
+    keys = [*RANGE_KEYS, "n_bytes"]
+    xors = xor_of_pieces(pieces(matched, keys, F.col("offset"), F.col("n_bytes"), outer=True), keys)
+    known = xors.select(*keys, F.when(F.col("n_bytes").isNotNull(),
+                                      F.coalesce("checksum", F.lit(0))).alias("checksum"))
     missing = unmatched.select(*RANGE_KEYS, F.lit(None).cast("long").alias("n_bytes"),
                                F.lit(None).cast("int").alias("checksum"))
     return known.unionByName(missing)
@@ -124,8 +127,7 @@ def range_bytes(ranges: DataFrame, blobs: DataFrame) -> DataFrame:
 
 
 def file_checksums(blobs: DataFrame) -> DataFrame:
-    """(path, size, checksum) of every stored file."""
+    """(path, size, checksum) of every stored file, one pass over content."""
     sized = blobs.select("path", "content", F.length("content").cast("long").alias("size"))
-    xors = xor_of_pieces(pieces(sized, ["path"], F.lit(0), F.col("size")), ["path"])
-    return sized.select("path", "size").join(xors, "path", "left").select(
-        "path", "size", F.coalesce("checksum", F.lit(0)).alias("checksum"))
+    xors = xor_of_pieces(pieces(sized, ["path", "size"], F.lit(0), F.col("size"), outer=True), ["path", "size"])
+    return xors.select("path", "size", F.coalesce("checksum", F.lit(0)).alias("checksum"))

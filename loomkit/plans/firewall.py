@@ -102,21 +102,30 @@ def write_blocked_sources_numeric(ranked: DataFrame, path: str) -> None:
 
 
 def verdict_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ids present in both inputs, in one only, and trace rows without an id."""
+    """Ids present in both inputs, in one only, and trace rows without an id.
+
+    One union of both id columns and one grouping: per id, which sides hold it;
+    the null group of the trace counts its rows (collapsed map-side first).
+    """
     trace, verdicts = _inputs(spark, base_dir)
-    ids = (trace.select("conn_id", F.lit(1).alias("a"), F.lit(0).alias("b"))
-           .unionByName(verdicts.select("conn_id", F.lit(0).alias("a"), F.lit(1).alias("b")))
-           .where(F.col("conn_id").isNotNull())
-           .groupBy("conn_id").agg(F.max("a").alias("a"), F.max("b").alias("b")))
-    side = (F.when((F.col("a") == 1) & (F.col("b") == 1), "both")
-            .when(F.col("a") == 1, "trace_only").otherwise("verdict_only"))
-    per_side = ids.groupBy(side.alias("category")).agg(F.count(F.lit(1)).alias("n"))
-    nulls = trace.where(F.col("conn_id").isNull()).agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("null_conn_id").alias("category"), "n")
-    names = spark.createDataFrame([("both",), ("trace_only",), ("verdict_only",)], "category string")
-    filled = names.join(per_side, "category", "left").select(
+    cid = F.col("conn_id")
+    tagged = (trace.select("conn_id", F.lit(1).alias("a"), F.lit(0).alias("b"),
+                           F.when(cid.isNull(), 1).otherwise(0).alias("z"))
+              .unionByName(verdicts.where(cid.isNotNull()).select(
+                  "conn_id", F.lit(0).alias("a"), F.lit(1).alias("b"), F.lit(0).alias("z"))))
+    per_id = tagged.groupBy("conn_id").agg(F.max("a").alias("a"), F.max("b").alias("b"), F.sum("z").alias("z"))
+    category = (F.when(cid.isNull(), "null_conn_id")
+                .when((F.col("a") == 1) & (F.col("b") == 1), "both")
+                .when(F.col("a") == 1, "trace_only").otherwise("verdict_only"))
+    weight = F.when(cid.isNull(), F.col("z")).otherwise(F.lit(1))
+    per_category = per_id.groupBy(category.alias("category")).agg(F.sum(weight).alias("n"))
+    names = spark.createDataFrame([(c,) for c in COVERAGE_CATEGORIES], "category string")
+    return names.join(F.broadcast(per_category), "category", "left").select(
         "category", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
-    return filled.unionByName(nulls)
+
+
+# The four coverage categories, always reported (n = 0 when empty).
+COVERAGE_CATEGORIES = ("both", "trace_only", "verdict_only", "null_conn_id")
 
 
 def conflicting_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
