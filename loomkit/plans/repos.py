@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loomkit.functions.records import (
     REPO_FIELDS, REPO_LANGUAGE, REPO_NAME, REPO_STARS, is_repo_header, parse_int64, repo_fields,
 )
+from loomkit.operators.aggregate import group_argmax
 from loomkit.operators.ranking import rank_all
 from loomkit.sources.sinks import delimited_line, write_lines
 from loomkit.sources.tables import read_table
@@ -36,13 +37,8 @@ def repo_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def language_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repositories per language with the most starred one (smallest name on a tie)."""
     repos = parse_repos(_lines(spark, base_dir))
-    # Order key for the winner: stars descending, then name ascending; null stars never win.
-    winner_key = F.when(F.col("stars").isNotNull(),
-                        F.struct((-F.col("stars").cast("decimal(20,0)")).alias("s"), F.col("name")))
-    agg = repos.groupBy("language").agg(
-        F.count(F.lit(1)).alias("n_repos"),
-        F.min_by("name", winner_key).alias("top_repo"),
-        F.max("stars").alias("max_stars"))
+    agg = group_argmax(repos, ["language"], "name", "stars", count_as="n_repos",
+                       label_as="top_repo", score_as="max_stars")
     order = [F.col("n_repos").desc(), F.col("language").asc_nulls_last()]
     return rank_all(agg, order).select("rank", "language", "n_repos", "top_repo", "max_stars")
 
