@@ -41,5 +41,3 @@ def protocol_host(addr: str | Column, protocol: str | Column) -> Column:
 def numeric_host(addr: str | Column) -> Column:
     return F.regexp_replace(F.translate(_col(addr), ":", ""), r"\.[0-9]+\z", "")
 
-
-HOST_MODES = {"protocol": protocol_host, "numeric": lambda addr, protocol: numeric_host(addr)}

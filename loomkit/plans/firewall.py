@@ -78,11 +78,7 @@ def firewall_log_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
     log = blocked_log(*_inputs(spark, base_dir), host_mode="numeric")
     order = [F.col("conn_id").try_cast("bigint").asc_nulls_last(),
              *[F.col(c).asc_nulls_last() for c in ("time", "src_ip", "dst_ip", "conn_id")]]
-    return with_pos(log, order)
-
-
-def with_pos(df: DataFrame, order) -> DataFrame:
-    return rank_all(df, order, rank_col="pos")
+    return rank_all(log, order, rank_col="pos")
 
 
 def write_firewall_log_sorted(log: DataFrame, path: str) -> None:

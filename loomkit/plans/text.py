@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from loomkit.functions import text as T
 from loomkit.operators.ranking import rank_all, top_k
 from loomkit.sources.sinks import write_lines
-from loomkit.sources.tables import read_table
+from loomkit.sources.tables import read_table, spread
 
 LINES = "text_lines"
 
 
 def _lines(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
-    return read_table(spark, base_dir, LINES).select(*(cols or ("line",)))
+    return spread(read_table(spark, base_dir, LINES).select(*(cols or ("line",))))
 
 
 # ---------------------------------------------------------------- transforms

@@ -45,7 +45,3 @@ def write_delimited(df: DataFrame, path: str, cols: Sequence[str] | None = None,
     """Delimited text without quoting; values are written exactly as they are."""
     write_lines(df, path, delimited_line(cols or df.columns, sep), order=order)
 
-
-def read_written_lines(spark, path: str) -> DataFrame:
-    """Lines of a folder written by ``write_lines`` (part files in name order)."""
-    return spark.read.text(path)

@@ -12,3 +12,14 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Batch scan of one table; projections and filters reach the Parquet reader."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the scan yields fewer splits.
+
+    A table stored as one large row group is read by one task; CPU-heavy steps
+    after it (regular expressions over text) would then run on one core.
+    Inputs that already have enough splits, as on a cluster, pass unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
