@@ -69,16 +69,22 @@ def sampled_total_order(records: DataFrame, n: int = 10) -> DataFrame:
         "pos", F.col("range_id").cast("int"), "key", "value")
 
 
-def write_bucket_outputs(sorted_records: DataFrame, path: str) -> None:
+def write_bucket_outputs(records: DataFrame, path: str, bounds=SORT_BOUNDS,
+                         tiebreak: str | None = None) -> None:
     """One output folder per bucket (``bucket=i``) of tab-separated ``key TAB value`` lines.
 
-    Part files inside a folder are in key order, and folder i holds bucket i.
-    Values are written as they are, ``;`` and tabs included.
+    ``records`` are valid (key, value) rows, with or without their bucket.  One
+    range shuffle on (key, value[, tiebreak]) and a sort inside each partition
+    produce the folders: part files inside a folder are in key order, and
+    folder i holds bucket i.  Values are written as they are, ``;`` and tabs
+    included.
     """
-    order = [F.col("key").asc(), F.col("value").asc()]
-    staged = (sorted_records.repartitionByRange(*order)
-              .sortWithinPartitions("bucket", "key", "value"))
-    (staged.select(F.concat_ws("\t", "key", "value").alias("value"), "bucket")
+    extra = [tiebreak] if tiebreak else []
+    staged = records if "bucket" in records.columns else records.select(
+        range_bucket("key", bounds).alias("bucket"), "key", "value", *extra)
+    order = [F.col("key").asc(), F.col("value").asc(), *[F.col(c).asc() for c in extra]]
+    ranged = staged.repartitionByRange(*order).sortWithinPartitions("bucket", *order)
+    (ranged.select(F.concat_ws("\t", "key", "value").alias("value"), "bucket")
      .write.mode("errorifexists").partitionBy("bucket").text(path))
 
 

@@ -48,6 +48,17 @@ def sort_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return sorting.total_order(valid, tiebreak="_seq")
 
 
+def run_sort_records(spark: SparkSession, base_dir: str, out_path: str) -> None:
+    """The validated sort as a job: ten bucket folders of ordered ``key TAB value`` lines."""
+    valid = sorting.with_scan_position(sorting.valid_records(_lines(spark, base_dir)))
+    sorting.write_bucket_outputs(valid, out_path, tiebreak="_seq")
+
+
+def run_sort_records_sampled(spark: SparkSession, base_dir: str, out_path: str, n: int = 10) -> None:
+    """The sampled sort as a job: at most n ordered part files."""
+    sorting.write_range_outputs(sorting.valid_records(_lines(spark, base_dir)), out_path, n)
+
+
 def sort_records_sampled(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     return sorting.sampled_total_order(sorting.valid_records(_lines(spark, base_dir)), n)
 

@@ -105,3 +105,18 @@ def test_repeated_record_spreads_over_partitions(spark, tables):
     rows = P.sort_records(spark, base).orderBy("pos").collect()
     assert [r.pos for r in rows] == list(range(1, 417))
     assert sum(1 for r in rows if r.key == f"H{K15[1:]}") == 401
+
+
+def test_sort_jobs_write_every_valid_record(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "odd")
+    expected = sorted((r.key, r.value) for r in P.sort_records(spark, base).collect())
+    out = str(tmp_path / "buckets")
+    P.run_sort_records(spark, base, out)
+    folders = sorted((int(n.split("=")[1]), n) for n in os.listdir(out) if n.startswith("bucket="))
+    written = [s for _, n in folders for s in read_parts(os.path.join(out, n))]
+    assert sorted(tuple(s.split("\t", 1)) for s in written) == expected
+    pairs = [tuple(x.encode() for x in s.split("\t", 1)) for s in written]
+    assert pairs == sorted(pairs)
+    sampled = str(tmp_path / "ranges")
+    P.run_sort_records_sampled(spark, base, sampled)
+    assert sorted(tuple(s.split("\t", 1)) for s in read_parts(sampled)) == expected
