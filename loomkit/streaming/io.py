@@ -38,8 +38,27 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
                         max_files_per_trigger=max_files_per_trigger)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb(spark: SparkSession) -> None:
+    """Keep new streaming state in RocksDB (on disk) unless a store was chosen explicitly.
+
+    Running counts hold one row per distinct key and never expire, so state must
+    be able to outgrow executor memory.  A restarted query keeps the store its
+    checkpoint was created with.
+    """
+    if spark.conf.get(STATE_STORE_KEY, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+
+
+def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None,
+                  spark: SparkSession | None = None) -> None:
     """Process everything available now, then stop; progress lives in ``checkpoint``."""
+    if spark is not None:
+        prefer_rocksdb(spark)
     if name:
         writer = writer.queryName(name)
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

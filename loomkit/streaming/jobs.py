@@ -50,7 +50,7 @@ def run_latest_counts(counts: DataFrame, keys: list[str], work: str, name: str)
     """Run an update-mode aggregation and upsert its changed rows into a latest-value table."""
     table = LatestValues(f"{work}/table", keys, ["n"], counts.select(*keys, "n").schema)
     writer = counts.writeStream.outputMode("update").foreachBatch(table.write_batch)
-    run_available(writer, f"{work}/checkpoint", name)
+    run_available(writer, f"{work}/checkpoint", name, counts.sparkSession)
     return table
 
 
@@ -59,7 +59,7 @@ def run_top_k(counts: DataFrame, key: str, k: int, work: str, name: str) -> Late
     best = counts.orderBy(F.col("n").desc(), F.col(key).asc()).limit(k)
     table = LatestValues(f"{work}/table", [key], ["n"], best.select(key, "n").schema)
     writer = best.writeStream.outputMode("complete").foreachBatch(table.write_batch)
-    run_available(writer, f"{work}/checkpoint", name)
+    run_available(writer, f"{work}/checkpoint", name, counts.sparkSession)
     return table
 
 
