@@ -73,6 +73,14 @@ def write_blocked_sources(ranked: DataFrame, path: str) -> None:
     write_lines(ranked, path, delimited_line(["n", "src_ip"], "\t"), order=["rank"])
 
 
+def blocked_destinations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Blocked connections per destination host (protocol mode), most blocked first."""
+    log = firewall_log(spark, base_dir)
+    counts = log.groupBy("dst_ip").agg(F.count(F.lit(1)).alias("n"))
+    order = [F.col("n").desc(), F.col("dst_ip").asc_nulls_last()]
+    return rank_all(counts, order).select("rank", "n", "dst_ip")
+
+
 def firewall_log_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Numeric-mode log ordered by the 64-bit value of the connection id."""
     log = blocked_log(*_inputs(spark, base_dir), host_mode="numeric")
@@ -222,6 +230,11 @@ WITH c AS (SELECT src_ip, count(*)::BIGINT AS n FROM ({FIREWALL_LOG_SQL}) GROUP
 SELECT row_number() OVER (ORDER BY n DESC, src_ip ASC NULLS LAST)::BIGINT AS rank, n, src_ip FROM c
 """
 
+BLOCKED_DESTINATIONS_SQL = f"""
+WITH c AS (SELECT dst_ip, count(*)::BIGINT AS n FROM ({FIREWALL_LOG_SQL}) GROUP BY dst_ip)
+SELECT row_number() OVER (ORDER BY n DESC, dst_ip ASC NULLS LAST)::BIGINT AS rank, n, dst_ip FROM c
+"""
+
 _NUMERIC_LOG_SQL = f"""
 SELECT t.time, t.conn_id, {_sql_numeric_host('t.src')} AS src_ip,
        {_sql_numeric_host('t.dst')} AS dst_ip, v.action

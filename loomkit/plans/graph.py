@@ -65,6 +65,12 @@ def vertex_degrees(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.all_vertex_degrees(_parsed(spark, base_dir))
 
 
+def degree_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of vertices of each degree in the simple graph (self-loop-only vertices have 0)."""
+    deg = G.all_vertex_degrees(_parsed(spark, base_dir))
+    return deg.groupBy("degree").agg(F.count(F.lit(1)).alias("n_vertices"))
+
+
 def wedge_list(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.wedges(_simple(spark, base_dir))
 
@@ -105,6 +111,12 @@ def connected_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.connected_components(_parsed(spark, base_dir))
 
 
+def component_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vertices per connected component, labelled by the component's smallest id."""
+    comps = G.connected_components(_parsed(spark, base_dir))
+    return comps.groupBy("component").agg(F.count(F.lit(1)).alias("n_vertices"))
+
+
 # ------------------------------------------------------ reference SQL (DuckDB)
 
 _PARSED_SQL = """
@@ -188,3 +200,11 @@ lab(vertex, comp) USING KEY (vertex) AS (
    GROUP BY e.b HAVING min(w.comp) < any_value(cur.comp)))
 SELECT vertex, comp AS component FROM lab
 """
+
+DEGREE_DISTRIBUTION_SQL = f"""
+SELECT degree, count(*)::BIGINT AS n_vertices FROM ({VERTEX_DEGREES_SQL}) GROUP BY degree
+"""
+
+COMPONENT_SIZES_SQL = f"""
+SELECT component, count(*)::BIGINT AS n_vertices FROM ({CONNECTED_COMPONENTS_SQL}) GROUP BY component
+"""

@@ -8,7 +8,7 @@ the partial aggregate collapses them inside every map task first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions import text as T
@@ -93,6 +93,18 @@ def word_count_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
     return count_word_tokens(_lines(spark, base_dir, "file_name", "line"), by=("file_name",))
 
 
+def top_words_per_file(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The k most frequent word tokens of each file, ties by word.
+
+    ``row_number() <= k`` is planned with a per-partition group limit before
+    the shuffle, so a very large file sends only k rows per task.
+    """
+    counts = count_word_tokens(_lines(spark, base_dir, "file_name", "line"), by=("file_name",))
+    w = Window.partitionBy("file_name").orderBy(F.col("n").desc(), F.col("word").asc())
+    ranked = counts.select("file_name", F.row_number().over(w).cast("int").alias("rank"), "word", "n")
+    return ranked.where(F.col("rank") <= k)
+
+
 def normalized_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = _lines(spark, base_dir, "line_id", "line")
     return lines.select("line_id", T.normalize_text("line").alias("text"))
@@ -208,6 +220,12 @@ FROM (SELECT file_name, unnest(regexp_extract_all(lower(line), '[a-z0-9_]+')) AS
 GROUP BY file_name, word
 """
 
+TOP_WORDS_PER_FILE_SQL = f"""
+SELECT file_name, rank::INTEGER AS rank, word, n FROM (
+  SELECT file_name, word, n, row_number() OVER (PARTITION BY file_name ORDER BY n DESC, word) AS rank
+  FROM ({WORD_COUNT_BY_FILE_SQL})) WHERE rank <= 5
+"""
+
 NORMALIZED_LINES_SQL = """
 SELECT line_id, regexp_replace(lower(line), '[^a-z0-9]+', ' ', 'g') AS text FROM text_lines
 """

@@ -22,6 +22,10 @@ CASES = [
     (graph.local_clustering, graph.LOCAL_CLUSTERING_SQL),
     (graph.global_clustering, graph.GLOBAL_CLUSTERING_SQL),
     (graph.connected_components, graph.CONNECTED_COMPONENTS_SQL),
+    (graph.degree_distribution, graph.DEGREE_DISTRIBUTION_SQL),
+    (graph.component_sizes, graph.COMPONENT_SIZES_SQL),
+    (firewall.blocked_destinations, firewall.BLOCKED_DESTINATIONS_SQL),
+    (text.top_words_per_file, text.TOP_WORDS_PER_FILE_SQL),
     (firewall.firewall_log, firewall.FIREWALL_LOG_SQL),
     (firewall.blocked_sources, firewall.BLOCKED_SOURCES_SQL),
     (firewall.firewall_log_sorted, firewall.FIREWALL_LOG_SORTED_SQL),

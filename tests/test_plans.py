@@ -54,6 +54,7 @@ def test_scans_read_only_needed_columns(spark, base):
 
 def test_per_group_limit_before_shuffle(spark, base):
     assert "WindowGroupLimit" in plan(repos.top_repos_per_language(spark, base))
+    assert "WindowGroupLimit" in plan(text.top_words_per_file(spark, base))
 
 
 def test_triangles_join_on_keys(spark, base):
