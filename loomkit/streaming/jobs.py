@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions import text as T
-from loomkit.functions.hosts import protocol_host
 from loomkit.operators.merge import MergedCounts
 from loomkit.plans.firewall import blocked_log
 from loomkit.plans.packets import tcp_hosts
