@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loomkit.sources.fs import exists, is_dir
+from loomkit.sources.fs import exists, is_dir, list_dirs
 from loomkit.sources.tables import table_path
 
 
@@ -74,18 +74,27 @@ class LatestValues:
     dynamic partition overwrite, so a replayed batch replaces its earlier copy
     instead of adding to it.  Reading keeps, per key, the row of the highest
     batch id.
+
+    With ``compact_every`` a snapshot of the latest values is written every that
+    many batches under ``_snapshots/<batch id>`` (a folder partition discovery
+    ignores); reads then combine the newest complete snapshot with the later
+    batch partitions only, instead of the whole update log.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], values: Sequence[str], schema=None):
+    def __init__(self, path: str, keys: Sequence[str], values: Sequence[str], schema=None,
+                 compact_every: int | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.values = list(values)
         self.schema = schema  # of keys and values, for reads before any batch was written
+        self.compact_every = compact_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         (batch.select(*self.keys, *self.values, F.lit(batch_id).cast("long").alias("batch_id"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.path))
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch.sparkSession, batch_id)
 
     def log(self, spark: SparkSession) -> DataFrame:
         """Every update written so far, with its batch id."""
@@ -94,12 +103,34 @@ class LatestValues:
         empty = spark.createDataFrame([], self.schema)
         return empty.select(*self.keys, *self.values, F.lit(None).cast("long").alias("batch_id"))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        updates = self.log(spark)
+    def _snapshot(self, spark: SparkSession) -> int | None:
+        done = [int(name) for name in list_dirs(spark, f"{self.path}/_snapshots")
+                if name.isdigit() and exists(spark, f"{self.path}/_snapshots/{name}/_SUCCESS")]
+        return max(done, default=None)
+
+    def _latest(self, updates: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct(*self.values), "batch_id").alias("_v")
         return updates.groupBy(*self.keys).agg(latest).select(
             *self.keys, *[F.col(f"_v.{v}").alias(v) for v in self.values])
 
+    def _updates(self, spark: SparkSession) -> DataFrame:
+        """The newest complete snapshot (as one batch) plus the batches after it."""
+        updates = self.log(spark)
+        upto = self._snapshot(spark)
+        if upto is None:
+            return updates
+        snap = spark.read.parquet(f"{self.path}/_snapshots/{upto:d}").withColumn(
+            "batch_id", F.lit(upto).cast("long"))
+        return snap.unionByName(updates.where(F.col("batch_id") > F.lit(upto)))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._latest(self._updates(spark))
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the latest values of batches up to ``upto`` as a snapshot."""
+        state = self._latest(self._updates(spark).where(F.col("batch_id") <= F.lit(upto)))
+        state.write.mode("overwrite").parquet(f"{self.path}/_snapshots/{upto:d}")
+
     def read_last_batch(self, spark: SparkSession) -> DataFrame:
         """Rows of the most recent batch only (for sinks that rewrite a whole result)."""
         updates = self.log(spark)

@@ -45,9 +45,14 @@ def utc_day(ts: str) -> F.Column:
 
 # ------------------------------------------------------------ runners
 
-def run_latest_counts(counts: DataFrame, keys: list[str], work: str, name: str) -> LatestValues:
+COMPACT_EVERY = 100  # batches between snapshots of a latest-value table
+
+
+def run_latest_counts(counts: DataFrame, keys: list[str], work: str, name: str | None,
+                      compact_every: int | None = COMPACT_EVERY) -> LatestValues:
     """Run an update-mode aggregation and upsert its changed rows into a latest-value table."""
-    table = LatestValues(f"{work}/table", keys, ["n"], counts.select(*keys, "n").schema)
+    table = LatestValues(f"{work}/table", keys, ["n"], counts.select(*keys, "n").schema,
+                         compact_every=compact_every)
     writer = counts.writeStream.outputMode("update").foreachBatch(table.write_batch)
     run_available(writer, f"{work}/checkpoint", name, counts.sparkSession)
     return table

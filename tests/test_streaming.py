@@ -13,7 +13,7 @@ from loomkit.plans import firewall as FW
 from loomkit.plans import packets as PK
 from loomkit.plans import text as P
 from loomkit.streaming import jobs as J
-from loomkit.streaming.io import LatestValues, stream_files
+from loomkit.streaming.io import LatestValues, run_available, stream_files
 
 
 def _split(df, folder: str, parts: int, order: str) -> list[str]:
@@ -163,3 +163,17 @@ def test_update_log_never_decreases(spark, corpus, tmp_path):
     w = Window.partitionBy("word").orderBy("batch_id")
     drops = log.withColumn("prev", F.lag("n").over(w)).where(F.col("n") < F.col("prev"))
     assert log.select("batch_id").distinct().count() == 4 and drops.count() == 0
+
+
+def test_compacted_table_reads_the_same(spark, corpus, tmp_path, data_root):
+    chunks = _split(corpus, str(tmp_path / "chunks"), 5, "line_id")
+    source = str(tmp_path / "source")
+    _stage(spark, chunks, source)
+    counts = J.running_counts(J.word_tokens_stream(
+        stream_files(spark, source, corpus.schema, max_files_per_trigger=1)), ["word"])
+    table = LatestValues(str(tmp_path / "t"), ["word"], ["n"], compact_every=2)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(table.write_batch),
+                  str(tmp_path / "ck"), None, spark)
+    assert table._snapshot(spark) == 4
+    expected = {r.word: r.n for r in P.word_frequencies(spark, os.path.join(data_root, "odd")).collect()}
+    assert {r.word: r.n for r in table.read(spark).collect()} == expected
