@@ -36,6 +36,29 @@ def build_session(master: str = "local[8]", app: str = "loomkit",
     return spark
 
 
+def cluster_config(input_bytes: int, partition_bytes: int = 256 << 20,
+                   max_split_bytes: int = 512 << 20) -> dict[str, str]:
+    """Settings that keep shuffle partitions near ``partition_bytes`` for an input size.
+
+    The initial shuffle partition count is sized for the whole input (each
+    partition then fits an executor core's memory and spills little); AQE
+    coalesces it down where a stage moves less data, and splits skewed join
+    partitions.  Streaming queries fix their state partition count from the
+    value in force when their checkpoint is created.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(max_split_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for durable job state, from ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)

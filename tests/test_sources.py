@@ -81,3 +81,10 @@ def test_group_argmax(spark):
     got = {r.lang: (r.n, r.name, r.stars) for r in group_argmax(df, ["lang"], "name", "stars").collect()}
     assert got == {"Go": (3, "a", 5), "Ada": (1, "z", 0), "Py": (1, None, None),
                    "Min": (1, "m", -9223372036854775808)}
+
+
+def test_cluster_config_sizes_partitions():
+    from loomkit.session import cluster_config
+    conf = cluster_config(100 * 10**12)
+    assert int(conf["spark.sql.shuffle.partitions"]) == -(-100 * 10**12 // (256 << 20))
+    assert cluster_config(10)["spark.sql.shuffle.partitions"] == "200"
