@@ -5,16 +5,15 @@ its own k best rows and only k rows per task reach the final merge, so it never
 sorts the whole input.
 
 ``with_position`` numbers the rows of a total order without an unpartitioned
-window.  The data is range-partitioned and sorted, materialised with a reliable
-checkpoint (so the partition boundaries cannot change between the two passes),
-then each row's position is its partition's offset plus its index inside the
-partition.  Only one count per partition reaches the driver.
+window over the data.  The data is range-partitioned and sorted, materialised
+with a reliable checkpoint (so the partition boundaries cannot change between
+the two passes), then each row's position is its partition's offset plus its
+index inside the partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,21 +38,25 @@ def with_position(df: DataFrame, order: Sequence[Column], pos_col: str = "pos",
     equal on them share a partition.  ``partition_col`` names an extra output
     column holding the range partition index, which never decreases along the
     order.
+
+    The offsets table has one row per partition (its size bound), is computed
+    from per-partition counts by a running sum and is broadcast to the sorted
+    rows, so the sorted data is never moved again.
     """
     checkpoint_root(df.sparkSession)
     by = list(range_by or order)
     ordered = (df.repartitionByRange(partitions, *by) if partitions
                else df.repartitionByRange(*by))
     frozen = ordered.sortWithinPartitions(*order).checkpoint(eager=True)
-    pid = F.spark_partition_id()
-    counts = dict(frozen.groupBy(pid.alias("pid")).count().collect())
-    n_parts = max(counts, default=0) + 1
-    sizes = [counts.get(i, 0) for i in range(n_parts)]
-    offsets = [0, *accumulate(sizes)][:n_parts] or [0]
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), pid + 1)
-    local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    extra = [pid.alias(partition_col)] if partition_col else []
-    return frozen.select((offset + local + 1).alias(pos_col), *extra, *df.columns)
+    pid = F.spark_partition_id().alias("_pid")
+    tagged = frozen.select(pid, F.monotonically_increasing_id().alias("_mid"), *df.columns)
+    counts = frozen.groupBy(pid).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    joined = tagged.join(F.broadcast(offsets), "_pid")
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    extra = [F.col("_pid").alias(partition_col)] if partition_col else []
+    return joined.select((F.col("_off") + local + 1).cast("long").alias(pos_col), *extra, *df.columns)
 
 
 def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
