@@ -23,8 +23,12 @@ def stream_files(spark: SparkSession, source_dir: str, schema, glob: str | None
     return reader.parquet(source_dir)
 
 
+# Files per micro-batch: a large backlog is worked through in bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """The ``<name>.parquet`` table of a data folder read as a stream.
 
     A table stored as one file is picked out of the folder by name; a table
