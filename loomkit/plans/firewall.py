@@ -81,6 +81,12 @@ def blocked_destinations(spark: SparkSession, base_dir: str) -> DataFrame:
     return rank_all(counts, order).select("rank", "n", "dst_ip")
 
 
+def blocked_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Blocked connections per hour of capture (the first two characters of time)."""
+    log = firewall_log(spark, base_dir)
+    return log.groupBy(F.substring("time", 1, 2).alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def firewall_log_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Numeric-mode log ordered by the 64-bit value of the connection id."""
     log = blocked_log(*_inputs(spark, base_dir), host_mode="numeric")
@@ -235,6 +241,10 @@ WITH c AS (SELECT dst_ip, count(*)::BIGINT AS n FROM ({FIREWALL_LOG_SQL}) GROUP
 SELECT row_number() OVER (ORDER BY n DESC, dst_ip ASC NULLS LAST)::BIGINT AS rank, n, dst_ip FROM c
 """
 
+BLOCKED_PER_HOUR_SQL = f"""
+SELECT substr(time, 1, 2) AS hour, count(*)::BIGINT AS n FROM ({FIREWALL_LOG_SQL}) GROUP BY 1
+"""
+
 _NUMERIC_LOG_SQL = f"""
 SELECT t.time, t.conn_id, {_sql_numeric_host('t.src')} AS src_ip,
        {_sql_numeric_host('t.dst')} AS dst_ip, v.action

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.functions.hosts import last_dot, protocol_host
+from loomkit.functions.hosts import last_dot, no_colon, protocol_host
 from loomkit.operators.ranking import top_k
 from loomkit.plans.firewall import TIME_PATTERN
 from loomkit.sources.sinks import delimited_line, write_lines
@@ -81,6 +81,16 @@ def host_pair_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_packets"))
 
 
+def destination_ports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """TCP packets and distinct source hosts per destination port (after the last dot of dst)."""
+    tcp = read_table(spark, base_dir, PACKETS).where(F.col("protocol") == F.lit("tcp"))
+    port = F.when(F.col("dst").contains("."),
+                  F.regexp_extract(no_colon("dst"), r"\.([^.]*)\z", 1))
+    hosts = tcp.select(port.alias("port"), last_dot("src").alias("src_host"))
+    return hosts.groupBy("port").agg(F.count(F.lit(1)).alias("n_packets"),
+                                     F.count_distinct("src_host").alias("n_src_hosts"))
+
+
 def protocol_mix_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     packets = read_table(spark, base_dir, PACKETS)
     return packets.groupBy(protocol_host("src", "protocol").alias("src_host"), "protocol").agg(
@@ -143,6 +153,15 @@ HOST_PAIR_TRAFFIC_SQL = f"""
 SELECT src_host, dst_host, count(*)::BIGINT AS n_packets FROM ({_TCP_HOSTS_SQL}) GROUP BY ALL
 """
 
+DESTINATION_PORTS_SQL = """
+WITH t AS (
+  SELECT CASE WHEN contains(dst, '.') THEN
+           regexp_extract(CASE WHEN ends_with(dst, ':') THEN dst[:-2] ELSE dst END, '\\.([^.]*)$', 1) END AS port,
+         CASE WHEN contains(src, '.') THEN regexp_replace(src, '\\.[^.]*$', '') END AS src_host
+  FROM packet_trace WHERE protocol = 'tcp')
+SELECT port, count(*)::BIGINT AS n_packets, count(DISTINCT src_host)::BIGINT AS n_src_hosts FROM t GROUP BY port
+"""
+
 PROTOCOL_MIX_BY_SOURCE_SQL = """
 WITH s AS (SELECT CASE WHEN ends_with(src, ':') THEN src[:-2] ELSE src END AS nc, protocol FROM packet_trace)
 SELECT CASE WHEN protocol IN ('tcp', 'UDP,')

@@ -26,6 +26,8 @@ CASES = [
     (graph.component_sizes, graph.COMPONENT_SIZES_SQL),
     (firewall.blocked_destinations, firewall.BLOCKED_DESTINATIONS_SQL),
     (text.top_words_per_file, text.TOP_WORDS_PER_FILE_SQL),
+    (firewall.blocked_per_hour, firewall.BLOCKED_PER_HOUR_SQL),
+    (packets.destination_ports, packets.DESTINATION_PORTS_SQL),
     (firewall.firewall_log, firewall.FIREWALL_LOG_SQL),
     (firewall.blocked_sources, firewall.BLOCKED_SOURCES_SQL),
     (firewall.firewall_log_sorted, firewall.FIREWALL_LOG_SORTED_SQL),
