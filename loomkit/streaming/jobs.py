@@ -14,11 +14,12 @@ session builder selects the RocksDB state store so that it can outgrow memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.functions import text as T
 from loomkit.operators.merge import MergedCounts
+from loomkit.operators.ranking import top_k
 from loomkit.plans.firewall import blocked_log
 from loomkit.plans.packets import tcp_hosts
 from loomkit.session import work_dir
@@ -58,8 +59,13 @@ def run_latest_counts(counts: DataFrame, keys: list[str], work: str, name: str |
     return table
 
 
-def run_top_k(counts: DataFrame, key: str, k: int, work: str, name: str) -> LatestValues:
-    """Complete-mode ranking: each micro-batch rewrites the k best rows of the full state."""
+def run_top_k(counts: DataFrame, key: str, k: int, work: str, name: str | None) -> LatestValues:
+    """Complete-mode ranking: each micro-batch rewrites the k best rows of the full state.
+
+    Every micro-batch scans the whole state, so this suits small key sets or
+    few batches; the ranking queries below instead keep an update-mode
+    latest-count table and rank it once.
+    """
     best = counts.orderBy(F.col("n").desc(), F.col(key).asc()).limit(k)
     table = LatestValues(f"{work}/table", [key], ["n"], best.select(key, "n").schema)
     writer = best.writeStream.outputMode("complete").foreachBatch(table.write_batch)
@@ -67,11 +73,6 @@ def run_top_k(counts: DataFrame, key: str, k: int, work: str, name: str) -> Late
     return table
 
 
-def _ranked(rows: DataFrame, key: str) -> DataFrame:
-    w = Window.orderBy(F.col("n").desc(), F.col(key).asc())
-    return rows.select(F.row_number().over(w).cast("int").alias("rank"), key, "n")
-
-
 def run_word_counts(lines: DataFrame, work: str) -> LatestValues:
     return run_latest_counts(running_counts(word_tokens_stream(lines), ["word"]), ["word"], work, None)
 
@@ -136,16 +137,21 @@ def stream_bigram_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def _top(table: LatestValues, spark: SparkSession, key: str, k: int) -> DataFrame:
+    return top_k(table.read(spark), k, [F.col("n").desc(), F.col(key).asc()]).select(
+        "rank", key, "n")
+
+
 def stream_top_words(spark: SparkSession, base_dir: str, k: int = 11) -> DataFrame:
-    counts = running_counts(word_tokens_stream(stream_table(spark, base_dir, LINES)), ["word"])
-    table = run_top_k(counts, "word", k, work_dir(spark, "stream_top_words"), None)
-    return _ranked(table.read_last_batch(spark), "word")
+    """Running word counts kept by the stream; the k largest final counts, ties by word."""
+    table = run_word_counts(stream_table(spark, base_dir, LINES), work_dir(spark, "stream_top_words"))
+    return _top(table, spark, "word", k)
 
 
 def stream_top_bigrams(spark: SparkSession, base_dir: str, k: int = 11) -> DataFrame:
-    counts = running_counts(T.explode_adjacent_bigrams(stream_table(spark, base_dir, LINES)), ["bigram"])
-    table = run_top_k(counts, "bigram", k, work_dir(spark, "stream_top_bigrams"), None)
-    return _ranked(table.read_last_batch(spark), "bigram")
+    """Running adjacent-bigram counts kept by the stream; the k largest final counts."""
+    table = run_bigram_counts(stream_table(spark, base_dir, LINES), work_dir(spark, "stream_top_bigrams"))
+    return _top(table, spark, "bigram", k)
 
 
 def stream_daily_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
