@@ -166,3 +166,13 @@ def test_approx_triangles_within_ten_percent(spark, data_root):
 def test_no_wedge_gives_exact_zero(spark, tables):
     base = tables(edge_lines=([("1 2",), ("3 4",)], SCHEMA))
     assert P.approx_triangle_count(spark, base).first().est_triangles == 0.0
+
+
+def test_sparse_random_graph_components(spark, tables):
+    lines, pairs = _random_lines(31, 200, 120)
+    base = tables(edge_lines=([(s,) for s in lines], SCHEMA))
+    comps = {r.vertex: r.component for r in P.connected_components(spark, base).collect()}
+    expected = _brute_components(pairs)
+    assert comps == expected and len(set(expected.values())) > 20
+    sizes = {r.component: r.n_vertices for r in P.component_sizes(spark, base).collect()}
+    assert sum(sizes.values()) == len(expected)

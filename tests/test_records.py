@@ -120,3 +120,29 @@ def test_sort_jobs_write_every_valid_record(spark, data_root, tmp_path):
     sampled = str(tmp_path / "ranges")
     P.run_sort_records_sampled(spark, base, sampled)
     assert sorted(tuple(s.split("\t", 1)) for s in read_parts(sampled)) == expected
+
+
+def test_sort_matches_brute_force_on_random_records(spark, tables):
+    import random
+    rng = random.Random(21)
+    keys = "ABCDEFGHIJKLMNOPQZ0a~ "
+    vals = "abcxyz019;\t"
+
+    def line():
+        k = "".join(rng.choice(keys) for _ in range(rng.choice([14, 15, 15, 16])))
+        if rng.random() < 0.1:
+            return k
+        return k + "\t" + "".join(rng.choice(vals) for _ in range(rng.choice([39, 40, 40, 41])))
+
+    lines = [line() for _ in range(300)]
+    lines += lines[:20]  # repeated lines
+    base = _base(tables, lines)
+    bounds = ["A", "B", "C", "D ", "E", "F", "G", "H", "I"]
+    expected = []
+    for s in lines:
+        key, _, value = s.partition("\t")
+        if len(key) == 15 or len(value) == 40:
+            expected.append((sum(b.encode() < key.encode() for b in bounds), key, value))
+    expected.sort(key=lambda r: (r[1].encode(), r[2].encode()))
+    got = [(r.bucket, r.key, r.value) for r in P.sort_records(spark, base).orderBy("pos").collect()]
+    assert got == expected
