@@ -62,7 +62,7 @@ def split_tracts(tracts: DataFrame, clean_path: str, quarantine_path: str) -> No
     unique.where(~F.col("_ok")).drop("_ok").write.mode("errorifexists").parquet(quarantine_path)
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------- expected results as DuckDB SQL
 
 STATE_LAND_TOTALS_SQL = """
 SELECT usps, sum(aland)::BIGINT AS total_aland, count(*)::BIGINT AS n_rows FROM census_tracts GROUP BY usps

@@ -28,7 +28,7 @@ def whole_file_checksums(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.file_checksums(read_table(spark, base_dir, "file_blobs"))
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------- expected results as DuckDB SQL
 
 _RANGES_SQL = """
 SELECT r.path, r.offset, r.length, hex(b.content) AS h,

@@ -211,7 +211,7 @@ def blocked_sources_merge(spark: SparkSession, base_dir: str, table_path: str |
     return table.read().select("src_ip", "n")
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------- expected results as DuckDB SQL
 
 def _sql_protocol_host(addr: str) -> str:
     nc = f"(CASE WHEN ends_with({addr}, ':') THEN {addr}[:-2] ELSE {addr} END)"

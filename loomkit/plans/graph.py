@@ -117,7 +117,7 @@ def component_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     return comps.groupBy("component").agg(F.count(F.lit(1)).alias("n_vertices"))
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------- expected results as DuckDB SQL
 
 _PARSED_SQL = """
 SELECT p[1] AS x, p[2] AS y

@@ -126,7 +126,7 @@ def split_packets(packets: DataFrame, clean_path: str, quarantine_path: str) ->
      .write.mode("errorifexists").parquet(quarantine_path))
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------- expected results as DuckDB SQL
 
 _TCP_HOSTS_SQL = """
 SELECT CASE WHEN contains(src, '.') THEN regexp_replace(src, '\\.[^.]*$', '') END AS src_host,

@@ -63,7 +63,7 @@ def sort_records_sampled(spark: SparkSession, base_dir: str, n: int = 10) -> Dat
     return sorting.sampled_total_order(sorting.valid_records(_lines(spark, base_dir)), n)
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------- expected results as DuckDB SQL
 
 _KV_SQL = """
 SELECT CASE WHEN contains(line, chr(9)) THEN split_part(line, chr(9), 1) ELSE line END AS key,

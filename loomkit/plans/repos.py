@@ -89,7 +89,7 @@ def language_star_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return agg.withColumn("mean_stars", F.col("total_stars") / F.col("n_starred"))
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------- expected results as DuckDB SQL
 
 _PARSED_SQL = """
 SELECT f[1] AS name, f[2] AS language,

@@ -167,7 +167,7 @@ def approx_top_words(spark: SparkSession, base_dir: str, report: float = 0.0015,
         "word", F.col("est_count").cast("double"))
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------- expected results as DuckDB SQL
 
 _WS = "[ \\t\\n\\r\\x0B\\f]"
 _NWS = "[^ \\t\\n\\r\\x0B\\f]"

@@ -208,7 +208,7 @@ def incremental_word_count_merge(spark: SparkSession, base_dir: str, table_path:
     return table.read().select("word", "n")
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------- expected results as DuckDB SQL
 
 STREAM_TOP_WORDS_SQL = """
 SELECT row_number() OVER (ORDER BY n DESC, word)::INTEGER AS rank, word, n FROM (

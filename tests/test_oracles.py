@@ -1,4 +1,4 @@
-"""Each query against its DuckDB reference SQL, on sf0.01 and on the copy with odd rows."""
+"""Each query against DuckDB SQL of the same result, on sf0.01 and on the copy with odd rows."""
 
 from __future__ import annotations
 
@@ -87,7 +87,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_matches_reference_sql(spark, data_root, scale, fn, sql):
+def test_matches_duckdb_sql(spark, data_root, scale, fn, sql):
     base = os.path.join(data_root, scale)
     ok, msg = oracle.compare(fn(spark, base), sql, base)
     assert ok, msg
