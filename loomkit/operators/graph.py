@@ -240,11 +240,10 @@ def connected_components(parsed: DataFrame, max_rounds: int = 200) -> DataFrame:
     edges = materialize(simple_edges(parsed))
     for _ in range(max_rounds):
         nxt = materialize(_small_star(_large_star(edges)))
-        # One job: an edge present on one side only means the round changed something.
-        diff = (nxt.withColumn("_new", F.lit(True))
-                .join(edges.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
-                .where(F.col("_new").isNull() | F.col("_old").isNull()))
-        same = diff.limit(1).count() == 0
+        # Both edge sets are distinct: a size change means a change, and the (shuffling)
+        # anti-join runs only when the sizes agree.
+        same = (nxt.count() == edges.count()
+                and nxt.join(edges, ["u", "v"], "left_anti").limit(1).count() == 0)
         edges = nxt
         if same:
             break
