@@ -17,6 +17,7 @@ from loomkit.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the named job and show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m loomkit", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", help="module:function, for example plans.text:word_count")

@@ -24,20 +24,24 @@ def _col(c: str | Column) -> Column:
 
 
 def no_colon(addr: str | Column) -> Column:
+    """The address without one trailing ':'."""
     a = _col(addr)
     return F.when(a.endswith(":"), a.substr(F.lit(1), F.length(a) - 1)).otherwise(a)
 
 
 def last_dot(addr: str | Column) -> Column:
+    """The part before the last '.', dropping the port; null when there is no dot."""
     a = _col(addr)
     return F.when(a.contains("."), F.regexp_replace(a, r"\.[^.]*\z", ""))
 
 
 def protocol_host(addr: str | Column, protocol: str | Column) -> Column:
+    """``no_colon``, then ``last_dot`` only for ``tcp`` and ``UDP,``; other or null protocols keep the address."""
     trimmed = no_colon(addr)
     return F.when(_col(protocol).isin(*PORT_PROTOCOLS), last_dot(trimmed)).otherwise(trimmed)
 
 
 def numeric_host(addr: str | Column) -> Column:
+    """Every ':' removed, then a final '.digits' removed, whatever the protocol."""
     return F.regexp_replace(F.translate(_col(addr), ":", ""), r"\.[0-9]+\z", "")
 

@@ -43,6 +43,7 @@ INTEGER_FIELD = r"^-?[0-9]+\z"
 
 
 def repo_fields(line: str = "line") -> Column:
+    """Fields of a listing line split at every ',' (no quoting, empty fields kept)."""
     return F.split(F.col(line), ",", -1)
 
 
@@ -52,5 +53,6 @@ def parse_int64(field: Column) -> Column:
 
 
 def is_repo_header(fields: Column) -> Column:
+    """True for a header line (field 0 'name' and field 1 'language')."""
     return ((F.get(fields, REPO_NAME) == F.lit("name"))
             & (F.get(fields, REPO_LANGUAGE) == F.lit("language")))

@@ -176,11 +176,13 @@ def corners(tri: DataFrame) -> DataFrame:
 
 
 def triangles_per_vertex(tri: DataFrame) -> DataFrame:
+    """(vertex, triangles): how many triangles contain each vertex."""
     ends = tri.select(F.explode(F.array("a", "b", "c")).alias("vertex"))
     return ends.groupBy("vertex").agg(F.count(F.lit(1)).alias("triangles"))
 
 
 def wedge_count(deg: DataFrame) -> Column:
+    """Aggregate: the number of wedges, d(d-1)/2 summed over vertex degrees d."""
     d = F.col("degree")
     return F.sum(d * (d - 1) / 2).cast("bigint")
 

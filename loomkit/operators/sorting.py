@@ -23,15 +23,18 @@ from loomkit.operators.ranking import with_position
 
 
 def key_value_records(lines: DataFrame, line: str = "line") -> DataFrame:
+    """(key, value) per line, split at the first tab."""
     key, value = key_value(line)
     return lines.select(key.alias("key"), value.alias("value"))
 
 
 def valid_records(lines: DataFrame, require: str = "any") -> DataFrame:
+    """Records with the right key length or value length (``require='all'``: both)."""
     return key_value_records(lines).where(record_valid(require=require))
 
 
 def bucketed(records: DataFrame, bounds=SORT_BOUNDS) -> DataFrame:
+    """(bucket, key, value): each record with its fixed key-range bucket."""
     return records.select(range_bucket("key", bounds).alias("bucket"), "key", "value")
 
 

@@ -17,24 +17,29 @@ def _tracts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def land_totals(tracts: DataFrame) -> DataFrame:
+    """(usps, total_aland, n_rows): 64-bit land sum and row count per state, repeats included."""
     return tracts.groupBy("usps").agg(F.sum("aland").cast("bigint").alias("total_aland"),
                                       F.count(F.lit(1)).alias("n_rows"))
 
 
 def top_states_by_land(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k states with the largest summed land area, null totals last, ties by state."""
     totals = land_totals(_tracts(spark, base_dir)).select("usps", "total_aland")
     return top_k(totals, k, [F.col("total_aland").desc_nulls_last(), F.col("usps").asc_nulls_last()])
 
 
 def write_top_states(result: DataFrame, path: str) -> None:
+    """Tab-separated ``usps TAB total_aland`` lines in rank order."""
     write_lines(result, path, delimited_line(["usps", "total_aland"], "\t"), order=["rank"])
 
 
 def state_land_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land total and row count of every state."""
     return land_totals(_tracts(spark, base_dir))
 
 
 def state_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-state profile of the distinct tracts: tracts, population, housing, land, water, land share."""
     tracts = _tracts(spark, base_dir).distinct()
     agg = tracts.groupBy("usps").agg(
         F.count_distinct("geoid").alias("n_tracts"),
@@ -48,10 +53,12 @@ def state_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def usable_tract():
+    """True when a tract has both its land area and its population."""
     return F.col("aland").isNotNull() & F.col("pop10").isNotNull()
 
 
 def tracts_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct tracts with usable land and population, one per geoid."""
     return _tracts(spark, base_dir).distinct().where(usable_tract())
 
 

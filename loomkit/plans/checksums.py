@@ -13,18 +13,22 @@ def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def file_checksums(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Covered byte count and signed XOR checksum of each distinct requested range."""
     return C.range_checksums(*_inputs(spark, base_dir))
 
 
 def xor_byte_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signed XOR of each non-overlapping byte pair of every valid, non-empty range."""
     return C.range_pairs(*_inputs(spark, base_dir))
 
 
 def byte_range_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The covered bytes of each distinct requested range (empty or null when none or invalid)."""
     return C.range_bytes(*_inputs(spark, base_dir))
 
 
 def whole_file_checksums(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size and signed XOR checksum of every stored file."""
     return C.file_checksums(read_table(spark, base_dir, "file_blobs"))
 
 

@@ -46,6 +46,7 @@ def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def count_by_source(log: DataFrame) -> DataFrame:
+    """(src_ip, n): log rows per source host; a null host is one group."""
     return log.groupBy("src_ip").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -57,6 +58,7 @@ def _ranked_sources(counts: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- queries
 
 def firewall_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The blocked-connection log with protocol-mode (port-free) hosts."""
     return blocked_log(*_inputs(spark, base_dir), host_mode="protocol")
 
 
@@ -66,10 +68,12 @@ def write_firewall_log(log: DataFrame, path: str) -> None:
 
 
 def blocked_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Blocked connections per source host, ranked by count then host, without a limit."""
     return _ranked_sources(count_by_source(firewall_log(spark, base_dir)))
 
 
 def write_blocked_sources(ranked: DataFrame, path: str) -> None:
+    """Tab-separated ``n TAB src_ip`` lines in rank order."""
     write_lines(ranked, path, delimited_line(["n", "src_ip"], "\t"), order=["rank"])
 
 
@@ -102,11 +106,13 @@ def write_firewall_log_sorted(log: DataFrame, path: str) -> None:
 
 
 def blocked_sources_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Blocked connections per numeric-mode source host, ranked by count then host."""
     log = blocked_log(*_inputs(spark, base_dir), host_mode="numeric")
     return _ranked_sources(count_by_source(log))
 
 
 def write_blocked_sources_numeric(ranked: DataFrame, path: str) -> None:
+    """``(n,src_ip)`` lines in rank order."""
     write_lines(ranked, path, F.format_string("(%d,%s)", "n", F.coalesce("src_ip", F.lit("null"))),
                 order=["rank"])
 
@@ -139,6 +145,7 @@ COVERAGE_CATEGORIES = ("both", "trace_only", "verdict_only", "null_conn_id")
 
 
 def conflicting_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connections with two or more distinct actions, their sorted actions and verdict rows."""
     verdicts = read_table(spark, base_dir, VERDICTS)
     per_id = verdicts.groupBy("conn_id").agg(
         F.array_sort(F.collect_set("action")).alias("actions"),
@@ -147,6 +154,7 @@ def conflicting_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def block_rate_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Judged and blocked pairs per source host and the blocked share."""
     trace, verdicts = _inputs(spark, base_dir)
     pairs = trace.select("conn_id", "src", "protocol").join(verdicts.select("conn_id", "action"), "conn_id")
     per_src = pairs.groupBy(protocol_host("src", "protocol").alias("src_ip")).agg(
@@ -156,6 +164,7 @@ def block_rate_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def host_normalization(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct (address, protocol) with its value under every cleaning rule."""
     trace = read_table(spark, base_dir, TRACE)
     addrs = trace.select(F.inline(F.array(
         F.struct(F.col("src").alias("address"), F.col("protocol").alias("protocol")),
@@ -187,6 +196,7 @@ def trace_reason():
 
 
 def conn_trace_validate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trace rows that cannot be used, with the first failing reason."""
     trace = read_table(spark, base_dir, TRACE)
     checked = trace.select("time", "conn_id", "src", "dst", "protocol", trace_reason().alias("reason"))
     return checked.where(F.col("reason").isNotNull())

@@ -23,10 +23,12 @@ def _simple(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def triangle_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each triangle of the simple graph once, ids in byte order."""
     return G.triangles(_simple(spark, base_dir))
 
 
 def triangle_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The number of triangles (0 when there are none)."""
     return triangle_list(spark, base_dir).agg(F.count(F.lit(1)).alias("n_triangles"))
 
 
@@ -36,6 +38,7 @@ def write_triangle_count(result: DataFrame, path: str) -> None:
 
 
 def clean_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct unordered edges of different vertices with their line counts."""
     return G.undirected_pairs(_parsed(spark, base_dir))
 
 
@@ -47,6 +50,7 @@ def run_clean_edges(spark: SparkSession, base_dir: str, out_path: str) -> dict:
 
 
 def symmetrized_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every parsed edge in both directions, repeats and self-loops kept."""
     return G.symmetrize(_parsed(spark, base_dir))
 
 
@@ -62,6 +66,7 @@ def adjacency_lists(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def vertex_degrees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct neighbours of every vertex of any parsed line (0 for self-loop-only vertices)."""
     return G.all_vertex_degrees(_parsed(spark, base_dir))
 
 
@@ -72,14 +77,17 @@ def degree_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def wedge_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every pair of distinct neighbours of every vertex."""
     return G.wedges(_simple(spark, base_dir))
 
 
 def closed_wedges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wedges whose ends are adjacent: each triangle once per corner."""
     return G.corners(G.triangles(_simple(spark, base_dir)))
 
 
 def local_clustering(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Degree, triangles and local clustering coefficient of every vertex with a neighbour."""
     simple = _simple(spark, base_dir)
     deg = G.degrees(simple)
     tri = G.triangles_per_vertex(G.triangles(simple))
@@ -92,6 +100,7 @@ def local_clustering(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def global_clustering(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Triangles, wedges and transitivity (3 triangles / wedges) of the graph."""
     simple = _simple(spark, base_dir)
     d = F.col("degree")
     parts = (G.triangles(simple).select(F.lit(1).alias("t"), F.lit(0).alias("w"))
@@ -103,11 +112,13 @@ def global_clustering(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_triangle_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Triangle estimate from sampled oriented wedges (exact when the sample is everything)."""
     est = G.estimate_triangles(_simple(spark, base_dir))
     return spark.createDataFrame([(float(est),)], "est_triangles double")
 
 
 def connected_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vertex labelled with the smallest id of its connected component."""
     return G.connected_components(_parsed(spark, base_dir))
 
 

@@ -31,20 +31,24 @@ def _tcp(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fanout(hosts: DataFrame) -> DataFrame:
+    """(src_host, n_dst, n_packets): distinct non-null destinations and packets per source."""
     return hosts.groupBy("src_host").agg(
         F.count_distinct("dst_host").alias("n_dst"), F.count(F.lit(1)).alias("n_packets"))
 
 
 def tcp_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct TCP destination hosts and TCP packets of every source host."""
     return fanout(_tcp(spark, base_dir))
 
 
 def top_tcp_fanout(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k source hosts with the most distinct TCP destinations, ties by host (null last)."""
     per_src = fanout(_tcp(spark, base_dir)).select("src_host", "n_dst")
     return top_k(per_src, k, [F.col("n_dst").desc(), F.col("src_host").asc_nulls_last()])
 
 
 def write_top_tcp_fanout(result: DataFrame, path: str) -> None:
+    """Tab-separated ``src_host TAB n_dst`` lines in rank order."""
     write_lines(result, path, delimited_line(["src_host", "n_dst"], "\t"), order=["rank"])
 
 
@@ -71,12 +75,14 @@ def approx_tcp_fanout(spark: SparkSession, base_dir: str, method: str = "hash",
 
 
 def destination_fanin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct TCP source hosts and TCP packets of every destination host."""
     hosts = _tcp(spark, base_dir).where(F.col("dst_host").isNotNull())
     return hosts.groupBy("dst_host").agg(
         F.count_distinct("src_host").alias("n_src"), F.count(F.lit(1)).alias("n_packets"))
 
 
 def host_pair_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """TCP packets per (source host, destination host) pair."""
     return _tcp(spark, base_dir).groupBy("src_host", "dst_host").agg(
         F.count(F.lit(1)).alias("n_packets"))
 
@@ -92,12 +98,14 @@ def destination_ports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def protocol_mix_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Packets per (protocol-mode source host, protocol) over all protocols."""
     packets = read_table(spark, base_dir, PACKETS)
     return packets.groupBy(protocol_host("src", "protocol").alias("src_host"), "protocol").agg(
         F.count(F.lit(1)).alias("n_packets"))
 
 
 def traffic_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Packets and summed data per (minute, protocol)."""
     packets = read_table(spark, base_dir, PACKETS)
     return packets.groupBy(F.substring("time", 1, 5).alias("minute"), "protocol").agg(
         F.count(F.lit(1)).alias("n_packets"), F.sum("data").cast("bigint").alias("data_sum"))
@@ -113,6 +121,7 @@ def packet_reason():
 
 
 def packet_trace_validate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Malformed packet rows with the first failing reason."""
     packets = read_table(spark, base_dir, PACKETS)
     checked = packets.select("time", "src", "dst", "protocol", packet_reason().alias("reason"))
     return checked.where(F.col("reason").isNotNull())

@@ -17,10 +17,12 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def key_value_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line of the sort input as (key, value), nothing trimmed."""
     return sorting.key_value_records(_lines(spark, base_dir))
 
 
 def record_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records whose key and value lengths are both wrong, with the lengths."""
     records = sorting.key_value_records(_lines(spark, base_dir))
     bad = records.where(~record_valid())
     return bad.select("key", "value", F.length("key").alias("key_length"),
@@ -35,6 +37,7 @@ def split_records(lines: DataFrame, valid_path: str, quarantine_path: str) -> No
 
 
 def record_bucket_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid records in each of the ten fixed key ranges, empty ranges included."""
     valid = sorting.bucketed(sorting.valid_records(_lines(spark, base_dir)))
     counts = valid.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     buckets = spark.range(len(SORT_BOUNDS) + 1).select(F.col("id").cast("int").alias("bucket"))
@@ -60,6 +63,7 @@ def run_sort_records_sampled(spark: SparkSession, base_dir: str, out_path: str,
 
 
 def sort_records_sampled(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """Valid records in total order with the data-chosen range holding each."""
     return sorting.sampled_total_order(sorting.valid_records(_lines(spark, base_dir)), n)
 
 

@@ -31,6 +31,7 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repo_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed (name, language, stars) of every listing line that is not a header or too short."""
     return parse_repos(_lines(spark, base_dir))
 
 
@@ -44,11 +45,13 @@ def language_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_language_summary(ranked: DataFrame, path: str) -> None:
+    """Space-separated ``language n_repos top_repo max_stars`` lines in rank order."""
     write_lines(ranked, path, delimited_line(["language", "n_repos", "top_repo", "max_stars"], " "),
                 order=["rank"])
 
 
 def repo_line_reason():
+    """First reason a listing line is unusable (header, short, bad_stars), null if usable."""
     fields = repo_fields("line")
     return (F.when(is_repo_header(fields), "header")
             .when(F.size(fields) < REPO_FIELDS, "short")
@@ -56,6 +59,7 @@ def repo_line_reason():
 
 
 def repo_lines_validate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unusable listing lines with their reason."""
     checked = _lines(spark, base_dir).select("line", repo_line_reason().alias("reason"))
     return checked.where(F.col("reason").isNotNull())
 
@@ -81,6 +85,7 @@ def top_repos_per_language(spark: SparkSession, base_dir: str, k: int = 3) -> Da
 
 
 def language_star_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repositories, starred repositories, total and mean stars per language over distinct lines."""
     repos = parse_repos(_lines(spark, base_dir).distinct())
     agg = repos.groupBy("language").agg(
         F.count(F.lit(1)).alias("n_repos"),

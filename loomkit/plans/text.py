@@ -38,11 +38,13 @@ def count_word_tokens(lines: DataFrame, line: str = "line", by: tuple[str, ...]
 
 
 def count_guarded_bigrams(lines: DataFrame, line: str = "line") -> DataFrame:
+    """(bigram, n) over guarded bigrams."""
     bigrams = T.explode_guarded_bigrams(lines, line)
     return bigrams.groupBy("bigram").agg(F.count(F.lit(1)).alias("n"))
 
 
 def count_adjacent_bigrams(lines: DataFrame, line: str = "line") -> DataFrame:
+    """(bigram, n) over adjacent alnum-word bigrams."""
     bigrams = T.explode_adjacent_bigrams(lines, line)
     return bigrams.groupBy("bigram").agg(F.count(F.lit(1)).alias("n"))
 
@@ -78,18 +80,22 @@ def write_top_bigrams(result: DataFrame, path: str) -> None:
 
 
 def bigram_counts_guarded(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full count of guarded bigrams over the corpus."""
     return count_guarded_bigrams(_lines(spark, base_dir))
 
 
 def bigram_counts_adjacent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full count of adjacent bigrams over the corpus."""
     return count_adjacent_bigrams(_lines(spark, base_dir))
 
 
 def word_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count of every lower-cased word token over the corpus."""
     return count_word_tokens(_lines(spark, base_dir))
 
 
 def word_count_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count of every lower-cased word token per source file."""
     return count_word_tokens(_lines(spark, base_dir, "file_name", "line"), by=("file_name",))
 
 
@@ -106,16 +112,19 @@ def top_words_per_file(spark: SparkSession, base_dir: str, k: int = 5) -> DataFr
 
 
 def normalized_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each line lower-cased with every run outside [a-z0-9] turned into one space."""
     lines = _lines(spark, base_dir, "line_id", "line")
     return lines.select("line_id", T.normalize_text("line").alias("text"))
 
 
 def whitespace_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every whitespace token of every line with its position in the line."""
     lines = _lines(spark, base_dir, "line_id", "line")
     return lines.select("line_id", F.posexplode(T.whitespace_tokens("line")).alias("pos", "token"))
 
 
 def non_empty_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of length above zero, nothing trimmed."""
     lines = _lines(spark, base_dir, "line_id", "file_name", "line_no", "line")
     return lines.where(F.length("line") > 0)
 

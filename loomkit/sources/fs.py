@@ -13,11 +13,13 @@ def _status(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when the path exists on its file system."""
     fs, hpath = _status(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
+    """True when the path exists and is a folder."""
     fs, hpath = _status(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 

@@ -32,10 +32,12 @@ LINES = "text_lines"
 # ------------------------------------------------------------ transforms
 
 def word_tokens_stream(lines: DataFrame) -> DataFrame:
+    """One row per lower-cased word token of each line."""
     return lines.select(F.explode(T.word_tokens("line")).alias("word"))
 
 
 def running_counts(items: DataFrame, keys: list[str]) -> DataFrame:
+    """Occurrences per key; on a stream, a running count in the state store."""
     return items.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -74,10 +76,12 @@ def run_top_k(counts: DataFrame, key: str, k: int, work: str, name: str | None)
 
 
 def run_word_counts(lines: DataFrame, work: str) -> LatestValues:
+    """Run the running word count and return its latest-count table."""
     return run_latest_counts(running_counts(word_tokens_stream(lines), ["word"]), ["word"], work, None)
 
 
 def run_bigram_counts(lines: DataFrame, work: str) -> LatestValues:
+    """Run the running adjacent-bigram count and return its latest-count table."""
     bigrams = T.explode_adjacent_bigrams(lines)
     return run_latest_counts(running_counts(bigrams, ["bigram"]), ["bigram"], work, None)
 
@@ -114,6 +118,7 @@ def run_firewall_log(trace: DataFrame, verdicts: DataFrame, work: str) -> str:
 
 
 def run_blocked_sources(trace: DataFrame, verdicts: DataFrame, work: str) -> LatestValues:
+    """Run the running blocked-per-source count and return its latest-count table."""
     counts = running_counts(blocked_log(trace, verdicts), ["src_ip"])
     return run_latest_counts(counts, ["src_ip"], work, None)
 
@@ -128,11 +133,13 @@ def run_tcp_fanout(packets: DataFrame, work: str) -> LatestValues:
 # ------------------------------------------------------------ queries
 
 def stream_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final running word counts of the corpus stream."""
     table = run_word_counts(stream_table(spark, base_dir, LINES), work_dir(spark, "stream_word_counts"))
     return table.read(spark)
 
 
 def stream_bigram_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final running adjacent-bigram counts of the corpus stream."""
     table = run_bigram_counts(stream_table(spark, base_dir, LINES), work_dir(spark, "stream_bigram_counts"))
     return table.read(spark)
 
@@ -155,12 +162,14 @@ def stream_top_bigrams(spark: SparkSession, base_dir: str, k: int = 11) -> DataF
 
 
 def stream_daily_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final word counts per UTC arrival day; nothing is dropped as late."""
     table = run_daily_word_counts(stream_table(spark, base_dir, LINES),
                                   work_dir(spark, "stream_daily_word_counts"))
     return table.read(spark)
 
 
 def stream_line_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lines table the ingest stream wrote, each row once."""
     out = run_line_ingest(stream_table(spark, base_dir, LINES), work_dir(spark, "stream_line_ingest"))
     return spark.read.parquet(out)
 
@@ -173,6 +182,7 @@ def stream_word_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_firewall_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The blocked log the trace stream wrote, equal to the batch log."""
     verdicts = read_table(spark, base_dir, "fw_verdicts")
     out = run_firewall_log(stream_table(spark, base_dir, "conn_trace"), verdicts,
                            work_dir(spark, "stream_firewall_log"))
@@ -180,6 +190,7 @@ def stream_firewall_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_blocked_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final running blocked count per source host."""
     verdicts = read_table(spark, base_dir, "fw_verdicts")
     table = run_blocked_sources(stream_table(spark, base_dir, "conn_trace"), verdicts,
                                 work_dir(spark, "stream_blocked_sources"))
@@ -187,6 +198,7 @@ def stream_blocked_sources(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_tcp_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final distinct TCP destination count per source host."""
     table = run_tcp_fanout(stream_table(spark, base_dir, "packet_trace"), work_dir(spark, "stream_tcp_fanout"))
     return table.read(spark).select("src_host", F.col("n").alias("n_dst"))
 
