@@ -88,3 +88,11 @@ def test_cluster_config_sizes_partitions():
     conf = cluster_config(100 * 10**12)
     assert int(conf["spark.sql.shuffle.partitions"]) == -(-100 * 10**12 // (256 << 20))
     assert cluster_config(10)["spark.sql.shuffle.partitions"] == "200"
+
+
+def test_command_line_writes_a_result(spark, data_root, tmp_path):
+    from loomkit.__main__ import main
+    out = str(tmp_path / "top")
+    main(["plans.text:top_bigrams", os.path.join(data_root, "sf0.001"), "--out", out])
+    assert spark.read.parquet(out).columns == ["rank", "bigram", "n"]
+    assert spark.read.parquet(out).count() == 10
