@@ -92,11 +92,22 @@ def blocked_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def firewall_log_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Numeric-mode log ordered by the 64-bit value of the connection id."""
+    """Numeric-mode log ordered by the 64-bit value of the connection id.
+
+    The numeric id is computed once as a column before the sort: a computed
+    sort key would be re-evaluated on every comparison.  Only ids that look
+    like integers are cast, so malformed ids cost no failed conversion.
+    """
     log = blocked_log(*_inputs(spark, base_dir), host_mode="numeric")
-    order = [F.col("conn_id").try_cast("bigint").asc_nulls_last(),
+    cid = F.col("conn_id")
+    staged = log.withColumn("_id", F.when(cid.rlike(INTEGER_LIKE), cid.try_cast("bigint")))
+    order = [F.col("_id").asc_nulls_last(),
              *[F.col(c).asc_nulls_last() for c in ("time", "src_ip", "dst_ip", "conn_id")]]
-    return rank_all(log, order, rank_col="pos")
+    return rank_all(staged, order, rank_col="pos").drop("_id")
+
+
+# Strings a 64-bit cast can accept: optional blanks and sign around decimal digits.
+INTEGER_LIKE = r"^\s*[+-]?[0-9]+\s*\z"
 
 
 def write_firewall_log_sorted(log: DataFrame, path: str) -> None:
