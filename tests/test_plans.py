@@ -59,5 +59,6 @@ def test_per_group_limit_before_shuffle(spark, base):
 
 def test_triangles_join_on_keys(spark, base):
     tri_plan = plan(graph.triangle_list(spark, base))
-    assert "LeftSemi" in tri_plan and "SortMergeJoin" in tri_plan or "BroadcastHashJoin" in tri_plan
+    assert "LeftSemi" in tri_plan
+    assert "SortMergeJoin" in tri_plan or "BroadcastHashJoin" in tri_plan
 
