@@ -176,7 +176,7 @@ def stream_line_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_word_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The log of running word counts emitted after each micro-batch: (batch_id, word, n)."""
-    table = run_word_counts(stream_table(spark, base_dir, LINES, max_files_per_trigger=1),
+    table = run_word_counts(stream_table(spark, base_dir, LINES),
                             work_dir(spark, "stream_word_updates"))
     return table.log(spark).select("batch_id", "word", "n")
 
