@@ -177,3 +177,15 @@ def test_compacted_table_reads_the_same(spark, corpus, tmp_path, data_root):
     assert table._snapshot(spark) == 4
     expected = {r.word: r.n for r in P.word_frequencies(spark, os.path.join(data_root, "odd")).collect()}
     assert {r.word: r.n for r in table.read(spark).collect()} == expected
+
+
+def test_daily_counts_with_lateness_bound(spark, corpus, tmp_path):
+    chunks = _split(corpus, str(tmp_path / "chunks"), 3, "line_id")
+    source = str(tmp_path / "source")
+    _stage(spark, chunks, source)
+    stream = stream_files(spark, source, corpus.schema, max_files_per_trigger=1)
+    bounded = J.run_daily_word_counts(stream, str(tmp_path / "daily"), max_lateness="3 days").read(spark)
+    batch = corpus.select(J.utc_day("arrived_at").alias("day"),
+                          F.explode(word_tokens("line")).alias("word")).groupBy("day", "word").count()
+    assert bounded.exceptAll(batch.withColumnRenamed("count", "n")).count() == 0
+    assert bounded.count() == batch.count()
