@@ -27,7 +27,7 @@ WORD_RUN = "[a-z0-9_]+"
 ALNUM_RUN = "[a-z0-9]+"
 NON_ALNUM_RUN = "[^a-z0-9]+"
 # A guarded match: optional (blank, punctuation) prefix, then an alnum run.
-GUARDED_MATCH = "([ \\t\\f][^a-z0-9 \\t\\f]+)?([a-z0-9]+)"
+GUARDED_MATCH = "(?:[ \\t\\f][^a-z0-9 \\t\\f]+)?[a-z0-9]+"
 
 
 def _col(c: str | Column) -> Column:
@@ -82,27 +82,24 @@ def explode_adjacent_bigrams(df: DataFrame, line: str = "line", out: str = "bigr
     return pairs.select(*keep, F.concat(F.col("_p.a"), F.lit(" "), F.col("_p.b")).alias(out))
 
 
+def _starts_alnum(c: Column) -> Column:
+    first = F.substring(c, 1, 1)
+    return first.between("a", "z") | first.between("0", "9")
+
+
 def explode_guarded_bigrams(df: DataFrame, line: str = "line", out: str = "bigram",
                             keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per guarded bigram of a line.
 
-    The lower-cased line is scanned for ``(?:[ \\t\\f][^a-z0-9 \\t\\f]+)?[a-z0-9]+``;
-    consecutive matches pair unless the second one carries the punctuation
-    prefix.  The bigram is the alnum run of the first match, a space, and the
-    second match.
+    The lower-cased line is scanned once for
+    ``(?:[ \\t\\f][^a-z0-9 \\t\\f]+)?[a-z0-9]+``; consecutive matches pair
+    unless the second one carries the punctuation prefix (does not start with
+    ``[a-z0-9]``).  The bigram is the alnum run ending the first match, a
+    space, and the second match.  Only first matches that carry a prefix need
+    a second, short regular expression.
     """
-    lowered = F.lower(F.col(line))
-    staged = df.select(
-        *keep,
-        F.regexp_extract_all(lowered, F.lit(GUARDED_MATCH), 1).alias("_pre"),
-        F.regexp_extract_all(lowered, F.lit(GUARDED_MATCH), 2).alias("_run"),
-    )
-    n = _safe_len(F.col("_run"))
-    zipped = F.arrays_zip(
-        F.slice("_run", 1, n).alias("a"),
-        F.slice("_run", 2, n).alias("b"),
-        F.slice("_pre", 2, n).alias("gap"),
-    )
-    pairs = staged.select(*keep, F.explode(zipped).alias("_p"))
-    return (pairs.where(F.col("_p.gap") == F.lit(""))
-            .select(*keep, F.concat(F.col("_p.a"), F.lit(" "), F.col("_p.b")).alias(out)))
+    matches = df.select(*keep, F.regexp_extract_all(F.lower(F.col(line)), F.lit(GUARDED_MATCH), 0).alias("_m"))
+    pairs = matches.select(*keep, F.explode(_pairs(F.col("_m"), F.col("_m"))).alias("_p"))
+    a, b = F.col("_p.a"), F.col("_p.b")
+    tail = F.when(_starts_alnum(a), a).otherwise(F.regexp_extract(a, "[a-z0-9]+$", 0))
+    return pairs.where(_starts_alnum(b)).select(*keep, F.concat(tail, F.lit(" "), b).alias(out))
