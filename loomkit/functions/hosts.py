@@ -36,7 +36,10 @@ def last_dot(addr: str | Column) -> Column:
 
 
 def protocol_host(addr: str | Column, protocol: str | Column) -> Column:
-    """``no_colon``, then ``last_dot`` only for ``tcp`` and ``UDP,``; other or null protocols keep the address."""
+    """``no_colon``, then ``last_dot`` only for ``tcp`` and ``UDP,``.
+
+    Other or null protocols keep the address (without its trailing colon).
+    """
     trimmed = no_colon(addr)
     return F.when(_col(protocol).isin(*PORT_PROTOCOLS), last_dot(trimmed)).otherwise(trimmed)
 

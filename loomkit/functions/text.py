@@ -98,7 +98,8 @@ def explode_guarded_bigrams(df: DataFrame, line: str = "line", out: str = "bigra
     space, and the second match.  Only first matches that carry a prefix need
     a second, short regular expression.
     """
-    matches = df.select(*keep, F.regexp_extract_all(F.lower(F.col(line)), F.lit(GUARDED_MATCH), 0).alias("_m"))
+    found = F.regexp_extract_all(F.lower(F.col(line)), F.lit(GUARDED_MATCH), 0)
+    matches = df.select(*keep, found.alias("_m"))
     pairs = matches.select(*keep, F.explode(_pairs(F.col("_m"), F.col("_m"))).alias("_p"))
     a, b = F.col("_p.a"), F.col("_p.b")
     tail = F.when(_starts_alnum(a), a).otherwise(F.regexp_extract(a, "[a-z0-9]+$", 0))

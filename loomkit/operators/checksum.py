@@ -129,5 +129,6 @@ def range_bytes(ranges: DataFrame, blobs: DataFrame) -> DataFrame:
 def file_checksums(blobs: DataFrame) -> DataFrame:
     """(path, size, checksum) of every stored file, one pass over content."""
     sized = blobs.select("path", "content", F.length("content").cast("long").alias("size"))
-    xors = xor_of_pieces(pieces(sized, ["path", "size"], F.lit(0), F.col("size"), outer=True), ["path", "size"])
+    keys = ["path", "size"]
+    xors = xor_of_pieces(pieces(sized, keys, F.lit(0), F.col("size"), outer=True), keys)
     return xors.select("path", "size", F.coalesce("checksum", F.lit(0)).alias("checksum"))

@@ -106,7 +106,8 @@ def pairs_within_groups(df: DataFrame, group: str, item: str, out: tuple[str, st
     Items must be distinct within a group.  A group of size d is cut into
     s = ceil(d / chunk) hash chunks; chunk pair (i, j), i <= j, is one join key,
     so a group's d(d-1)/2 pairs are spread over s(s+1)/2 join keys while each
-    item is copied s + 1 times in all (left and right side together).  ``sample`` is an optional filter on the pair columns
+    item is copied s + 1 times in all (left and right side together).
+    ``sample`` is an optional filter on the pair columns
     ``_g``, ``_a``, ``_b`` applied as pairs are produced.
     """
     g_out, a_out, b_out = out

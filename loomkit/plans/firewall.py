@@ -140,7 +140,8 @@ def verdict_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
                            F.when(cid.isNull(), 1).otherwise(0).alias("z"))
               .unionByName(verdicts.where(cid.isNotNull()).select(
                   "conn_id", F.lit(0).alias("a"), F.lit(1).alias("b"), F.lit(0).alias("z"))))
-    per_id = tagged.groupBy("conn_id").agg(F.max("a").alias("a"), F.max("b").alias("b"), F.sum("z").alias("z"))
+    per_id = tagged.groupBy("conn_id").agg(
+        F.max("a").alias("a"), F.max("b").alias("b"), F.sum("z").alias("z"))
     category = (F.when(cid.isNull(), "null_conn_id")
                 .when((F.col("a") == 1) & (F.col("b") == 1), "both")
                 .when(F.col("a") == 1, "trace_only").otherwise("verdict_only"))

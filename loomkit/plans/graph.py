@@ -103,8 +103,9 @@ def global_clustering(spark: SparkSession, base_dir: str) -> DataFrame:
     """Triangles, wedges and transitivity (3 triangles / wedges) of the graph."""
     simple = _simple(spark, base_dir)
     d = F.col("degree")
+    wedges_at = (d * (d - 1) / 2).cast("long")
     parts = (G.triangles(simple).select(F.lit(1).alias("t"), F.lit(0).alias("w"))
-             .unionByName(G.degrees(simple).select(F.lit(0).alias("t"), (d * (d - 1) / 2).cast("long").alias("w"))))
+             .unionByName(G.degrees(simple).select(F.lit(0).alias("t"), wedges_at.alias("w"))))
     agg = parts.agg(F.coalesce(F.sum("t"), F.lit(0)).cast("bigint").alias("n_triangles"),
                     F.coalesce(F.sum("w"), F.lit(0)).cast("bigint").alias("n_wedges"))
     ratio = F.when(F.col("n_wedges") > 0, 3 * F.col("n_triangles") / F.col("n_wedges"))

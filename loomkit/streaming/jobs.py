@@ -94,7 +94,8 @@ def run_daily_word_counts(lines: DataFrame, work: str, max_lateness: str | None
     lets Spark drop state of days that can no longer change.
     """
     src = lines.withWatermark("arrived_at", max_lateness) if max_lateness else lines
-    tokens = src.select(F.window("arrived_at", "1 day").alias("w"), F.explode(T.word_tokens("line")).alias("word"))
+    tokens = src.select(F.window("arrived_at", "1 day").alias("w"),
+                        F.explode(T.word_tokens("line")).alias("word"))
     per_day = tokens.groupBy("w", "word").agg(F.count(F.lit(1)).alias("n")).select(
         utc_day("w.start").alias("day"), "word", "n")
     return run_latest_counts(per_day, ["day", "word"], work, None)
@@ -112,7 +113,8 @@ def run_line_ingest(lines: DataFrame, work: str) -> str:
 def run_firewall_log(trace: DataFrame, verdicts: DataFrame, work: str) -> str:
     """Blocked-connection log from a trace stream joined to the fixed verdict table."""
     out = f"{work}/log"
-    writer = blocked_log(trace, verdicts).writeStream.format("parquet").option("path", out).outputMode("append")
+    log = blocked_log(trace, verdicts)
+    writer = log.writeStream.format("parquet").option("path", out).outputMode("append")
     run_available(writer, f"{work}/checkpoint")
     return out
 
@@ -199,7 +201,8 @@ def stream_blocked_sources(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_tcp_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final distinct TCP destination count per source host."""
-    table = run_tcp_fanout(stream_table(spark, base_dir, "packet_trace"), work_dir(spark, "stream_tcp_fanout"))
+    packets = stream_table(spark, base_dir, "packet_trace")
+    table = run_tcp_fanout(packets, work_dir(spark, "stream_tcp_fanout"))
     return table.read(spark).select("src_host", F.col("n").alias("n_dst"))
 
 
