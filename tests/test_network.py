@@ -155,3 +155,24 @@ def test_packet_validation_partitions_input(spark, data_root, tmp_path):
     assert spark.read.parquet(quarantine).where(F.col("reason").isNull()).count() == 0
 
 
+
+
+def test_coverage_agrees_with_distinct_ids(spark, data_root):
+    base = os.path.join(data_root, "odd")
+    cov = {r.category: r.n for r in FW.verdict_coverage(spark, base).collect()}
+    trace = spark.read.parquet(os.path.join(base, "conn_trace.parquet"))
+    verdicts = spark.read.parquet(os.path.join(base, "fw_verdicts.parquet"))
+    a = trace.where(F.col("conn_id").isNotNull()).select("conn_id").distinct().count()
+    b = verdicts.where(F.col("conn_id").isNotNull()).select("conn_id").distinct().count()
+    assert cov["both"] + cov["trace_only"] == a and cov["both"] + cov["verdict_only"] == b
+    assert cov["null_conn_id"] == trace.where(F.col("conn_id").isNull()).count()
+
+
+def test_host_rules_are_consistent(spark, data_root):
+    hosts = FW.host_normalization(spark, os.path.join(data_root, "odd"))
+    port = F.col("protocol").isin("tcp", "UDP,")
+    assert hosts.where(~port | F.col("protocol").isNull()).where(
+        F.col("protocol_host") != F.col("no_colon")).count() == 0
+    assert hosts.where(port & ~F.col("protocol_host").eqNullSafe(
+        F.when(F.col("no_colon").contains("."), F.regexp_replace("no_colon", r"\.[^.]*$", "")))).count() == 0
+    assert hosts.where(F.col("numeric_host").contains(":")).count() == 0
