@@ -189,3 +189,18 @@ def test_daily_counts_with_lateness_bound(spark, corpus, tmp_path):
                           F.explode(word_tokens("line")).alias("word")).groupBy("day", "word").count()
     assert bounded.exceptAll(batch.withColumnRenamed("count", "n")).count() == 0
     assert bounded.count() == batch.count()
+
+
+def test_two_files_in_turn(spark, tmp_path):
+    schema = "line_id long, file_name string, line_no int, line string, arrived_at timestamp"
+    source, work = tmp_path / "source", str(tmp_path / "work")
+    first = tmp_path / "first"
+    spark.createDataFrame([(1, "f1", 1, "a b a", None)], schema).coalesce(1).write.parquet(str(first))
+    second = tmp_path / "second"
+    spark.createDataFrame([(2, "f2", 1, "a c", None)], schema).coalesce(1).write.parquet(str(second))
+    _stage(spark, [str(first)], str(source))
+    table = J.run_word_counts(stream_files(spark, str(source), spark.read.parquet(str(first)).schema), work)
+    assert dict(tuple(r) for r in table.read(spark).collect()) == {"a": 2, "b": 1}
+    _stage(spark, [str(second)], str(source))
+    table = J.run_word_counts(stream_files(spark, str(source), spark.read.parquet(str(first)).schema), work)
+    assert dict(tuple(r) for r in table.read(spark).collect()) == {"a": 3, "b": 1, "c": 1}
