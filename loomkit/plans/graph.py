@@ -204,13 +204,13 @@ FROM n, w
 # Min-label propagation: each round, vertices whose label improved pass it to their neighbours.
 CONNECTED_COMPONENTS_SQL = f"""
 WITH RECURSIVE e AS (SELECT x AS a, y AS b FROM ({_PARSED_SQL}) UNION SELECT y, x FROM ({_PARSED_SQL})),
-lab(vertex, comp) USING KEY (vertex) AS (
+labels(vertex, comp) USING KEY (vertex) AS (
   SELECT a, a FROM e GROUP BY a
   UNION
   (SELECT e.b AS vertex, min(w.comp) AS comp
-   FROM lab w JOIN e ON e.a = w.vertex JOIN recurring.lab cur ON cur.vertex = e.b
+   FROM labels w JOIN e ON e.a = w.vertex JOIN recurring.labels cur ON cur.vertex = e.b
    GROUP BY e.b HAVING min(w.comp) < any_value(cur.comp)))
-SELECT vertex, comp AS component FROM lab
+SELECT vertex, comp AS component FROM labels
 """
 
 DEGREE_DISTRIBUTION_SQL = f"""
