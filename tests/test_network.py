@@ -176,3 +176,13 @@ def test_host_rules_are_consistent(spark, data_root):
     assert hosts.where(port & ~F.col("protocol_host").eqNullSafe(
         F.when(F.col("no_colon").contains("."), F.regexp_replace("no_colon", r"\.[^.]*$", "")))).count() == 0
     assert hosts.where(F.col("numeric_host").contains(":")).count() == 0
+
+
+def test_merge_redoes_an_uncommitted_version(spark, tmp_path):
+    table = MergedCounts(spark, str(tmp_path / "counts"), ["k"])
+    assert table.merge("one", spark.createDataFrame([("a", 1)], "k string, n long"))
+    # A crashed attempt left version 2 on disk without committing its load.
+    spark.createDataFrame([("zzz", 99)], "k string, n long").write.parquet(table._version_path(2))
+    assert table.read().count() == 1
+    assert table.merge("two", spark.createDataFrame([("a", 2), ("b", 1)], "k string, n long"))
+    assert dict(tuple(r) for r in table.read().collect()) == {"a": 3, "b": 1}
