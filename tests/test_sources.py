@@ -118,3 +118,15 @@ def test_broadcast_only_after_the_count(spark):
         assert "BroadcastHashJoin" not in plan(big.join(broadcast_if_small(small, max_rows=9), "k"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_spread_only_single_split_inputs(spark, tmp_path):
+    from loomkit.sources.tables import spread
+    one = str(tmp_path / "one")
+    spark.range(100).coalesce(1).write.parquet(one)
+    narrow = spark.read.parquet(one)
+    assert narrow.rdd.getNumPartitions() == 1
+    assert spread(narrow, 4).rdd.getNumPartitions() == 4
+    assert sorted(r.id for r in spread(narrow, 4).collect()) == list(range(100))
+    wide = spark.range(100).repartition(6)
+    assert spread(wide, 4) is wide
