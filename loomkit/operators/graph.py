@@ -6,6 +6,9 @@ repeats and self-loops and keeps each edge once as (u, v) with u < v.
 Skew is the main hazard: hub vertices touch a large share of all edges and
 the number of neighbour pairs grows with the square of the degree.
 
+* Per-vertex aggregates are stored before they are joined back to the edges.
+  Adaptive execution can then split a hub's edges over several tasks, which it
+  does not do while the aggregate is part of the same plan.
 * ``pairs_within_groups`` builds all pairs of a group with a block self-join:
   items of a large group are hashed into chunks, and each pair of chunks is
   its own join key, so one hub is spread over many tasks instead of one.
@@ -111,7 +114,7 @@ def pairs_within_groups(df: DataFrame, group: str, item: str, out: tuple[str, st
     ``_g``, ``_a``, ``_b`` applied as pairs are produced.
     """
     g_out, a_out, b_out = out
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_d"))
+    sizes = materialize(df.groupBy(group).agg(F.count(F.lit(1)).alias("_d")))
     staged = df.select(F.col(group).alias("_g"), F.col(item).alias("_i")).join(
         sizes.withColumnRenamed(group, "_g"), "_g")
     s = F.ceil(F.col("_d") / F.lit(chunk)).cast("int")
@@ -139,7 +142,7 @@ def wedges(simple: DataFrame, chunk: int = 4096) -> DataFrame:
 
 def oriented_edges(simple: DataFrame) -> DataFrame:
     """(lo, hi): each edge directed from the endpoint of smaller (degree, id) to the larger."""
-    deg = degrees(simple)
+    deg = materialize(degrees(simple))
     du = deg.select(F.col("vertex").alias("u"), F.col("degree").alias("du"))
     dv = deg.select(F.col("vertex").alias("v"), F.col("degree").alias("dv"))
     both = simple.join(du, "u").join(dv, "v")
@@ -222,7 +225,7 @@ def estimate_triangles(simple: DataFrame, target_wedges: float = 4e6, min_closed
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest id among u and its neighbours."""
     both = symmetrize(edges, "u", "v", "u", "v")
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    m = materialize(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")))
     linked = both.join(m, "u").where(F.col("v") > F.col("u"))
     return linked.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
@@ -230,7 +233,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    m = down.groupBy("u").agg(F.min("v").alias("m"))
+    m = materialize(down.groupBy("u").agg(F.min("v").alias("m")))
     linked = down.join(m, "u")
     moved = linked.where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     own = m.select("u", F.col("m").alias("v"))
