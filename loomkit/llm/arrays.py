@@ -127,6 +127,11 @@ class RangeHash:
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
+    def every(self, size: int) -> np.ndarray:
+        """Hashes of the ``size`` bytes from each place on."""
+        n = max(0, len(self.sums) - size)
+        return mix((self.sums[size:] - self.sums[:n]) * self.inverse[:n])
+
 
 def window_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` consecutive 64-bit symbols (in order)."""

@@ -2,10 +2,13 @@
 
 Texts are cut at content-defined anchors: in every window of the wanted length
 the anchor is the place with the least hash, so equal windows have equal anchors
-at equal places.  Only windows whose anchor occurs twice can repeat.  For those,
-each shard of texts builds a suffix array, finds repeats within the shard from
-common prefixes, and sends one digest per distinct window, in order, to be merged
-with the lists of the other shards.
+at equal places.  An anchor that occurs once has no repeated windows; one that
+always has the same surroundings has only repeated windows.  For all others, each
+shard of texts builds a suffix array, finds repeats within the shard from common
+prefixes, and sends one digest per distinct window, in order, to be merged with the
+lists of the other shards by binary search.
+
+The shards are stored in buckets, so the texts themselves are never shuffled.
 """
 
 from __future__ import annotations
@@ -23,7 +26,8 @@ from loomkit.session import work_dir
 from loomkit.sources.tables import read_table
 
 ANCHOR_BYTES = 32
-BUCKET_VALUES = 4_000_000
+BUCKET_VALUES = 1_000_000
+SHARD_BYTES = 2 << 20
 
 
 def _window_starts(text: arrays.Texts, length: int) -> np.ndarray:
@@ -43,15 +47,35 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def anchors(text: arrays.Texts, length: int,
-            ranges: arrays.RangeHash) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts of all windows, the hash of the anchor of each, and the hashes at all places."""
-    starts = np.flatnonzero(_window_starts(text, length))
-    if not len(starts):
-        return starts, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    at = np.arange(len(text.data) - ANCHOR_BYTES + 1)
-    hashes = ranges(at, at + ANCHOR_BYTES)
-    return starts, _least(hashes, length - ANCHOR_BYTES + 1)[starts], hashes
+class Anchors:
+    """All windows of a shard and the anchor of each."""
+
+    def __init__(self, text: arrays.Texts, length: int):
+        self.ranges = arrays.RangeHash(text.data)
+        self.starts = np.flatnonzero(_window_starts(text, length))
+        hashes = self.ranges.every(ANCHOR_BYTES)
+        least = (_least(hashes, length - ANCHOR_BYTES + 1)[self.starts] if len(self.starts)
+                 else np.zeros(0, np.uint64))
+        # Consecutive windows with one anchor make a run.
+        change = np.append(True, (least[1:] != least[:-1]) | (np.diff(self.starts) > 1))[:len(least)]
+        first = np.flatnonzero(change)
+        last = np.append(first[1:], len(least))[:len(first)] - 1
+        self.values, which = np.unique(least[first], return_inverse=True)
+        self.of_window = np.repeat(which, last - first + 1)
+        self.runs = np.bincount(which, minlength=len(self.values))
+        self.context = self._contexts(hashes, which, self.starts[first], self.starts[last] + length)
+
+    def _contexts(self, hashes: np.ndarray, which: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the surroundings of each anchor, 0 if they vary or it occurs twice in a run."""
+        if not len(which):
+            return np.zeros(0, np.uint64)
+        around = self.ranges(begin, end) | np.uint64(1)
+        by = np.argsort(which, kind="stable")
+        at = np.searchsorted(which[by], np.arange(len(self.values)))
+        low, high = np.minimum.reduceat(around[by], at), np.maximum.reduceat(around[by], at)
+        place = np.minimum(np.searchsorted(self.values, hashes), len(self.values) - 1)
+        times = np.bincount(place[self.values[place] == hashes], minlength=len(self.values))
+        return np.where((low == high) & (times == self.runs), low, np.uint64(0))
 
 
 def repeated_in(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,50 +91,44 @@ def repeated_in(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.n
     return order[new], group[starts]
 
 
-# ------------------------------------------------------------ shared values
+# ------------------------------------------------------------ merged lists
 
-def _rows(shard: str, values: np.ndarray, again: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """A shard's distinct sorted values, cut into ranges for the merge."""
-    limits = np.searchsorted(values >> np.uint64(32), (np.arange(buckets + 1) << 32) // buckets)
-    used = np.flatnonzero(np.diff(limits))
-    return pa.RecordBatch.from_arrays(
-        [pa.array([shard] * len(used), pa.string()), pa.array(used),
-         pa.array([values[limits[i]:limits[i + 1]].tobytes() for i in used], pa.binary()),
-         pa.array([again[limits[i]:limits[i + 1]].tobytes() for i in used], pa.binary())],
-        names=["shard", "bucket", "values", "again"])
+ONCE, ALWAYS, VARIES = 0, 1, 2
+LISTS = "shard string, bucket long, values binary, context binary, again binary"
 
 
-LISTS = "shard string, bucket long, values binary, again binary"
+def _rows(shard: str, values: np.ndarray, context: np.ndarray, again: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A shard's distinct sorted values, cut into ranges for the merge; ``context`` may be left out."""
+    limits = np.searchsorted(values >> np.uint64(32), (np.arange(buckets + 1) << 32) // buckets)
+    used = np.flatnonzero(np.diff(limits))
+    cut = lambda x: pa.array([x[limits[i]:limits[i + 1]].tobytes() for i in used], pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array([shard] * len(used), pa.string()), pa.array(used), cut(values),
+                                       cut(context), cut(again)],
+                                      names=["shard", "bucket", "values", "context", "again"])
 
 
 def _merge(table: pa.Table) -> pa.Table:
-    """Of each shard's sorted values, those that another shard has or that are marked ``again``."""
-    lists = [np.frombuffer(v.as_buffer(), np.uint64) for v in table["values"]]
-    marks = [np.frombuffer(v.as_buffer(), bool) for v in table["again"]]
-    everything = np.sort(np.concatenate(lists))
-    common = np.unique(np.concatenate([everything[1:][everything[1:] == everything[:-1]],
-                                       *(v[m] for v, m in zip(lists, marks, strict=True))]))
-    found = []
-    for values in lists:
-        at = np.searchsorted(common, values)
-        found.append(values[common[np.minimum(at, len(common) - 1)] == values] if len(common) else common)
-    return pa.table({"shard": table["shard"], "found": pa.array([v.tobytes() for v in found], pa.binary())})
-
-
-def _common(lists: DataFrame, key: str) -> DataFrame:
-    """(key, list of packed values) for every shard: what it shares with others or repeats itself."""
-    merged = lists.groupBy("bucket").applyInArrow(_merge, "shard string, found binary")
-    return merged.where(F.length("found") > 0).groupBy(F.col("shard").alias(key)).agg(F.collect_list("found").alias("found"))
-
-
-def _known(packed: list[bytes]) -> np.ndarray:
-    return np.sort(np.frombuffer(b"".join(packed), np.uint64))
-
-
-def _member(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    if not len(known):
-        return np.zeros(len(values), bool)
-    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+    """Marks every value of each shard's sorted list by how it occurs in all lists together."""
+    read = lambda name, kind: [np.frombuffer(v.as_buffer(), kind) for v in table[name]]
+    lists = read("values", np.uint64)
+    everything, contexts = np.concatenate(lists), np.concatenate(read("context", np.uint64))
+    if not len(contexts):
+        contexts = np.ones(len(everything), np.uint8)
+    by = np.argsort(everything, kind="stable")
+    in_order = everything[by]
+    at = np.flatnonzero(np.append(True, in_order[1:] != in_order[:-1]))
+    low, high = np.minimum.reduceat(contexts[by], at), np.maximum.reduceat(contexts[by], at)
+    many = np.logical_or.reduceat(np.concatenate(read("again", bool))[by], at) | (np.diff(np.append(at, len(by))) > 1)
+    state = np.where((low == high) & (low > 0), np.where(many, ALWAYS, ONCE), VARIES).astype(np.uint8)
+    marks = [state[np.searchsorted(in_order[at], values)].tobytes() for values in lists]
+    return pa.table({"shard": table["shard"], "bucket": table["bucket"], "marks": pa.array(marks, pa.binary())})
+
+
+def _marks(lists: DataFrame, name: str) -> DataFrame:
+    """(owner, name): the marks of each shard's whole list, in its order."""
+    merged = lists.groupBy("bucket").applyInArrow(_merge, "shard string, bucket long, marks binary")
+    ranges = F.array_sort(F.collect_list(F.struct("bucket", "marks")))
+    return _stored(merged.groupBy(F.col("shard").alias("owner")).agg(ranges["marks"].alias(name)), name)
 
 
 # ------------------------------------------------------------------- removal
@@ -126,58 +144,62 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     id_type = docs.schema[doc_id].dataType.simpleString()
 
-    # 1. Texts in shards, and the anchors of each shard.
+    # 1. Texts in shards, and how the anchors of each shard occur in all of them.
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, shard = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for a, b in arrays.slices(batch["text"]):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([f"{task}-{shard}"]),
-                     *(pa.array([batch[n].slice(a, b - a).to_pylist()], pa.list_(batch[n].type)) for n in ("id", "text"))],
-                    names=["shard", "ids", "texts"])
+            for a, b in arrays.slices(batch["text"], SHARD_BYTES):
+                whole = lambda column: pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), column.slice(a, b - a))
+                yield pa.RecordBatch.from_arrays([pa.array([f"{task}-{shard}"]), whole(batch["id"]), whole(batch["text"])],
+                                                 names=["shard", "ids", "texts"])
                 shard += 1
 
     schema = f"shard string, ids array<{id_type}>, texts array<string>"
     chosen = docs.select(docs[doc_id].alias("id"), F.coalesce(docs[text], F.lit("")).alias("text"))
-    shards = _stored(chosen.mapInArrow(pack, schema), "shards")
+    path = work_dir(spark, "shards")
+    table = "shards_" + path.rsplit("-", 1)[1]
+    places = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    (chosen.mapInArrow(pack, schema).write.option("path", path).bucketBy(places, "shard").saveAsTable(table))
+    shards = spark.table(table)
     total = shards.select(F.sum(F.aggregate("texts", F.lit(0).cast("long"), lambda n, t: n + F.octet_length(t)))).first()[0]
-    buckets = max(16, (total or 0) // 64 // BUCKET_VALUES)
+    buckets = max(places, (total or 0) // 16 // BUCKET_VALUES)
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, _, part in _unpacked(batches):
-            _, least, hashes = anchors(part, length, arrays.RangeHash(part.data))
-            values, n = np.unique(hashes[_member(hashes, np.unique(least))], return_counts=True)
-            yield _rows(shard, values, n > 1, buckets)
-
-    shared = _common(shards.drop("ids").mapInArrow(list_anchors, LISTS), "own")
+        for shard, part, _, _ in _unpacked(batches):
+            found = Anchors(part, length)
+            yield _rows(shard, found.values, found.context, found.runs > 1, buckets)
 
-    # 2. Shards with the windows that may repeat; their distinct windows are merged over all shards.
-    candidates = _stored(shards.join(_stored(shared, "anchors"), F.col("shard") == F.col("own"), "left").drop("own"),
-                         "candidates")
+    anchors = _marks(shards.drop("ids").mapInArrow(list_anchors, LISTS), "anchors")
+    marked = shards.join(anchors.hint("shuffle_hash"), F.col("shard") == F.col("owner"), "left").drop("owner")
 
+    # 2. Where surroundings vary, the distinct windows of each shard are merged.
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, found, part in _unpacked(batches):
-            ranges = arrays.RangeHash(part.data)
-            starts, hashes, _ = anchors(part, length, ranges)
-            starts = starts[_member(hashes, found)]
+        for shard, part, states, _ in _unpacked(batches):
+            found = Anchors(part, length)
+            starts = found.starts[states[found.of_window] == VARIES]
             if len(starts):
                 stretch = arrays.cover(starts, starts + length, len(part.data))
-                moved = np.cumsum(stretch) - 1
-                one, group = repeated_in(part.data[stretch], moved[starts], length)
+                one, group = repeated_in(part.data[stretch], (np.cumsum(stretch) - 1)[starts], length)
                 one = np.flatnonzero(stretch)[one]
-                digests, many = ranges(one, one + length), np.bincount(group, minlength=len(one)) > 1
+                digests, many = found.ranges(one, one + length), np.bincount(group, minlength=len(one)) > 1
                 by = np.argsort(digests)
-                yield _rows(shard, digests[by], many[by], buckets)
+                yield _rows(shard, digests[by], np.zeros(0, np.uint64), many[by], buckets)
 
-    again = _common(candidates.drop("ids").mapInArrow(list_windows, LISTS), "own")
+    windows = _marks(marked.drop("ids").mapInArrow(list_windows, LISTS), "windows")
+    marked = marked.join(windows.hint("shuffle_hash"), F.col("shard") == F.col("owner"), "left").drop("owner")
 
     # 3. Bytes of repeated windows go.
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, (_, found, part) in enumerate(_unpacked([batch])):
-                starts = np.flatnonzero(_window_starts(part, length)) if len(found) else np.zeros(0, np.int64)
-                hit = starts[_member(arrays.RangeHash(part.data)(starts, starts + length), found)]
-                gone = arrays.cover(hit, hit + length, len(part.data))
+            for k, (_, part, states, repeated) in enumerate(_unpacked([batch])):
+                gone = np.zeros(len(part.data), bool)
+                if states.any():
+                    found = Anchors(part, length)
+                    state = states[found.of_window]
+                    starts = found.starts[state == VARIES]
+                    _, which = np.unique(found.ranges(starts, starts + length), return_inverse=True)
+                    starts = np.concatenate([found.starts[state == ALWAYS], starts[repeated[which] == ALWAYS]])
+                    gone = arrays.cover(starts, starts + length, len(part.data))
                 runs = arrays.find_words(part._replace(data=gone.astype(np.uint8)), np.arange(256) == 1)
                 base = np.repeat(part.offsets[:-1], np.diff(runs.first))
                 kept = [part.data[a:b][~gone[a:b]].tobytes() for a, b in zip(part.offsets[:-1], part.offsets[1:], strict=True)]
@@ -188,15 +210,16 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                      pa.ListArray.from_arrays(limits, pa.array(runs.ends - base))],
                     names=["id", "kept", "n_bytes", "starts", "ends"])
 
-    ready = candidates.drop("found").join(_stored(again, "windows"), F.col("shard") == F.col("own"), "left").drop("own")
-    return ready.mapInArrow(remove, f"id {id_type}, kept binary, n_bytes long, starts array<long>, ends array<long>")
+    return marked.mapInArrow(remove, f"id {id_type}, kept binary, n_bytes long, starts array<long>, ends array<long>")
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, arrays.Texts]]:
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, arrays.Texts, np.ndarray, np.ndarray]]:
+    """Each shard with its texts and its marks for anchors and windows, as far as there are any."""
     for batch in batches:
         for k in range(batch.num_rows):
-            found = batch["found"][k].as_py() if "found" in batch.schema.names else None
-            yield batch["shard"][k].as_py(), _known(found or []), arrays.texts(batch["texts"].slice(k, 1).flatten())
+            marks = [np.frombuffer(b"".join((batch[n][k].as_py() if n in batch.schema.names else None) or []), np.uint8)
+                     for n in ("anchors", "windows")]
+            yield batch["shard"][k].as_py(), arrays.texts(batch["texts"].slice(k, 1).flatten()), *marks
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
