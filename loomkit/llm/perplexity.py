@@ -211,7 +211,7 @@ def score(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: st
                 doc = np.repeat(np.arange(b - a), np.diff(first))
                 at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
                 hit = known[at] == words if len(known) else np.zeros(len(words), bool)
-                sums = np.bincount(doc[hit], np.log10(times[at[hit]] + 0.5), b - a)
+                sums = np.bincount(doc[hit], np.log10(times[at[hit]] + 0.5), b - a).astype(float)
                 rest = words[~hit]
                 limits = np.concatenate([[0], np.cumsum(np.bincount(doc[~hit], minlength=b - a))])
                 text_ = arrays.texts(part)
