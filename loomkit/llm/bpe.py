@@ -12,6 +12,7 @@ import hashlib
 import os
 from array import array
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from loomkit.sources.tables import read_table
 #: Contractions, letters, digits, other signs (each with a leading space), white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-CACHED_PIECES = 500_000
+CACHED_PIECES = 300_000
 
 
 def byte_characters() -> list[str]:
@@ -108,7 +109,9 @@ def encode(spark: SparkSession, text: Column, folder: str | None = None, spans:
         codec = _codec(name)
         rows = column.fill_null("").to_pylist()
         ids = [codec.encode(x) for x in rows]
-        fields = {"ids": pa.array(ids, pa.list_(pa.int32()))}
+        limits = np.concatenate([[0], np.cumsum([len(x) for x in ids])])
+        fields = {"ids": pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pa.array(
+            np.concatenate([np.zeros(0, np.int32), *ids])))}
         if spans:
             where = [codec.character_spans(x, i) if len(i) else np.zeros((0, 2), np.int64)
                      for x, i in zip(rows, ids, strict=True)]
@@ -126,7 +129,8 @@ def decode(spark: SparkSession, ids: Column, folder: str | None = None) -> Colum
 
     def run(column: pa.Array) -> pa.Array:
         codec = _codec(name)
-        return pa.array([codec.decode(x or []) for x in column.to_pylist()], pa.binary())
+        flat, limits = column.values.to_numpy(zero_copy_only=False), column.offsets.to_pylist()
+        return pa.array((codec.decode(flat[a:b].tolist()) for a, b in pairwise(limits)), pa.binary())
 
     run.__annotations__ = {"column": pa.Array, "return": pa.Array}
     return F.arrow_udf(run, "binary")(ids)
