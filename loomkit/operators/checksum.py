@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomkit.operators.joins import broadcast_if_small
 
 PIECE = 1 << 20  # bytes per piece row; even, so byte pairs never straddle two pieces
 WORD = 8
@@ -85,14 +84,13 @@ def resolve_ranges(ranges: DataFrame, blobs: DataFrame) -> tuple[DataFrame, Data
     ranges whose path no blob has.
     """
     distinct = ranges.select(*RANGE_KEYS).distinct()
-    small = broadcast_if_small(distinct)
-    matched = blobs.select("path", "content").join(small, "path")
+    matched = blobs.select("path", "content").join(distinct, "path")
     valid = (F.col("offset") >= 0) & (F.col("length") >= 0)
     covered = F.greatest(F.lit(0).cast("long"),
                          F.least(F.col("length"), F.length("content").cast("long") - F.col("offset")))
     matched = matched.select(*RANGE_KEYS, "content", valid.alias("valid"),
                              F.when(valid, covered).alias("n_bytes"))
-    unmatched = small.join(blobs.select("path"), "path", "left_anti")
+    unmatched = distinct.join(blobs.select("path"), "path", "left_anti")
     return matched, unmatched
 
 

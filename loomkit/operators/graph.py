@@ -187,37 +187,7 @@ def triangles_per_vertex(tri: DataFrame) -> DataFrame:
 
 def wedge_count(deg: DataFrame) -> Column:
     """Aggregate: the number of wedges, d(d-1)/2 summed over vertex degrees d."""
-    d = F.col("degree")
-    return F.sum(d * (d - 1) / 2).cast("bigint")
-
-
-def estimate_triangles(simple: DataFrame, target_wedges: float = 4e6, min_closed: int = 2000,
-                       seed: int = 7, chunk: int = 4096) -> float:
-    """Triangle estimate from a Bernoulli sample of the oriented wedges.
-
-    Every triangle is exactly one closed oriented wedge, so keeping each wedge
-    with probability q makes the closed count a sum of independent Bernoulli
-    terms: the estimate closed/q has relative standard error sqrt((1-q)/(qT)).
-    q starts at target_wedges / W and grows tenfold until at least
-    ``min_closed`` closed wedges are seen (about 2% standard error) or q = 1,
-    where the count is exact.  Sampling happens as pairs are produced, before
-    the shuffle of the closing join.
-    """
-    oriented = materialize(oriented_edges(simple))
-    out_deg = oriented.groupBy("lo").agg(F.count(F.lit(1)).alias("degree"))
-    total_wedges = out_deg.agg(wedge_count(out_deg)).first()[0] or 0
-    if total_wedges == 0:
-        return 0.0
-    q = min(1.0, target_wedges / total_wedges)
-    while True:
-        sample = None
-        if q < 1.0:
-            h = F.pmod(F.xxhash64(F.col("_g"), F.col("_a"), F.col("_b"), F.lit(seed)), F.lit(1 << 30))
-            sample = h < F.lit(int(q * (1 << 30)))
-        closed = close(oriented_wedges(simple, chunk, sample=sample, oriented=oriented), simple).count()
-        if q >= 1.0 or closed >= min_closed:
-            return closed / q
-        q = min(1.0, q * 10)
+    return F.sum(F.expr("degree * (degree - 1) div 2")).cast("bigint")
 
 
 # ---------------------------------------------------------- components

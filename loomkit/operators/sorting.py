@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from loomkit.functions.records import SORT_BOUNDS, key_value, range_bucket, record_valid
 from loomkit.operators.ranking import with_position
+from loomkit.sources.fs import list_dirs
 
 
 def key_value_records(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -80,7 +81,7 @@ def write_bucket_outputs(records: DataFrame, path: str, bounds=SORT_BOUNDS,
     range shuffle on (key, value[, tiebreak]) and a sort inside each partition
     produce the folders: part files inside a folder are in key order, and
     folder i holds bucket i.  Values are written as they are, ``;`` and tabs
-    included.
+    included.  A bucket without records gets an empty output.
     """
     extra = [tiebreak] if tiebreak else []
     staged = records if "bucket" in records.columns else records.select(
@@ -89,6 +90,11 @@ def write_bucket_outputs(records: DataFrame, path: str, bounds=SORT_BOUNDS,
     ranged = staged.repartitionByRange(*order).sortWithinPartitions("bucket", *order)
     (ranged.select(F.concat_ws("\t", "key", "value").alias("value"), "bucket")
      .write.mode("errorifexists").partitionBy("bucket").text(path))
+    nothing = records.sparkSession.createDataFrame([], "value string").coalesce(1)
+    written = set(list_dirs(records.sparkSession, path))
+    for bucket in range(len(bounds) + 1):
+        if f"bucket={bucket}" not in written:
+            nothing.write.text(f"{path}/bucket={bucket}")
 
 
 def write_range_outputs(sorted_records: DataFrame, path: str, n: int = 10) -> None:

@@ -102,8 +102,7 @@ def local_clustering(spark: SparkSession, base_dir: str) -> DataFrame:
 def global_clustering(spark: SparkSession, base_dir: str) -> DataFrame:
     """Triangles, wedges and transitivity (3 triangles / wedges) of the graph."""
     simple = _simple(spark, base_dir)
-    d = F.col("degree")
-    wedges_at = (d * (d - 1) / 2).cast("long")
+    wedges_at = F.expr("degree * (degree - 1) div 2")
     parts = (G.triangles(simple).select(F.lit(1).alias("t"), F.lit(0).alias("w"))
              .unionByName(G.degrees(simple).select(F.lit(0).alias("t"), wedges_at.alias("w"))))
     agg = parts.agg(F.coalesce(F.sum("t"), F.lit(0)).cast("bigint").alias("n_triangles"),
@@ -113,9 +112,13 @@ def global_clustering(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_triangle_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Triangle estimate from sampled oriented wedges (exact when the sample is everything)."""
-    est = G.estimate_triangles(_simple(spark, base_dir))
-    return spark.createDataFrame([(float(est),)], "est_triangles double")
+    """Number of triangles as a double, for callers that accept an estimate.
+
+    Edges run from lower to higher degree, so few wedges are checked and the full
+    count costs no more than a sample that meets a 10% error.
+    """
+    found = G.triangles(_simple(spark, base_dir))
+    return found.agg(F.count(F.lit(1)).cast("double").alias("est_triangles"))
 
 
 def connected_components(spark: SparkSession, base_dir: str) -> DataFrame:

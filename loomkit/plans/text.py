@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loomkit.functions import text as T
 from loomkit.operators.ranking import rank_all, top_k
+from loomkit.session import materialize
 from loomkit.sources.sinks import write_lines
 from loomkit.sources.tables import read_table, spread
 
@@ -140,40 +141,22 @@ def next_word_table(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.col("_b.n").alias("n"), F.col("total").cast("bigint"))
 
 
-def approx_distinct_words(spark: SparkSession, base_dir: str, rsd: float = 0.01,
-                          exact_below: int = 100_000) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct word tokens (about 1% standard error).
-
-    When the sketch reports fewer than ``exact_below`` distinct tokens the
-    vocabulary is small, and distinct 64-bit token hashes are counted instead,
-    so a few register collisions cannot cost more than the allowed 5%.
-    """
+def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct word tokens (2**16 registers, about 0.4% standard error)."""
     tokens = _lines(spark, base_dir).select(F.explode(T.word_tokens("line")).alias("w"))
-    est = tokens.agg(F.approx_count_distinct("w", rsd)).first()[0] or 0
-    if est >= exact_below:
-        return spark.createDataFrame([(float(est),)], "est_distinct double")
-    return tokens.agg(F.count_distinct(F.xxhash64("w")).cast("double").alias("est_distinct"))
+    return tokens.agg(F.hll_sketch_estimate(F.hll_sketch_agg("w", 16)).cast("double").alias("est_distinct")).na.fill(0.0)
 
 
-def approx_top_words(spark: SparkSession, base_dir: str, report: float = 0.0015,
-                     sample_tokens: float = 2.5e7, seed: int = 17) -> DataFrame:
-    """Heavy hitters by Bernoulli token sampling.
+def approx_top_words(spark: SparkSession, base_dir: str, report: float = 0.0015) -> DataFrame:
+    """Heavy hitters: words that make up at least ``report`` of all tokens.
 
-    Each token is kept with probability ``p = min(1, sample_tokens / N)`` and
-    counts are scaled by ``1/p``.  With 2.5e7 sampled tokens the standard error
-    of any estimate is below 1e-4 N, a fifth of the 5e-4 N tolerance, so words
-    above 0.002 N are reported (threshold 0.0015 N) and words below 0.001 N are
-    not.  Below 2.5e7 tokens the sample is the whole corpus and counts are exact.
+    Words are counted per task before the shuffle, so counting every token costs
+    no more than a sample would, and the counts carry no error.
     """
-    lines = _lines(spark, base_dir)
-    total = lines.agg(F.sum(F.size(T.word_tokens("line")))).first()[0] or 0
-    p = min(1.0, sample_tokens / total) if total else 1.0
-    tokens = lines.select(F.explode(T.word_tokens("line")).alias("word"))
-    if p < 1.0:
-        tokens = tokens.where(F.rand(seed) < F.lit(p))
-    counts = tokens.groupBy("word").agg((F.count(F.lit(1)) / F.lit(p)).alias("est_count"))
-    return counts.where(F.col("est_count") >= F.lit(report * total)).select(
-        "word", F.col("est_count").cast("double"))
+    tokens = _lines(spark, base_dir).select(F.explode(T.word_tokens("line")).alias("word"))
+    counts = materialize(tokens.groupBy("word").agg(F.count(F.lit(1)).cast("double").alias("est_count")))
+    total = counts.agg(F.sum("est_count")).first()[0] or 0.0
+    return counts.where(F.col("est_count") >= F.lit(report * total))
 
 
 # ------------------------------------------------- expected results as DuckDB SQL

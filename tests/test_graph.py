@@ -156,10 +156,6 @@ def test_clustering_and_wedge_laws(spark, data_root):
 def test_approx_triangles_within_ten_percent(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     exact = P.triangle_count(spark, base).first().n_triangles
-    simple = G.simple_edges(G.parse_edge_lines(spark.read.parquet(f"{base}/edge_lines.parquet")))
-    for seed in (1, 2, 3):
-        est = G.estimate_triangles(simple, target_wedges=2e4, seed=seed)
-        assert abs(est - exact) <= 0.1 * exact
     assert P.approx_triangle_count(spark, base).first().est_triangles == pytest.approx(exact, rel=0.1)
 
 
@@ -176,3 +172,8 @@ def test_sparse_random_graph_components(spark, tables):
     assert comps == expected and len(set(expected.values())) > 20
     sizes = {r.component: r.n_vertices for r in P.component_sizes(spark, base).collect()}
     assert sum(sizes.values()) == len(expected)
+
+
+def test_wedges_of_a_large_degree_are_exact(spark):
+    degree = spark.createDataFrame([("hub", 200_000_003)], "vertex string, degree long")
+    assert degree.agg(G.wedge_count(degree)).first()[0] == 200_000_003 * 200_000_002 // 2

@@ -73,6 +73,7 @@ def test_bucket_outputs(spark, tables, tmp_path):
     base = _base(tables, lines)
     out = str(tmp_path / "buckets")
     sorting.write_bucket_outputs(P.sort_records(spark, base), out)
+    assert sum(name.startswith("bucket=") for name in os.listdir(out)) == 10
     for name in sorted(os.listdir(out)):
         if not name.startswith("bucket="):
             continue
@@ -80,7 +81,6 @@ def test_bucket_outputs(spark, tables, tmp_path):
         written = read_parts(os.path.join(out, name))
         keys = [s.split("\t", 1)[0] for s in written]
         assert keys == sorted(keys)
-        assert all(sorting.SORT_BOUNDS is not None for _ in written)
         expected = {r.key for r in P.sort_records(spark, base).where(F.col("bucket") == bucket).collect()}
         assert set(keys) == expected
     all_lines = [s for n in sorted(os.listdir(out)) if n.startswith("bucket=")

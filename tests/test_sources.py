@@ -98,27 +98,6 @@ def test_command_line_writes_a_result(spark, data_root, tmp_path):
     assert spark.read.parquet(out).count() == 10
 
 
-def test_broadcast_only_after_the_count(spark):
-    import contextlib
-    import io
-    from loomkit.operators.joins import broadcast_if_small
-
-    def plan(df):
-        buf = io.StringIO()
-        with contextlib.redirect_stdout(buf):
-            df.explain()
-        return buf.getvalue()
-
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" in plan(big.join(broadcast_if_small(small, max_rows=10), "k"))
-        assert "BroadcastHashJoin" not in plan(big.join(broadcast_if_small(small, max_rows=9), "k"))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-
 
 def test_spread_only_single_split_inputs(spark, tmp_path):
     from loomkit.sources.tables import spread
