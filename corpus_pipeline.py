@@ -50,10 +50,7 @@ def no_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 def tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every document; decoding them must give the text back, or the job fails."""
-    coded = docs.withColumn("tokens", bpe.encode(spark, F.col("text"))["ids"])
-    exact = bpe.decode(spark, F.col("tokens")) == F.coalesce("text", F.lit("")).cast("binary")
-    checked = F.when(exact, F.col("tokens")).otherwise(F.raise_error(F.lit("token ids do not give the text back")))
-    return coded.select("doc_id", "lang", "source", checked.alias("tokens"))
+    return docs.select("doc_id", "lang", "source", bpe.encode(spark, F.col("text"), verify=True)["ids"].alias("tokens"))
 
 
 STAGES = [("language", known_language), ("near copies", one_of_each), ("benchmark", no_benchmark_text),

@@ -202,11 +202,12 @@ def common_prefixes(levels: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> n
 
 # ------------------------------------------------------------------- columns
 
-def text_column(function: Callable[[pa.Array], pa.StructArray], schema: str, text: Column) -> Column:
-    """``function`` applied to bounded slices of ``text``, as a struct column of ``schema``."""
+def text_column(function: Callable[[pa.Array], pa.StructArray], schema: str, text: Column,
+                limit: int = SLICE_BYTES) -> Column:
+    """``function`` applied to slices of ``text`` of at most ``limit`` bytes, as a struct column of ``schema``."""
 
     def run(column: pa.Array) -> pa.Array:
-        parts = [function(column.slice(a, b - a)) for a, b in slices(column)]
+        parts = [function(column.slice(a, b - a)) for a, b in slices(column, limit)]
         return pa.concat_arrays(parts or [function(column)])
 
     run.__annotations__ = {"column": pa.Array, "return": pa.Array}

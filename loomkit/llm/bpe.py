@@ -101,14 +101,20 @@ def _ship(spark: SparkSession, folder: str | None) -> str:
     return RANKS_FILE
 
 
-def encode(spark: SparkSession, text: Column, folder: str | None = None, spans: bool = False) -> Column:
-    """Struct of ``ids`` (and, if asked for, character ``starts`` and ``ends``); null text: none."""
+def encode(spark: SparkSession, text: Column, folder: str | None = None, spans: bool = False,
+           verify: bool = False) -> Column:
+    """Struct of ``ids`` (and, if asked for, character ``starts`` and ``ends``); null text: none.
+
+    With ``verify`` the ids are decoded again at once, and the job fails if a text does not come back.
+    """
     name = _ship(spark, folder)
 
     def run(column: pa.Array) -> pa.StructArray:
         codec = _codec(name)
         rows = column.fill_null("").to_pylist()
         ids = [codec.encode(x) for x in rows]
+        if verify and any(codec.decode(i.tolist()) != x.encode() for x, i in zip(rows, ids, strict=True)):
+            raise ValueError("token ids do not give the text back")
         limits = np.concatenate([[0], np.cumsum([len(x) for x in ids])])
         fields = {"ids": pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pa.array(
             np.concatenate([np.zeros(0, np.int32), *ids])))}

@@ -21,6 +21,8 @@ UNDETERMINED = "und"
 #: A to Z in either case and every byte of a character outside ASCII.
 LETTERS = arrays.byte_table(bytes([*range(65, 91), *range(97, 123), *range(128, 256)]))
 LONGEST = 3
+#: Bytes of text at a time: every byte gives three n-grams, each with its document.
+SLICE_BYTES = 1 << 20
 
 
 class Profiles(NamedTuple):
@@ -32,11 +34,11 @@ class Profiles(NamedTuple):
 
 def _grams(text: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
     """(document, code) of every n-gram of 1 to 3 bytes within the padded words."""
-    data = np.where(LETTERS[text.data], text.data, 0).astype(np.int64)
-    doc = np.repeat(np.arange(len(text.offsets) - 1), np.diff(text.offsets))
+    data = np.where(LETTERS[text.data], text.data, 0).astype(np.int32)
+    doc = np.repeat(np.arange(len(text.offsets) - 1, dtype=np.int32), np.diff(text.offsets))
     docs, codes = [doc[data > 0]], [data[data > 0]]
     for n in range(2, LONGEST + 1):
-        code = np.zeros(max(0, len(data) - n + 1), np.int64)
+        code = np.zeros(max(0, len(data) - n + 1), np.int32)
         letters = np.zeros(len(code), np.int8)
         for k in range(n):
             part = data[k:k + len(code)]
@@ -52,7 +54,7 @@ def _count_grams(batches):
     for batch in batches:
         langs = batch["lang"].dictionary_encode()
         names, lang = langs.dictionary.to_pylist(), np.asarray(langs.indices)
-        for a, b in arrays.slices(batch["text"]):
+        for a, b in arrays.slices(batch["text"], SLICE_BYTES):
             doc, code = _grams(arrays.texts(batch["text"].slice(a, b - a)))
             keys, counts = np.unique(lang[a:b].astype(np.int64)[doc] << 32 | code, return_counts=True)
             yield pa.RecordBatch.from_arrays(
@@ -77,7 +79,7 @@ def train_profiles(labelled: DataFrame, size: int = 300, max_docs: int = 5000) -
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = (counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size).collect())
-    langs, grams = sorted({r.lang for r in top}), np.unique([r.gram for r in top]).astype(np.int64)
+    langs, grams = sorted({r.lang for r in top}), np.unique([r.gram for r in top]).astype(np.int32)
     ranks = np.full((len(langs), len(grams)), size, np.int64)
     for r in top:
         ranks[langs.index(r.lang), np.searchsorted(grams, r.gram)] = r["rank"] - 1
@@ -90,7 +92,7 @@ def _nearest(column: pa.Array, profiles: Profiles) -> pa.StructArray:
     if width:
         at = np.minimum(np.searchsorted(profiles.grams, code), width - 1)
         known = profiles.grams[at] == code
-        counts = np.bincount(doc[known] * width + at[known], minlength=n * width).reshape(n, width)
+        counts = np.bincount(doc[known].astype(np.int64) * width + at[known], minlength=n * width).reshape(n, width)
         order = np.argsort(-counts, axis=1, kind="stable")
         ranks = np.empty_like(order)
         np.put_along_axis(ranks, order, np.arange(width)[None, :], axis=1)
@@ -116,7 +118,7 @@ def identify(docs: DataFrame, profiles: Profiles, text: str = "text", name: str
     shipped = docs.sparkSession.sparkContext.broadcast(profiles)
     lowered = F.when(docs[text].rlike(r"\p{L}"), F.lower(docs[text]))
     found = arrays.text_column(lambda column: _nearest(column, shipped.value),
-                               "lang_pred string, score double", lowered)
+                               "lang_pred string, score double", lowered, SLICE_BYTES)
     return docs.withColumn(name, found)
 
 
