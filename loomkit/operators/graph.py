@@ -27,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loomkit.operators.ranking import with_position
 from loomkit.session import materialize
 
 NON_WHITESPACE_RUN = "[^ \\t\\n\\r\\x0B\\f]+"
@@ -86,6 +87,19 @@ def symmetrize(edges: DataFrame, a: str = "x", b: str = "y", src: str = "src",
         F.struct(F.col(b).alias(src), F.col(a).alias(dst)))))
 
 
+def neighbour_pages(parsed: DataFrame, size: int = 100) -> DataFrame:
+    """(vertex, page, neighbours, n): every vertex's sorted neighbours, repeats kept, ``size`` to a page.
+
+    Pages come from global positions, so a hub's neighbours are sorted and
+    collected by many tasks and never meet in one row.
+    """
+    placed = with_position(symmetrize(parsed), [F.col("src").asc(), F.col("dst").asc()])
+    first = materialize(placed.groupBy("src").agg(F.min("pos").alias("_first")))
+    page = F.floor((F.col("pos") - F.col("_first")) / F.lit(size)) + 1
+    return placed.join(first, "src").groupBy(F.col("src").alias("vertex"), page.alias("page")).agg(
+        F.array_sort(F.collect_list("dst")).alias("neighbours"), F.count(F.lit(1)).cast("int").alias("n"))
+
+
 def degrees(simple: DataFrame) -> DataFrame:
     """(vertex, degree) for every vertex with at least one neighbour."""
     ends = simple.select(F.explode(F.array("u", "v")).alias("vertex"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loomkit.functions.hosts import last_dot, no_colon, numeric_host, protocol_host
 from loomkit.operators.merge import MergedCounts
 from loomkit.operators.ranking import rank_all
-from loomkit.session import work_dir
+from loomkit.session import materialize, work_dir
 from loomkit.sources.sinks import delimited_line, write_lines
 from loomkit.sources.tables import read_table
 
@@ -156,6 +156,22 @@ def verdict_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 COVERAGE_CATEGORIES = ("both", "trace_only", "verdict_only", "null_conn_id")
 
 
+def allowed_after_block(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Host pairs with allowed connections after their first blocked one, to find rules that leak."""
+    trace, verdicts = _inputs(spark, base_dir)
+    judged = verdicts.where(F.col("action").isin(BLOCKED, "Allowed")).select("conn_id", "action")
+    hosts = trace.select("conn_id", "time", protocol_host("src", "protocol").alias("src_ip"),
+                         protocol_host("dst", "protocol").alias("dst_ip"))
+    per_time = materialize(hosts.where("src_ip is not null and dst_ip is not null").join(judged, "conn_id")
+                           .groupBy("src_ip", "dst_ip", "action", "time").agg(F.count(F.lit(1)).alias("n")))
+    first = materialize(per_time.where(F.col("action") == BLOCKED).groupBy("src_ip", "dst_ip").agg(
+        F.min("time").alias("first_blocked")))
+    later = per_time.where(F.col("action") == "Allowed").join(first, ["src_ip", "dst_ip"]).where(
+        F.col("time") > F.col("first_blocked"))
+    return later.groupBy("src_ip", "dst_ip", "first_blocked").agg(
+        F.min("time").alias("first_allowed"), F.sum("n").alias("n_allowed"))
+
+
 def conflicting_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Connections with two or more distinct actions, their sorted actions and verdict rows."""
     verdicts = read_table(spark, base_dir, VERDICTS)
@@ -253,6 +269,14 @@ FROM conn_trace t JOIN fw_verdicts v ON t.conn_id = v.conn_id
 WHERE v.action = 'Blocked'
 """
 
+ALLOWED_AFTER_BLOCK_SQL = f"""
+WITH p AS (SELECT t.time, v.action, {_sql_protocol_host('t.src')} AS src_ip, {_sql_protocol_host('t.dst')} AS dst_ip
+           FROM conn_trace t JOIN fw_verdicts v ON t.conn_id = v.conn_id),
+b AS (SELECT src_ip, dst_ip, min(time) AS first_blocked FROM p WHERE action = 'Blocked' GROUP BY ALL)
+SELECT src_ip, dst_ip, first_blocked, min(time) AS first_allowed, count(*)::BIGINT AS n_allowed
+FROM p JOIN b USING (src_ip, dst_ip) WHERE action = 'Allowed' AND time > first_blocked GROUP BY ALL
+"""
+
 BLOCKED_SOURCES_SQL = f"""
 WITH c AS (SELECT src_ip, count(*)::BIGINT AS n FROM ({FIREWALL_LOG_SQL}) GROUP BY src_ip)
 SELECT row_number() OVER (ORDER BY n DESC, src_ip ASC NULLS LAST)::BIGINT AS rank, n, src_ip FROM c

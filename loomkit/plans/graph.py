@@ -65,6 +65,11 @@ def adjacency_lists(spark: SparkSession, base_dir: str) -> DataFrame:
         F.array_sort(F.collect_list("dst")).alias("neighbours"), F.count(F.lit(1)).alias("n"))
 
 
+def adjacency_lists_paged(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sorted neighbour lists in pages of 100, for graphs whose hubs do not fit one row."""
+    return G.neighbour_pages(_parsed(spark, base_dir))
+
+
 def vertex_degrees(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct neighbours of every vertex of any parsed line (0 for self-loop-only vertices)."""
     return G.all_vertex_degrees(_parsed(spark, base_dir))
@@ -166,6 +171,12 @@ SELECT src AS vertex, list_sort(list(dst)) AS neighbours, count(*)::BIGINT AS n
 FROM ({SYMMETRIZED_EDGES_SQL}) GROUP BY src
 """
 
+ADJACENCY_LISTS_PAGED_SQL = f"""
+SELECT src AS vertex, page, list(dst ORDER BY dst) AS neighbours, count(*)::INTEGER AS n
+FROM (SELECT src, dst, ((row_number() OVER (PARTITION BY src ORDER BY dst) - 1) // 100 + 1)::BIGINT AS page
+      FROM ({SYMMETRIZED_EDGES_SQL})) GROUP BY src, page
+"""
+
 _DEGREES_SQL = f"""
 SELECT vertex, count(*)::BIGINT AS degree FROM (
   SELECT u AS vertex FROM ({_SIMPLE_SQL}) UNION ALL SELECT v FROM ({_SIMPLE_SQL})) GROUP BY vertex

@@ -8,7 +8,7 @@ spread over many tasks; the second only moves one row per pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions.hosts import last_dot, no_colon, protocol_host
@@ -135,6 +135,37 @@ def split_packets(packets: DataFrame, clean_path: str, quarantine_path: str) ->
      .write.mode("errorifexists").parquet(quarantine_path))
 
 
+def tcp_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """TCP packets of each host pair in sessions that end after more than 300 seconds of silence.
+
+    Packets of one 300-second slot always share a session, so they are summed
+    before the shuffle and a pair has at most 288 rows to put in order.
+    """
+    valid = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{6}\z"
+    packets = read_table(spark, base_dir, "packet_trace").where((F.col("protocol") == "tcp") & F.col("time").rlike(valid))
+    size = F.when(F.col("type").rlike(r"^[0-9]+\z"), F.col("type").try_cast("bigint"))
+    slot = F.floor(_micros("time") / F.lit(SILENCE))
+    slots = packets.groupBy(last_dot("src").alias("src_host"), last_dot("dst").alias("dst_host"), slot.alias("slot")).agg(
+        F.min("time").alias("started"), F.max("time").alias("ended"), F.count(F.lit(1)).alias("n_packets"),
+        F.coalesce(F.sum(size), F.lit(0)).alias("n_bytes"))
+    order = Window.partitionBy("src_host", "dst_host").orderBy("slot")
+    silence = _micros("started") - F.lag(_micros("ended")).over(order)
+    marked = slots.withColumn("new", F.when(silence <= SILENCE, 0).otherwise(1))
+    numbered = marked.withColumn("session", F.sum("new").over(order))
+    return numbered.groupBy("src_host", "dst_host", "session").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("n_packets").alias("n_packets"),
+        F.sum("n_bytes").alias("n_bytes")).drop("session")
+
+
+SILENCE = 300_000_000  # microseconds
+
+
+def _micros(time: str) -> Column:
+    """Microseconds since midnight of ``HH:MM:SS.ffffff``."""
+    part = lambda start, n: F.substring(time, start, n).cast("long")
+    return ((part(1, 2) * 60 + part(4, 2)) * 60 + part(7, 2)) * 1_000_000 + part(10, 6)
+
+
 # ------------------------------------------------- expected results as DuckDB SQL
 
 _TCP_HOSTS_SQL = """
@@ -194,3 +225,17 @@ SELECT * FROM (
          WHEN NOT ends_with(dst, ':') THEN 'bad_dst' END AS reason
   FROM packet_trace) WHERE reason IS NOT NULL
 """
+
+TCP_SESSIONS_SQL = """
+WITH p AS (
+  SELECT CASE WHEN contains(src, '.') THEN regexp_replace(src, '\\.[^.]*$', '') END AS src_host,
+         CASE WHEN contains(dst, '.') THEN regexp_replace(dst, '\\.[^.]*$', '') END AS dst_host,
+         time, epoch_us(time::TIME) AS us, CASE WHEN regexp_full_match(type, '[0-9]+') THEN type::BIGINT END AS size
+  FROM packet_trace WHERE protocol = 'tcp'
+    AND regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\\.[0-9]{6}')),
+g AS (SELECT *, us - lag(us) OVER (PARTITION BY src_host, dst_host ORDER BY us) AS gap FROM p),
+s AS (SELECT *, count(*) FILTER (WHERE gap > 300000000) OVER (PARTITION BY src_host, dst_host ORDER BY us) AS i FROM g)
+SELECT src_host, dst_host, min(time) AS started, max(time) AS ended, count(*)::BIGINT AS n_packets,
+       coalesce(sum(size), 0)::BIGINT AS n_bytes
+FROM s GROUP BY src_host, dst_host, i
+"""

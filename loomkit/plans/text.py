@@ -159,6 +159,19 @@ def approx_top_words(spark: SparkSession, base_dir: str, report: float = 0.0015)
     return counts.where(F.col("est_count") >= F.lit(report * total))
 
 
+def file_keywords(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k words that set each source file apart: frequent in it and found in few other files."""
+    lines = _lines(spark, base_dir, "file_name", "line")
+    n_all = lines.select("file_name").distinct().count()
+    counts = materialize(count_word_tokens(lines, by=("file_name",)))
+    spread_of = materialize(counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")))
+    score = F.round(F.col("n") * F.log(F.lit(float(n_all)) / F.col("n_files")), 6)
+    scored = counts.join(spread_of, "word").withColumn("score", score)
+    best = Window.partitionBy("file_name").orderBy(F.desc("score"), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "file_name", "rank", "word", "n", "n_files", "score")
+
+
 # ------------------------------------------------- expected results as DuckDB SQL
 
 _WS = "[ \\t\\n\\r\\x0B\\f]"
@@ -247,3 +260,13 @@ r AS (SELECT word, next_word, n,
       FROM s)
 SELECT word, next_word, n, total::BIGINT AS total FROM r WHERE rk = 1
 """
+
+FILE_KEYWORDS_SQL = """
+WITH c AS (SELECT file_name, word, count(*)::BIGINT AS n FROM (
+             SELECT file_name, unnest(regexp_extract_all(lower(line), '[a-z0-9_]+')) AS word FROM text_lines) GROUP BY ALL),
+f AS (SELECT word, count(*)::BIGINT AS n_files FROM c GROUP BY word),
+s AS (SELECT *, round(n * ln((SELECT count(DISTINCT file_name) FROM text_lines) / n_files), 6) AS score
+      FROM c JOIN f USING (word))
+SELECT file_name, (row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word))::INTEGER AS rank, word, n,
+       n_files, score FROM s QUALIFY rank <= 10
+"""
