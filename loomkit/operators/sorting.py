@@ -65,6 +65,15 @@ def total_order(records: DataFrame, bounds=SORT_BOUNDS, tiebreak: str | None = N
     return with_position(staged, order).select("pos", "bucket", "key", "value")
 
 
+def balanced_order(records: DataFrame, tiebreak: str, n: int = 10) -> DataFrame:
+    """(pos, range_id, key, value): total order cut into ``n`` ranges of equal size, equal records included."""
+    placed = with_position(records.select("key", "value", tiebreak),
+                           [F.col("key").asc(), F.col("value").asc(), F.col(tiebreak).asc()])
+    total = max(1, placed.count())
+    range_id = F.floor((F.col("pos") - 1) * n / F.lit(total)).cast("int")
+    return placed.select("pos", range_id.alias("range_id"), "key", "value")
+
+
 def sampled_total_order(records: DataFrame, n: int = 10) -> DataFrame:
     """(pos, range_id, key, value) over at most n data-chosen key ranges."""
     order = [F.col("key").asc(), F.col("value").asc()]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loomkit.functions.records import SORT_BOUNDS, record_valid
 from loomkit.operators import sorting
+from loomkit.session import work_dir
 from loomkit.sources.tables import read_table
 
 RECORDS = "sort_records"
@@ -62,6 +63,19 @@ def run_sort_records_sampled(spark: SparkSession, base_dir: str, out_path: str,
     sorting.write_range_outputs(sorting.valid_records(_lines(spark, base_dir)), out_path, n)
 
 
+def sort_records_skewed(spark: SparkSession, base_dir: str, out_path: str | None = None, n: int = 10) -> DataFrame:
+    """Valid records in total order over ``n`` outputs of equal size, even if one record fills several of them.
+
+    The outputs (``bucket=i`` folders of ``key TAB value`` lines) go to
+    ``out_path``, or to a fresh folder under the checkpoint root.
+    """
+    lines = read_table(spark, base_dir, "skewed_records").select("line")
+    placed = sorting.balanced_order(sorting.with_scan_position(sorting.valid_records(lines)), "_seq", n)
+    outputs = placed.select(F.col("range_id").alias("bucket"), "key", "value", "pos")
+    sorting.write_bucket_outputs(outputs, out_path or work_dir(spark, "sorted"), range(n - 1), tiebreak="pos")
+    return placed
+
+
 def sort_records_sampled(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Valid records in total order with the data-chosen range holding each."""
     return sorting.sampled_total_order(sorting.valid_records(_lines(spark, base_dir)), n)

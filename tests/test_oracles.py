@@ -16,6 +16,10 @@ CASES = [
     (graph.clean_edges, graph.CLEAN_EDGES_SQL),
     (graph.symmetrized_edges, graph.SYMMETRIZED_EDGES_SQL),
     (graph.adjacency_lists, graph.ADJACENCY_LISTS_SQL),
+    (graph.adjacency_lists_paged, graph.ADJACENCY_LISTS_PAGED_SQL),
+    (firewall.allowed_after_block, firewall.ALLOWED_AFTER_BLOCK_SQL),
+    (packets.tcp_sessions, packets.TCP_SESSIONS_SQL),
+    (text.file_keywords, text.FILE_KEYWORDS_SQL),
     (graph.vertex_degrees, graph.VERTEX_DEGREES_SQL),
     (graph.wedge_list, graph.WEDGE_LIST_SQL),
     (graph.closed_wedges, graph.CLOSED_WEDGES_SQL),
