@@ -27,6 +27,8 @@ ORDERS = 5
 SLOT_BITS = 19
 FREQUENT_WORDS = 100_000
 STEP, BATCH = 0.05, 4096
+#: Bytes of text counted at a time; larger slices merge more repeats before the shuffle.
+SLICE_BYTES = 4 << 20
 
 
 class Mixer(NamedTuple):
@@ -87,7 +89,7 @@ def log10_probability(packed: np.ndarray, mixer: Mixer) -> np.ndarray:
 
 def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for a, b in arrays.slices(batch["text"]):
+        for a, b in arrays.slices(batch["text"], SLICE_BYTES):
             text = arrays.texts(batch["text"].slice(a, b - a))
             packed, _ = byte_contexts(text._replace(data=arrays.lower_ascii(text.data)))
             values, n = np.unique(packed, return_counts=True)
@@ -173,7 +175,7 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for a, b in arrays.slices(batch["text"]):
+        for a, b in arrays.slices(batch["text"], SLICE_BYTES):
             words, n = np.unique(_words(batch["text"].slice(a, b - a))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], names=["word", "n"])
 
@@ -205,7 +207,7 @@ def score(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: st
         row = TaskContext.get().partitionId() << 33
         known, times = frequent.value
         for batch in batches:
-            for a, b in arrays.slices(batch["text"]):
+            for a, b in arrays.slices(batch["text"], SLICE_BYTES):
                 part = batch["text"].slice(a, b - a)
                 words, first = _words(part)
                 doc = np.repeat(np.arange(b - a), np.diff(first))
