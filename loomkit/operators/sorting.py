@@ -5,8 +5,8 @@ Two ways to cut the key space:
 * fixed bounds – each record carries its bucket (number of bounds below its
   key); every key above the last bound falls in the last bucket, so no record
   is lost;
-* sampled     – ``repartitionByRange`` samples the keys and picks n ranges
-  itself; records with equal keys share a range.
+* data-chosen – the keys at evenly spaced positions of the sorted records are
+  the bounds; records with equal keys share a range.
 
 Either way the rows are range-shuffled once and sorted inside each partition,
 so part files concatenated in name order are globally sorted.  The whole input
@@ -74,12 +74,19 @@ def balanced_order(records: DataFrame, tiebreak: str, n: int = 10) -> DataFrame:
     return placed.select("pos", range_id.alias("range_id"), "key", "value")
 
 
-def sampled_total_order(records: DataFrame, n: int = 10) -> DataFrame:
-    """(pos, range_id, key, value) over at most n data-chosen key ranges."""
-    order = [F.col("key").asc(), F.col("value").asc()]
-    return with_position(records.select("key", "value"), order, partitions=n,
-                         range_by=[F.col("key").asc()], partition_col="range_id").select(
-        "pos", F.col("range_id").cast("int"), "key", "value")
+def sampled_total_order(records: DataFrame, tiebreak: str, n: int = 10) -> DataFrame:
+    """(pos, range_id, key, value) over at most n key ranges of about equal size.
+
+    The sort uses as many tasks as any other; the keys found at the n - 1 inner
+    cut positions then become the bounds, so equal keys share a range.
+    """
+    placed = with_position(records.select("key", "value", tiebreak),
+                           [F.col("key").asc(), F.col("value").asc(), F.col(tiebreak).asc()])
+    total = placed.count()
+    cuts = placed.where(F.col("pos").isin([total * i // n for i in range(1, n)])).select("key")
+    bounds = [row.key for row in cuts.collect()]
+    range_id = range_bucket("key", bounds) if bounds else F.lit(0)
+    return placed.select("pos", range_id.alias("range_id"), "key", "value")
 
 
 def write_bucket_outputs(records: DataFrame, path: str, bounds=SORT_BOUNDS,
@@ -106,8 +113,7 @@ def write_bucket_outputs(records: DataFrame, path: str, bounds=SORT_BOUNDS,
             nothing.write.text(f"{path}/bucket={bucket}")
 
 
-def write_range_outputs(sorted_records: DataFrame, path: str, n: int = 10) -> None:
-    """At most n ordered part files; their concatenation in name order is sorted."""
-    staged = (sorted_records.repartitionByRange(n, F.col("key").asc())
-              .sortWithinPartitions("key", "value"))
-    staged.select(F.concat_ws("\t", "key", "value").alias("value")).write.mode("errorifexists").text(path)
+def write_range_outputs(placed: DataFrame, path: str, n: int = 10) -> None:
+    """One folder (``bucket=i``) of ordered part files for each of n ranges of (pos, range_id, key, value)."""
+    write_bucket_outputs(placed.select(F.col("range_id").alias("bucket"), "key", "value", "pos"), path,
+                         range(n - 1), tiebreak="pos")

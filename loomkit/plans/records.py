@@ -59,8 +59,8 @@ def run_sort_records(spark: SparkSession, base_dir: str, out_path: str) -> None:
 
 
 def run_sort_records_sampled(spark: SparkSession, base_dir: str, out_path: str, n: int = 10) -> None:
-    """The sampled sort as a job: at most n ordered part files."""
-    sorting.write_range_outputs(sorting.valid_records(_lines(spark, base_dir)), out_path, n)
+    """The sort into data-chosen ranges as a job: n folders of ordered ``key TAB value`` lines."""
+    sorting.write_range_outputs(sort_records_sampled(spark, base_dir, n), out_path, n)
 
 
 def sort_records_skewed(spark: SparkSession, base_dir: str, out_path: str | None = None, n: int = 10) -> DataFrame:
@@ -71,14 +71,14 @@ def sort_records_skewed(spark: SparkSession, base_dir: str, out_path: str | None
     """
     lines = read_table(spark, base_dir, "skewed_records").select("line")
     placed = sorting.balanced_order(sorting.with_scan_position(sorting.valid_records(lines)), "_seq", n)
-    outputs = placed.select(F.col("range_id").alias("bucket"), "key", "value", "pos")
-    sorting.write_bucket_outputs(outputs, out_path or work_dir(spark, "sorted"), range(n - 1), tiebreak="pos")
+    sorting.write_range_outputs(placed, out_path or work_dir(spark, "sorted"), n)
     return placed
 
 
 def sort_records_sampled(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Valid records in total order with the data-chosen range holding each."""
-    return sorting.sampled_total_order(sorting.valid_records(_lines(spark, base_dir)), n)
+    valid = sorting.with_scan_position(sorting.valid_records(_lines(spark, base_dir)))
+    return sorting.sampled_total_order(valid, "_seq", n)
 
 
 # ------------------------------------------------- expected results as DuckDB SQL

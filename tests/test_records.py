@@ -60,14 +60,25 @@ def test_sampled_ranges(spark, data_root, tmp_path):
     assert all(len(v) == 1 for v in by_key.values())
     assert {r.range_id for r in rows} <= set(range(10))
     out = str(tmp_path / "ranges")
-    sorting.write_range_outputs(sorting.valid_records(spark.read.parquet(f"{base}/sort_records.parquet")), out)
-    lines = read_parts(out)
-    assert len([n for n in os.listdir(out) if n.startswith("part-")]) <= 10
+    P.run_sort_records_sampled(spark, base, out)
+    folders = sorted(n for n in os.listdir(out) if n.startswith("bucket="))
+    assert folders == [f"bucket={i}" for i in range(10)]
+    lines = [s for n in folders for s in read_parts(os.path.join(out, n))]
     assert len(lines) == len(rows)
     pairs = [tuple(s.encode().split(b"\t", 1)) for s in lines]
     assert pairs == sorted(pairs)
 
 
+def test_sampled_ranges_of_few_or_equal_keys(spark, tables, tmp_path):
+    hot, rare = f"H{K15[1:]}", f"A{K15[1:]}"
+    base = _base(tables, [f"{hot}\t{V40}"] * 50 + [f"{rare}\t{V40}"])
+    rows = P.sort_records_sampled(spark, base).orderBy("pos").collect()
+    assert [r.pos for r in rows] == list(range(1, 52)) and rows[0].key == rare
+    assert len({r.range_id for r in rows if r.key == hot}) == 1
+    nothing = spark.createDataFrame([], "key string, value string, seq long")
+    assert sorting.sampled_total_order(nothing, "seq").count() == 0
+
+
 def test_bucket_outputs(spark, tables, tmp_path):
     lines = [f"{c}{K15[1:]}\tv{i};{c}" for i, c in enumerate("PDAIBC0Ja")] + [f"A{K15[1:]}\tx\ty"]
     base = _base(tables, lines)
@@ -119,7 +130,8 @@ def test_sort_jobs_write_every_valid_record(spark, data_root, tmp_path):
     assert pairs == sorted(pairs)
     sampled = str(tmp_path / "ranges")
     P.run_sort_records_sampled(spark, base, sampled)
-    assert sorted(tuple(s.split("\t", 1)) for s in read_parts(sampled)) == expected
+    ranges = [s for i in range(10) for s in read_parts(os.path.join(sampled, f"bucket={i}"))]
+    assert [tuple(s.split("\t", 1)) for s in ranges] == expected
 
 
 def test_sort_matches_brute_force_on_random_records(spark, tables):
