@@ -1,8 +1,8 @@
-"""Byte ranges of stored files and their XOR checksums, without moving the files.
+"""Byte ranges of stored files and their XOR checksums.
 
-Requested ranges are few compared with the stored bytes, so the range table
-is broadcast (after a row count) and joined to the blob scan: the content is
-read where it lies and never shuffled.  A covered region is cut into 1 MiB
+Requested ranges are joined to the blob scan by path.  Spark broadcasts them
+when their size allows, and the content is then read where it lies; otherwise
+the join shuffles it.  A covered region is cut into 1 MiB
 pieces and each piece into 8-byte words; ``bit_xor`` folds the words of a
 range across rows and tasks, and the eight byte lanes of the result are XORed
 together at the end.  XOR is associative, so chunking never changes the value.
