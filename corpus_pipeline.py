@@ -33,8 +33,9 @@ def no_benchmark_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     """Drops documents of which a twentieth or more stands in the benchmark."""
     index = contamination.build_index(docs, work_dir(spark, "positions"))
     found = contamination.contamination(index, read_table(spark, base_dir, "benchmark"))
-    dirty = found.where("contaminated").select(F.col("id").alias("_id"))
-    return docs.join(dirty, docs["doc_id"].eqNullSafe(dirty["_id"]), "left_anti")
+    dirty = found.where("contaminated").select(F.col("id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    same = docs["doc_id"].eqNullSafe(dirty["_id"]) & (F.xxhash64(docs["text"]) == dirty["_key"])
+    return docs.join(dirty, same, "left_anti")
 
 
 def no_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

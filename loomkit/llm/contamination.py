@@ -49,12 +49,12 @@ def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def build_index(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Writes the positional index of ``docs`` to ``path`` and returns it.
 
-    One row per segment: the document ids, where each document's positions
-    begin, the distinct terms in order, where each term's postings begin, and
+    One row per segment: the document ids and hashes of their texts, where each
+    document's positions begin, the distinct terms in order, where each term's postings begin, and
     the postings themselves.  Null texts have no terms but keep their place.
     """
     id_type = docs.schema[doc_id].dataType
-    schema = T.StructType([T.StructField("ids", T.ArrayType(id_type)),
+    schema = T.StructType([T.StructField("ids", T.ArrayType(id_type)), T.StructField("keys", T.ArrayType(T.LongType())),
                            *(T.StructField(n, T.BinaryType()) for n in ("first", "terms", "lists", "postings"))])
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,10 +65,11 @@ def build_index(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str =
                 terms, lists = np.unique(hashes[postings], return_index=True)
                 found = [first.astype(np.int32), terms, lists.astype(np.int32), postings]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([batch["id"].slice(a, b - a).to_pylist()], pa.list_(batch["id"].type)),
+                    [*(pa.array([batch[name].slice(a, b - a).to_pylist()], pa.list_(batch[name].type))
+                       for name in ("id", "text_key")),
                      *(pa.array([x.tobytes()], pa.binary()) for x in found)], names=schema.names)
 
-    chosen = docs.select(docs[doc_id].alias("id"), docs[text].alias("text"))
+    chosen = docs.select(docs[doc_id].alias("id"), F.xxhash64(docs[text]).alias("text_key"), docs[text].alias("text"))
     chosen.mapInArrow(segments, schema).write.parquet(path)
     return docs.sparkSession.read.schema(schema).parquet(path)
 
@@ -161,7 +162,7 @@ def contamination(index: DataFrame, items: DataFrame, words: int = 13, item_id:
                   text: str = "text", percent: int = 5) -> DataFrame:
     """Per indexed document, how much of it stands in any ``words``-word phrase of ``items``.
 
-    Returns ``id``, ``n_words``, ``n_hit`` (words inside an occurrence),
+    Returns ``id``, ``text_key`` (a hash of the text), ``n_words``, ``n_hit`` (words inside an occurrence),
     ``items`` (ids found, sorted as strings) and ``contaminated`` (at least
     ``percent`` of the words are hit).  Documents without words and an empty
     table of items give zeros.  Repeated item ids count once.
@@ -169,7 +170,7 @@ def contamination(index: DataFrame, items: DataFrame, words: int = 13, item_id:
     context = index.sparkSession.sparkContext
     blocks = [context.broadcast(block) for block in phrase_blocks(items, words, item_id, text)]
     id_type = index.schema["ids"].dataType.elementType
-    schema = T.StructType([T.StructField("id", id_type), T.StructField("n_words", T.LongType()),
+    schema = T.StructType([T.StructField("id", id_type), T.StructField("text_key", T.LongType()), T.StructField("n_words", T.LongType()),
                            T.StructField("n_hit", T.LongType()), T.StructField("items", T.ArrayType(T.StringType()))])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +188,7 @@ def contamination(index: DataFrame, items: DataFrame, words: int = 13, item_id:
                         found[doc].add(phrases.items[item])
                 first = segment.first.astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["ids"].slice(k, 1).flatten(), pa.array(np.diff(first)),
+                    [batch["ids"].slice(k, 1).flatten(), batch["keys"].slice(k, 1).flatten(), pa.array(np.diff(first)),
                      pa.array(arrays.per_document(hit, first)),
                      pa.array([sorted(x - {None}) for x in found], pa.list_(pa.string()))], names=schema.names)
 

@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loomkit.llm import (arrays, bpe, contamination, language, licenses, link_trust, perplexity,
                          personal_data, quality, repeats, similarity)
 
@@ -123,6 +124,14 @@ def test_phrases_are_found_exactly_and_nearby(spark, docs, nothing, tmp_path):
     assert contamination.contamination(empty, items).count() == 0
 
 
+def test_benchmark_text_removes_only_its_own_rows(spark, tables):
+    # Invented rows: ids are missing or repeated, and two of the texts stand in the benchmark.
+    rows = [(None, PROSE), (None, "clean and without id"), (7, PROSE + " more"), (7, "clean under a repeated id"), (8, None)]
+    folder = tables(benchmark=([(1, PROSE)], "item_id int, text string"))
+    left = corpus_pipeline.no_benchmark_text(spark, spark.createDataFrame(rows, "doc_id int, text string"), folder)
+    assert {tuple(r) for r in left.collect()} == {rows[1], rows[3], rows[4]}
+
+
 def test_tokens_equal_the_reference_encoder(spark, docs, nothing):
     import base64
     import os
