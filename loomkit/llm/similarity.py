@@ -68,8 +68,11 @@ def signatures(values: np.ndarray, first: np.ndarray, length: int) -> np.ndarray
 
 
 def _verify(keys: np.ndarray, side: np.ndarray, copies: np.ndarray, sets: list[np.ndarray],
-            similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Linked documents of each text within one pair of parts, and the least key it is connected to."""
+            similarity: float, across: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Linked documents of each text within one pair of parts, and the least key it is connected to.
+
+    ``across`` tells that the parts differ: only links between them count, none if one is empty.
+    """
     n = len(keys)
     size = np.array([len(s) for s in sets], np.float64)
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -87,7 +90,7 @@ def _verify(keys: np.ndarray, side: np.ndarray, copies: np.ndarray, sets: list[n
         shared += block @ block.T
     linked = shared >= similarity * (size[:, None] + size[None, :] - shared) - 1e-9
     np.fill_diagonal(linked, False)
-    if side.any() and not side.all():
+    if across:
         linked &= side[:, None] != side[None, :]
     label = keys
     while True:
@@ -168,9 +171,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def verify(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         keys, at = np.unique(table["text_key"].to_numpy(), return_index=True)  # a repeated row counts once
-        side = table["part"].to_numpy()[at] == table["high"][0].as_py()
+        low, high = table["low"][0].as_py(), table["high"][0].as_py()
+        side = table["part"].to_numpy()[at] == high
         found = [np.frombuffer(table["shingles"][int(i)].as_buffer(), np.uint64) for i in at]
-        links, label = _verify(keys, side, table["copies"].to_numpy()[at], found, similarity)
+        links, label = _verify(keys, side, table["copies"].to_numpy()[at], found, similarity, low < high)
         return pa.table({"text_key": keys, "links": links, "label": label})
 
     links = _kept(pairs.groupBy("component", "low", "high").applyInArrow(

@@ -57,6 +57,14 @@ def test_near_duplicates_match_brute_force(docs, nothing):
     assert similarity.near_duplicates(nothing).count() == 0
 
 
+def test_links_count_once_when_a_part_is_empty(spark, monkeypatch):
+    # Each pair of near copies is a block of two parts; both texts of some pairs fall into one of them.
+    monkeypatch.setattr(similarity, "PART_WORDS", 150)
+    rows = [(2 * i + k, " ".join(f"w{i}x{j}" for j in range(100 + k))) for i in range(12) for k in (0, 1)]
+    found = similarity.near_duplicates(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {(r.id, r.n_links, r.class_id) for r in found} == {(i, 1, i // 2 * 2) for i in range(24)}
+
+
 def test_prefixes_shorten_until_the_recall_is_met():
     length = similarity.prefix_length(0.8, 0.9999)
     assert 1 - (1 - 0.8 ** length) ** similarity.TREES >= 0.9999
