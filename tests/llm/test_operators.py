@@ -79,6 +79,45 @@ def test_licences_follow_ordered_rules(spark):
     assert found == {0: ["GPL-3.0"], 1: ["MIT"], 2: ["Apache-2.0"], 3: [], 4: [], 5: []}
 
 
+def test_original_headers_name_their_licence(spark):
+    headers = {
+        "MIT": """Copyright (c) 2015 X
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal in the Software without restriction.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.""",
+        "BSD-3-Clause": """Copyright (c) 2015, X. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions.
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+   products derived from this software without specific prior written permission.
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES""",
+        "GPL-3.0": """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.""",
+        "LGPL-2.1": """# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# License as published by the Free Software Foundation; either
+# version 2.1 of the License, or (at your option) any later version.""",
+        "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one.""",
+        "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above copyright notice appears.""",
+        "GPL-2.0": "It is distributed under the GNU General Public License, version 2.0.",
+        "proprietary": "Copyright 2015 X.\nAll rights reserved.",
+    }
+    headers["BSD-2-Clause"] = headers["BSD-3-Clause"].split("3. Neither")[0]
+    df = spark.createDataFrame(list(headers.items()), "wanted string, text string")
+    found = {r.wanted: r.licence for r in licenses.find_licences(df).collect()}
+    assert {wanted: licence.names for wanted, licence in found.items()} == {wanted: [wanted] for wanted in headers}
+    assert "no-warranty" in found["MIT"].sentences and "no-warranty" in found["BSD-3-Clause"].sentences
+
+
 def test_repetition_counts(docs, nothing):
     found = {r.doc_id: r.quality for r in quality.repetition_quality(docs).collect()}
     assert found[1].n_words == len(words(PROSE)) and found[1].kept
