@@ -230,10 +230,28 @@ def test_language_model_scores(docs, nothing):
 
 
 def test_bit_probabilities_sum_to_one():
-    mixer = perplexity.Mixer(np.random.default_rng(1).integers(0, 9, (5, 1 << perplexity.SLOT_BITS, 2)).astype("f4"),
-                             np.full((48, 5), 0.3))
-    packed = np.arange(256, dtype=np.uint64) | np.uint64(0x61626300)
-    assert (10 ** perplexity.log10_probability(packed, mixer)).sum() == pytest.approx(1)
+    rng = np.random.default_rng(1)
+    taught = rng.integers(0, 256, 5000) | 0x61626300 | rng.integers(0, 3, 5000) << 32
+    orders = [perplexity.counted(taught, rng.integers(1, 9, 5000), k) for k in range(perplexity.ORDERS)]
+    packed = np.arange(256) | 0x61626300
+    assert (10 ** perplexity.log10_probability(packed, orders, np.full((48, 5), 0.3))).sum() == pytest.approx(1)
+
+
+def test_every_context_keeps_its_own_counts(spark):
+    # Random letters: far more different contexts than any table of fixed size would hold apart.
+    letters = np.random.default_rng(2).integers(97, 123, (40, 20_000)).astype(np.uint8)
+    df = spark.createDataFrame([(i, bytes(row).decode()) for i, row in enumerate(letters)], "doc_id int, text string")
+    found = perplexity.context_scores(df, df)
+    values = np.concatenate([perplexity.byte_contexts(arrays.texts(pa.array([bytes(row).decode()])))[0] for row in letters])
+    assert found.count() == len(np.unique(values)) > 1 << 19
+    assert found.agg(F.sum("asked")).first()[0] == len(values)
+
+
+def test_rare_contexts_score_as_frequent_ones(docs, monkeypatch):
+    scores = lambda: sorted((r.id or 0, round(r.score, 6)) for r in perplexity.score(docs, docs).collect())
+    expected = scores()
+    monkeypatch.setattr(perplexity, "FREQUENT_CONTEXTS", 20)
+    assert scores() == expected
 
 
 def test_slices_are_bounded():
