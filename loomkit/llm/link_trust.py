@@ -15,8 +15,18 @@ from pyspark.sql import functions as F
 from loomkit.session import work_dir
 from loomkit.sources.tables import read_table
 
-#: Host names in links or in text, two labels at least.
-HOST_NAME = r"(?<![A-Za-z0-9.@-])(?:[A-Za-z0-9][A-Za-z0-9-]*+\.)++[A-Za-z]{2,}+(?![A-Za-z0-9-])"
+#: Host names in links or in text, two labels at least; a full stop behind the last label is not part of the name.
+HOST_NAME = r"(?<![A-Za-z0-9.@-])[A-Za-z0-9][A-Za-z0-9-]*+(?:\.[A-Za-z0-9][A-Za-z0-9-]*+)*+(?<=\.[A-Za-z]{2,63})(?![A-Za-z0-9-])"
+#: Domains of two labels under which anyone can register a name; hosts below them have no owner in common.
+SHARED_SUFFIXES = tuple(f"{kind}.{country}" for country, kinds in {
+    "uk": "ac co gov ltd me net org plc sch", "au": "com edu gov id net org", "nz": "ac co geek govt net org school",
+    "jp": "ac ad co ed go gr lg ne or", "kr": "ac co go ne or re", "br": "com edu gov net org", "cn": "ac com edu gov net org",
+    "in": "ac co edu firm gen gov ind net org", "za": "ac co gov net org web", "il": "ac co gov net org",
+    "tr": "com edu gov net org", "mx": "com edu gob net org", "ar": "com edu gob net org", "tw": "com edu gov idv net org",
+    "hk": "com edu gov idv net org", "sg": "com edu gov net org", "my": "com edu gov net org", "id": "ac co go or web",
+    "th": "ac co go in or", "ua": "com edu gov net org", "pl": "com edu gov net org",
+}.items() for kind in kinds.split()) + ("github.io", "gitlab.io", "blogspot.com", "wordpress.com", "tumblr.com",
+                                        "herokuapp.com", "netlify.app", "vercel.app", "pages.dev", "web.app")
 
 
 class Rule(NamedTuple):
@@ -55,14 +65,15 @@ def host_edges(pages: DataFrame) -> DataFrame:
     """(src, dst, n): how many pages of ``src`` name the host ``dst``; own names and parents excepted.
 
     ``pages`` has ``host`` and ``html``.  A host is also tied both ways to the
-    domain above it, since one owner runs both.
+    domain above it, since one owner runs both; top-level domains and
+    ``SHARED_SUFFIXES`` have no such owner.
     """
     named = F.explode(F.array_distinct(F.regexp_extract_all(_lower(F.col("html")), F.lit(HOST_NAME), F.lit(0))))
     links = pages.select(F.col("host").alias("src"), named.alias("dst")).where("src != '' and src != dst")
     links = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     hosts = pages.select("host").distinct().unionByName(links.select(F.col("dst").alias("host"))).distinct()
-    above = hosts.select(F.col("host").alias("src"), F.regexp_extract("host", r"^[^.]+\.(.+\..+\..+)$", 1).alias("dst"))
-    above = above.where("dst != ''")
+    above = hosts.select(F.col("host").alias("src"), F.regexp_extract("host", r"^[^.]+\.(.+\.[^.]*[^.0-9:][^.]*)$", 1).alias("dst"))
+    above = above.where((F.col("dst") != "") & ~F.col("dst").isin(*SHARED_SUFFIXES))
     tied = above.unionByName(above.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return links.unionByName(tied.withColumn("n", F.lit(1).cast("long"))).groupBy("src", "dst").agg(F.sum("n").alias("n"))
 

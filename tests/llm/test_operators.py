@@ -160,6 +160,17 @@ def test_urls_are_judged_by_rules_then_trust(spark):
     assert found[3].host == "" and found[4].verdict == "allow" and found[5].verdict == "block"
 
 
+def test_hosts_are_tied_to_named_and_owning_hosts(spark):
+    # Invented pages.
+    pages = [("fan.example.net", "see bad.example.com. Or a@mail.example.org, v1.2 and x.example.org"), ("www.spam.net", ""),
+             ("shop.co.uk", None), ("10.0.0.1", "")]
+    edges = {(r.src, r.dst) for r in link_trust.host_edges(spark.createDataFrame(pages, "host string, html string")).collect()}
+    assert ("fan.example.net", "bad.example.com") in edges and ("fan.example.net", "x.example.org") in edges
+    assert {("www.spam.net", "spam.net"), ("spam.net", "www.spam.net")} <= edges
+    hosts = {host for edge in edges for host in edge}
+    assert not hosts & {"co.uk", "mail.example.org", "v1.2", "0.0.1", "net"}
+
+
 def test_phrases_are_found_exactly_and_nearby(spark, docs, nothing, tmp_path):
     item = " ".join(words(PROSE)[20:40])
     items = spark.createDataFrame([(1, item), (2, "one, TWO three!"), (3, None), (4, "absent")], "item_id int, text string")
