@@ -118,15 +118,15 @@ class Segment:
         # (term, position) pairs in order, so that one binary search tests any number of them
         self.pairs = np.repeat(np.arange(len(self.terms)) << 32, np.diff(self.lists)) | self.postings
 
-    def find(self, phrases: Phrases, slop: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """(phrase, position of its first word) of every occurrence within one document.
+    def find(self, phrases: Phrases, slop: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(phrase, document, position of the first word) of every occurrence within one document.
 
         With ``slop``, each word may stand up to that many places from where the
-        exact phrase has it.
+        exact phrase has it, so the position may lie before the document's first word.
         """
         none = np.zeros(0, np.int64)
         if not len(self.postings) or not len(phrases.terms):
-            return none, none
+            return none, none, none
         at = np.minimum(np.searchsorted(self.terms, phrases.terms), len(self.terms) - 1)
         used = np.arange(phrases.terms.shape[1])[None, :] < phrases.length[:, None]
         count = np.where(self.terms[at] == phrases.terms, self.lists[at + 1] - self.lists[at], 0)
@@ -138,26 +138,54 @@ class Segment:
         row = np.repeat(np.arange(len(live)), n)
         begin = self.lists[at[live, place]]
         index = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(begin, n)
-        start = self.postings[index].astype(np.int64) - place[row]
+        start = self.postings[index].astype(np.int64)
+        doc = self.document(start)
+        start -= place[row]
+        if slop:
+            shifts = np.arange(-slop, slop + 1)
+            start = (start[:, None] + shifts).ravel()
+            phrase, row, doc = (np.repeat(x, len(shifts)) for x in (phrase, row, doc))
         for k in range(1, phrases.terms.shape[1]):
             place = rarest_first[row, k]
             needed = k < phrases.length[phrase]
             want = at[phrase, place] << 32
-            low = np.maximum(start + place - slop, 0)
-            found = np.minimum(np.searchsorted(self.pairs, want | low), len(self.pairs) - 1)
-            hit = self.pairs[found]
-            keep = ~needed | ((hit >> 32 == want >> 32) & ((hit & 0xFFFFFFFF) <= start + place + slop))
-            phrase, row, start = phrase[keep], row[keep], start[keep]
-        end = start + phrases.length[phrase] - 1
-        inside = (start >= 0) & (end < len(self.postings))
-        phrase, start, end = phrase[inside], start[inside], end[inside]
-        same = self.document(start) == self.document(end)
-        return phrase[same], start[same]
+            low = want | np.maximum(start + place - slop, self.first[doc])
+            high = want | np.minimum(start + place + slop, self.first[doc + 1] - 1)
+            hit = self.pairs[np.minimum(np.searchsorted(self.pairs, low), len(self.pairs) - 1)]
+            keep = ~needed | ((low <= hit) & (hit <= high))
+            phrase, row, doc, start = phrase[keep], row[keep], doc[keep], start[keep]
+        if slop:
+            phrase, doc, start = np.unique(np.stack([phrase, doc, start]), axis=1)
+        return phrase, doc, start
 
     def document(self, position: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.first, position, "right") - 1
 
 
+def search(index: DataFrame, phrases: dict[str, str], slop: int = 0) -> DataFrame:
+    """(id, item, position) of every occurrence of the ``phrases`` (text by item) in the indexed documents.
+
+    Positions count words from 0.  Each word may stand up to ``slop`` places from
+    where the phrase has it, so a position may be up to ``slop`` before the
+    document.  Phrases without words are nowhere.
+    """
+    terms = [(item, _terms(pa.array([text], pa.string()))[0]) for item, text in phrases.items()]
+    wanted = _phrases(terms, max([1, *(len(hashes) for _, hashes in terms)]))
+    schema = T.StructType([T.StructField("id", index.schema["ids"].dataType.elementType),
+                           T.StructField("item", T.StringType()), T.StructField("position", T.LongType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                segment = Segment({name: batch[name][k] for name in batch.schema.names})
+                phrase, doc, start = segment.find(wanted, slop)
+                items = pa.array([wanted.items[i] for i in wanted.item[phrase]], pa.string())
+                yield pa.RecordBatch.from_arrays([batch["ids"].slice(k, 1).flatten().take(pa.array(doc)), items,
+                                                  pa.array(start - segment.first[doc])], names=schema.names)
+
+    return index.mapInArrow(run, schema)
+
+
 def contamination(index: DataFrame, items: DataFrame, words: int = 13, item_id: str = "item_id",
                   text: str = "text", percent: int = 5) -> DataFrame:
     """Per indexed document, how much of it stands in any ``words``-word phrase of ``items``.
@@ -181,9 +209,9 @@ def contamination(index: DataFrame, items: DataFrame, words: int = 13, item_id:
                 hit, found = np.zeros(size, bool), [set() for _ in range(n)]
                 for block in blocks:
                     phrases = block.value
-                    phrase, start = segment.find(phrases)
+                    phrase, doc, start = segment.find(phrases)
                     hit |= arrays.cover(start, start + phrases.length[phrase], size)
-                    pairs = np.unique(segment.document(start) << 32 | phrases.item[phrase])
+                    pairs = np.unique(doc << 32 | phrases.item[phrase])
                     for doc, item in zip((pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist(), strict=True):
                         found[doc].add(phrases.items[item])
                 first = segment.first.astype(np.int64)

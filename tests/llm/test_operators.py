@@ -182,6 +182,20 @@ def test_phrases_are_found_exactly_and_nearby(spark, docs, nothing, tmp_path):
     assert contamination.contamination(empty, items).count() == 0
 
 
+def test_nearby_words_match_brute_force(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    texts = [" ".join(rng.choice(list("abcde"), rng.integers(0, 12))) for _ in range(60)]
+    phrases = {"x": "a b c", "y": "d a", "z": "e", "none": "", "long": "a b c d e a b"}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(2)
+    index = contamination.build_index(df, str(tmp_path / "index"))
+    for slop in (0, 1, 2):
+        near = lambda w, i, p, slop=slop: i in w[max(0, p - slop):max(0, p + slop + 1)]
+        expected = [(k, item, p) for k, text in enumerate(texts) for item, phrase in phrases.items() if phrase
+                    for p in range(-slop, len(text.split()) + slop)
+                    if all(near(text.split(), word, p + i) for i, word in enumerate(phrase.split()))]
+        assert sorted(map(tuple, contamination.search(index, phrases, slop).collect())) == sorted(expected)
+
+
 def test_benchmark_text_removes_only_its_own_rows(spark, tables):
     # Invented rows: ids are missing or repeated, and two of the texts stand in the benchmark.
     rows = [(None, PROSE), (None, "clean and without id"), (7, PROSE + " more"), (7, "clean under a repeated id"), (8, None)]
