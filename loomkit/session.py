@@ -98,3 +98,14 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, name: str):
+    """Write ``df`` once as Parquet under the checkpoint root and continue from that table.
+
+    Like ``materialize``, but compressed, with columns that can be pruned: for
+    large intermediates that several later steps read in part.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
