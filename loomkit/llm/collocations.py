@@ -1,11 +1,11 @@
 """Collocations: phrases whose words stand together more often than their parts alone.
 
-Texts are gathered into shards of one language each.  Rolling polynomial hashes
-give every run of 1 to 4 words a fingerprint.  A shuffle adds up fingerprints
-over all shards and sends each frequent one back to the shards that hold it;
-only there are phrases read from the text, and the final counts are by text.  So
-two phrases with one fingerprint are told apart, and rare phrases, the bulk
-of any corpus, never become strings.
+Texts are gathered into shards of one language each.  Prefix sums of a polynomial
+hash give every run of 1 to 4 words a fingerprint.  A shuffle adds up fingerprints
+over all shards, each with the shard it occurs in, and points the frequent ones
+back to their shards; only there are phrases read from the text, and the final
+counts are by text.  So two phrases with one fingerprint are told apart, and rare
+phrases, the bulk of any corpus, never become strings.
 """
 
 from __future__ import annotations
@@ -24,17 +24,23 @@ from loomkit.session import stored
 from loomkit.sources.tables import read_table
 
 LONGEST = 4
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 #: Bytes of text whose fingerprints are added up by one task.
 BUCKET_BYTES = 8 << 20
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WORD = arrays.byte_table(b" \n", inverse=True)
+#: Lower case; a line break for what ends a piece; a space for a tab.
+CLEAN = arrays.lower_ascii(np.arange(256, dtype=np.uint8))
+CLEAN[np.frombuffer(b".,;:!?\x0A\x0B\x0C\x0D", np.uint8)] = 10
+CLEAN[9] = 32
 
 
-def pieces(text: Column) -> Column:
-    """Lower-cased text with one piece per line and single spaces between words."""
-    lines = F.regexp_replace(F.translate(text, UPPER, LOWER), r"[.,;:!?\x0A-\x0D]+", "\n")
-    return F.regexp_replace(lines, r"[ \t]+", " ")
+def _clean(text: bytes) -> bytes:
+    """``text`` in lower case with one piece per line and single spaces between words."""
+    data = CLEAN[np.frombuffer(text, np.uint8)]
+    space = data == 32
+    space[1:] &= space[:-1]
+    space[:1] = False
+    return data[~space].tobytes()
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,7 +50,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def flush(lang: str) -> Iterator[pa.RecordBatch]:
         nonlocal made
-        data = b"\n".join(waiting.pop(lang))
+        data = _clean(b"\n".join(waiting.pop(lang)))
         sizes.pop(lang)
         start = 0
         while start < len(data):
@@ -83,6 +89,16 @@ def _runs(text: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray
         yield size, prints + np.uint64(size), words.starts[last - size + 1], words.ends[last]
 
 
+def _codes(prints: np.ndarray, n_buckets: int) -> np.ndarray:
+    """The bucket of each fingerprint, and 32 more bits of it below.
+
+    The number of buckets grows with the corpus, so that few phrases of a bucket
+    share their 32 bits at any size.
+    """
+    bucket = (prints >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
+    return bucket << np.uint64(32) | prints & np.uint64(0xFFFFFFFF)
+
+
 def _fingerprints(n_buckets: int):
     """One row per shard and bucket: its distinct fingerprints with their counts, packed."""
 
@@ -92,14 +108,13 @@ def _fingerprints(n_buckets: int):
                 found = [prints for _, prints, _, _ in _runs(text)]
                 if not found:
                     continue
-                prints, counts = np.unique(np.concatenate(found), return_counts=True)
-                # Sorted fingerprints: equal parts of the value range are consecutive.
-                bucket = (prints >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
-                edges = np.flatnonzero(np.diff(bucket, prepend=bucket[0] + np.uint64(1)))
-                edges = np.append(edges, len(prints))
+                codes, counts = np.unique(_codes(np.concatenate(found), n_buckets), return_counts=True)
+                bucket = codes >> np.uint64(32)
+                edges = np.append(np.flatnonzero(np.diff(bucket, prepend=~bucket[:1])), len(codes))
+                prints, counts = codes.astype(np.uint32), counts.astype(np.uint32)
                 yield pa.RecordBatch.from_pylist([
                     {"shard": shard, "lang": lang, "bucket": int(bucket[a]), "prints": prints[a:b].tobytes(),
-                     "counts": counts[a:b].astype(np.uint32).tobytes()} for a, b in zip(edges, edges[1:])])
+                     "counts": counts[a:b].tobytes()} for a, b in zip(edges, edges[1:])])
 
     return run
 
@@ -109,47 +124,49 @@ def _frequent(least: int):
 
     def run(table: pa.Table) -> pa.Table:
         shards, packed = table["shard"].to_pylist(), table["prints"].to_pylist()
-        prints = np.frombuffer(b"".join(packed), np.uint64)
+        prints = np.frombuffer(b"".join(packed), np.uint32)
         counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
         order = np.argsort(prints, kind="stable")
         first = np.flatnonzero(np.diff(prints[order], prepend=~prints[order[:1]]))
         totals = np.add.reduceat(counts[order].astype(np.int64), first)
         keep = np.zeros(len(prints), bool)
         keep[order] = np.repeat(totals >= least, np.diff(np.append(first, len(prints))))
-        edges = np.cumsum([0] + [len(p) // 8 for p in packed])
+        edges = np.cumsum([0] + [len(p) // 4 for p in packed])
         kept = [prints[a:b][keep[a:b]].tobytes() for a, b in zip(edges, edges[1:])]
         rows = [(s, k) for s, k in zip(shards, kept, strict=True) if k]
         return pa.table({"shard": pa.array([s for s, _ in rows], pa.int64()),
+                         "bucket": pa.array([table["bucket"][0].as_py()] * len(rows), pa.int64()),
                          "prints": pa.array([k for _, k in rows], pa.binary())})
 
     return run
 
 
-def _phrases(left: pa.Table, right: pa.Table) -> pa.Table:
+def _phrases(n_buckets: int):
     """Phrases of one shard that have a frequent fingerprint, counted by their text."""
-    empty = pa.table({"lang": pa.array([], pa.string()), "phrase": pa.array([], pa.string()),
-                      "words": pa.array([], pa.int32()), "n": pa.array([], pa.int64())})
-    if not len(left) or not len(right):
-        return empty
-    wanted = np.sort(np.frombuffer(b"".join(right["prints"].to_pylist()), np.uint64))
-    out = [empty]
-    for lang, text in zip(left["lang"].to_pylist(), left["text"].to_pylist(), strict=True):
-        for size, prints, starts, ends in _runs(text):
-            at = np.minimum(np.searchsorted(wanted, prints), len(wanted) - 1)
-            hit = wanted[at] == prints
-            # Phrases overlap in the text, so their bytes are copied out one after the other.
-            starts, lengths = starts[hit], (ends - starts)[hit]
-            offsets = np.concatenate([[0], np.cumsum(lengths)])
-            places = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
-            data = np.frombuffer(text, np.uint8)[places]
-            strings = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)),
-                                                       pa.py_buffer(data))
-            tally = strings.value_counts()
-            n = len(tally)
-            out.append(pa.table({"lang": pa.array([lang] * n, pa.string()),
-                                 "phrase": tally.field("values").cast(pa.string()),
-                                 "words": pa.array(np.full(n, size, np.int32)), "n": tally.field("counts")}))
-    return pa.concat_tables(out)
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        out = [pa.table({"lang": pa.array([], pa.string()), "phrase": pa.array([], pa.string()),
+                         "words": pa.array([], pa.int32()), "n": pa.array([], pa.int64())})]
+        wanted = np.sort(np.concatenate([np.zeros(0, np.uint64)] + [
+            np.frombuffer(r["prints"], np.uint32) | np.uint64(r["bucket"] << 32) for r in right.to_pylist()]))
+        for lang, text in zip(left["lang"].to_pylist(), left["text"].to_pylist(), strict=True):
+            for size, prints, starts, ends in _runs(text) if len(wanted) else ():
+                codes = _codes(prints, n_buckets)
+                hit = wanted[np.minimum(np.searchsorted(wanted, codes), len(wanted) - 1)] == codes
+                # Phrases overlap in the text, so their bytes are copied out one after the other.
+                starts, lengths = starts[hit], (ends - starts)[hit]
+                offsets = np.concatenate([[0], np.cumsum(lengths)])
+                places = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+                strings = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)),
+                                                           pa.py_buffer(np.frombuffer(text, np.uint8)[places]))
+                tally = strings.value_counts()
+                n = len(tally)
+                out.append(pa.table({"lang": pa.array([lang] * n, pa.string()),
+                                     "phrase": tally.field("values").cast(pa.string()),
+                                     "words": pa.array(np.full(n, size, np.int32)), "n": tally.field("counts")}))
+        return pa.concat_tables(out)
+
+    return run
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30, text: str = "text",
@@ -159,15 +176,15 @@ def frequent_phrases(docs: DataFrame, least: int = 30, text: str = "text",
     Returns (lang, phrase, words, n) and (lang, n_words).  Null texts have no
     words; a null language is ``und``.  Other columns are ignored.
     """
-    rows = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), pieces(F.col(text)).alias("text"))
+    rows = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     shards = stored(rows.where("text is not null").mapInArrow(
         _shards, "shard long, lang string, text binary, n_words long"), "phrase-shards")
     size = shards.agg(F.sum(F.length("text"))).first()[0] or 0
-    partial = shards.mapInArrow(_fingerprints(size // BUCKET_BYTES + 1),
-                                "shard long, lang string, bucket long, prints binary, counts binary")
-    wanted = partial.groupBy("lang", "bucket").applyInArrow(_frequent(least), "shard long, prints binary")
+    n_buckets = size // BUCKET_BYTES + 1
+    partial = shards.mapInArrow(_fingerprints(n_buckets), "shard long, lang string, bucket long, prints binary, counts binary")
+    wanted = partial.groupBy("lang", "bucket").applyInArrow(_frequent(least), "shard long, bucket long, prints binary")
     counted = shards.groupBy("shard").cogroup(wanted.groupBy("shard")).applyInArrow(
-        _phrases, "lang string, phrase string, words int, n long")
+        _phrases(n_buckets), "lang string, phrase string, words int, n long")
     found = counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return stored(found, "phrases"), shards.groupBy("lang").agg(F.sum("n_words").alias("n_words"))
 

@@ -70,6 +70,6 @@ def test_phrases_with_one_fingerprint_are_told_apart(monkeypatch):
     real = arrays.window_hashes
     monkeypatch.setattr(arrays, "window_hashes", lambda s, n: real(s, n) % np.uint64(2))
     shard = pa.table({"lang": ["en"], "text": [b"a b a b\nc d"]})
-    every = pa.table({"prints": [np.arange(8, dtype=np.uint64).tobytes()]})
-    found = {(r["phrase"], r["n"]) for r in collocations._phrases(shard, every).to_pylist()}
+    every = pa.table({"bucket": [0], "prints": [np.arange(8, dtype=np.uint32).tobytes()]})
+    found = {(r["phrase"], r["n"]) for r in collocations._phrases(1)(shard, every).to_pylist()}
     assert {("a b", 2), ("b a", 1), ("c d", 1), ("a", 2), ("a b a b", 1)} <= found
