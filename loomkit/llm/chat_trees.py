@@ -58,24 +58,26 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     # After k rounds ``up`` is the ancestor 2**k messages above, or null once the path above is complete.
     levels = [stored(state, "reply-ancestors")]
     n_nodes = levels[0].count()
+    whole = levels[0]  # every message's latest state; a completed one is not written again
     while 1 << (len(levels) - 1) <= n_nodes and levels[-1].where("up is not null").limit(1).count():
-        now = levels[-1]
-        above = now.select(F.col("id").alias("up"), F.col("up").alias("_up"), F.col("top").alias("_top"),
-                           F.col("depth").alias("_depth"), F.col("total").alias("_total"))
-        moved = now.where("up is not null").join(above, "up").select(
+        above = whole.select(F.col("id").alias("up"), F.col("up").alias("_up"), F.col("top").alias("_top"),
+                             F.col("depth").alias("_depth"), F.col("total").alias("_total"))
+        moved = levels[-1].where("up is not null").join(above, "up").select(
             "id", F.col("_up").alias("up"), F.col("_top").alias("top"), (F.col("depth") + F.col("_depth")).alias("depth"),
             (F.col("total") + F.col("_total")).alias("total"))
-        levels.append(stored(now.where("up is null").unionByName(moved), "reply-ancestors"))
+        levels.append(stored(moved, "reply-ancestors"))
+        whole = whole.where("up is null").unionByName(levels[-1])
 
     answered = replies.select(F.col("up").alias("id"))
-    leaves = levels[-1].where("up is null").join(answered, "id", "left_anti")
+    leaves = whole.where("up is null").join(answered, "id", "left_anti")
     order = Window.partitionBy("top").orderBy(F.desc("total"), "id")
     chosen = leaves.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= branches)
     paths = chosen.select(F.col("id").alias("leaf"), "rank", F.col("depth").alias("place"), "id")
     for k in reversed(range(len(levels) - 1)):
         up = levels[k].where("up is not null").select("id", "up")
-        higher = paths.join(up, "id").select("leaf", "rank", (F.col("place") - (1 << k)).alias("place"), F.col("up").alias("id"))
-        paths = paths.unionByName(higher)
+        here = F.struct("place", "id"), F.struct((F.col("place") - (1 << k)).alias("place"), F.col("up").alias("id"))
+        both = F.when(F.col("up").isNull(), F.array(here[0])).otherwise(F.array(*here))
+        paths = paths.join(up, "id", "left").select("leaf", "rank", F.inline(both)).select("leaf", "rank", "place", "id")
     return paths
 
 
