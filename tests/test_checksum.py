@@ -82,3 +82,21 @@ def test_whole_files(spark, tables, blobs):
     base = _base(tables, blobs, [("a", 0, 1)])
     got = {r.path: (r.size, r.checksum) for r in P.whole_file_checksums(spark, base).collect()}
     assert got == {p: (len(c), _xor(c)) for p, c in blobs.items()}
+
+
+def test_ranges_deep_inside_a_large_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(C, "CHUNK", 1 << 30)
+    path, far = str(tmp_path / "large.bin"), 3_000_000_000
+    tail = bytes(random.Random(5).randrange(256) for _ in range(1003))
+    with open(path, "wb") as file:  # a made-up file: a hole of zeros, then random bytes
+        file.seek(far)
+        file.write(tail)
+    wanted = {(0, far + 1003): (far + 1003, _xor(tail)), (far, 10): (10, _xor(tail[:10])), (far + 1000, 99): (3, _xor(tail[1000:])),
+              (far - 5, 9): (9, _xor(tail[:4])), (far + 1003, 5): (0, 0), (10**15, 5): (0, 0), (7, 0): (0, 0), (far, 10**18): (1003, _xor(tail)),
+              (-1, 4): (None, None), (1, -4): (None, None), (None, 4): (None, None)}
+    rows = [(path, o, n) for o, n in wanted] * 2 + [(str(tmp_path / "none"), 0, 4), (None, 0, 4)]
+    found = C.named_range_checksums(spark.createDataFrame(rows, RANGE_SCHEMA)).collect()
+    assert {(r.offset, r.length): (r.n_bytes, r.checksum) for r in found if r.path == path} == wanted
+    assert [(r.n_bytes, r.checksum) for r in found if r.path != path] == [(None, None)] * 2 and len(found) == len(wanted) + 2
+    one = spark.createDataFrame([("file:" + path, far, 3)], RANGE_SCHEMA)
+    assert C.named_range_checksums(one).first().checksum == _xor(tail[:3])
