@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.operators import graph as G
+from loomkit.operators import traversal
 from loomkit.session import materialize
 from loomkit.sources.sinks import write_lines
 from loomkit.sources.tables import read_table
@@ -137,6 +138,17 @@ def component_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     return comps.groupBy("component").agg(F.count(F.lit(1)).alias("n_vertices"))
 
 
+def truss_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How strongly triangles hold each edge: the largest k whose k-truss contains it."""
+    return traversal.truss_numbers(_simple(spark, base_dir))
+
+
+def hop_distances(spark: SparkSession, base_dir: str, start: str = "0") -> DataFrame:
+    """Links from a start vertex to every vertex of the ``link_lines`` network, null where unreachable."""
+    lines = read_table(spark, base_dir, "link_lines").select("line")
+    return traversal.hop_distances(G.parse_edge_lines(lines), start)
+
+
 # ------------------------------------------------- expected results as DuckDB SQL
 
 _PARSED_SQL = """
