@@ -8,8 +8,9 @@ use a fresh folder under the session's checkpoint root and return the final
 table as a batch DataFrame; the ``run_*`` functions take explicit folders and a
 stream, for restarts and tests.
 
-State (one row per distinct key) never expires, as running totals require; the
+State (one row per distinct key) never expires where running totals require it; the
 session builder selects the RocksDB state store so that it can outgrow memory.
+Daily counts also come with state for recent days only (``run_bounded_daily_counts``).
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from loomkit.plans.firewall import blocked_log
 from loomkit.plans.packets import tcp_hosts
 from loomkit.session import work_dir
 from loomkit.sources.tables import read_table
+from loomkit.streaming.daily import BoundedDailyCounts
 from loomkit.streaming.io import LatestValues, run_available, stream_table
 
 LINES = "text_lines"
@@ -101,6 +103,18 @@ def run_daily_word_counts(lines: DataFrame, work: str, max_lateness: str | None
     return run_latest_counts(per_day, ["day", "word"], work, None)
 
 
+def run_bounded_daily_counts(lines: DataFrame, work: str) -> BoundedDailyCounts:
+    """Word counts per UTC arrival day whose running state covers recent days only; late rows still count."""
+    table = BoundedDailyCounts(f"{work}/table")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        tokens = batch.select(utc_day("arrived_at").alias("day"), "arrived_at", F.explode_outer(T.word_tokens("line")).alias("word"))
+        table.apply(tokens, batch_id)
+
+    run_available(lines.select("arrived_at", "line").writeStream.foreachBatch(apply), f"{work}/checkpoint")
+    return table
+
+
 def run_line_ingest(lines: DataFrame, work: str) -> str:
     """Append every line to a Parquet table exactly once; returns the table folder."""
     out = f"{work}/lines"
@@ -170,6 +184,13 @@ def stream_daily_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def stream_daily_word_counts_bounded(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final word counts per UTC arrival day, with running state for the latest days only."""
+    table = run_bounded_daily_counts(stream_table(spark, base_dir, LINES),
+                                     work_dir(spark, "stream_daily_word_counts_bounded"))
+    return table.read(spark)
+
+
 def stream_line_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The lines table the ingest stream wrote, each row once."""
     out = run_line_ingest(stream_table(spark, base_dir, LINES), work_dir(spark, "stream_line_ingest"))

@@ -72,6 +72,7 @@ CASES = [
     (streams.stream_word_counts, text.WORD_FREQUENCIES_SQL),
     (streams.stream_bigram_counts, text.ADJACENT_BIGRAM_COUNTS_SQL),
     (streams.stream_daily_word_counts, streams.STREAM_DAILY_WORD_COUNTS_SQL),
+    (streams.stream_daily_word_counts_bounded, streams.STREAM_DAILY_WORD_COUNTS_SQL),
     (streams.stream_line_ingest, streams.STREAM_LINE_INGEST_SQL),
     (streams.stream_firewall_log, firewall.FIREWALL_LOG_SQL),
     (streams.stream_blocked_sources, streams.STREAM_BLOCKED_SOURCES_SQL),

@@ -13,6 +13,7 @@ from loomkit.plans import firewall as FW
 from loomkit.plans import packets as PK
 from loomkit.plans import text as P
 from loomkit.streaming import jobs as J
+from loomkit.streaming.daily import BoundedDailyCounts
 from loomkit.streaming.io import LatestValues, run_available, stream_files
 
 
@@ -204,3 +205,40 @@ def test_two_files_in_turn(spark, tmp_path):
     _stage(spark, [str(second)], str(source))
     table = J.run_word_counts(stream_files(spark, str(source), spark.read.parquet(str(first)).schema), work)
     assert dict(tuple(r) for r in table.read(spark).collect()) == {"a": 3, "b": 1, "c": 1}
+
+
+@pytest.mark.parametrize("parts", [2, 7])
+def test_bounded_daily_counts_keep_late_rows(spark, corpus, tmp_path, data_root, parts):
+    chunks = _split(corpus, str(tmp_path / "chunks"), parts, "line_id")
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+
+    def stream():
+        return stream_files(spark, source, corpus.schema, max_files_per_trigger=1)
+
+    _stage(spark, chunks[:parts // 2], source)
+    J.run_bounded_daily_counts(stream(), work)
+    _stage(spark, chunks[parts // 2:], source)
+    table = J.run_bounded_daily_counts(stream(), work)
+    lines = corpus.select(J.utc_day("arrived_at").alias("day"), F.explode(word_tokens("line")).alias("word"))
+    expected = {(r.day, r.word): r["count"] for r in lines.groupBy("day", "word").count().collect()}
+    assert {(r.day, r.word): r.n for r in table.read(spark).collect()} == expected
+
+
+def test_closed_days_leave_the_state_and_replays_change_nothing(spark, tmp_path):
+    table = BoundedDailyCounts(str(tmp_path / "table"))
+
+    def batch(*rows):  # invented arrivals: (time, word)
+        made = spark.createDataFrame(list(rows), "at string, word string").select(
+            F.to_timestamp(F.concat("at", F.lit("+00:00"))).alias("arrived_at"), "word")
+        return made.select(J.utc_day("arrived_at").alias("day"), "arrived_at", "word")
+
+    batches = [batch(("2026-03-01 10:00:00", "a"), ("2026-03-01 23:00:00", "b")),
+               batch(("2026-03-03 23:59:59", "a")), batch(("2026-03-04 00:00:00", None)),
+               batch(("2026-03-01 01:00:00", "a"), ("2026-03-01 02:00:00", "c"))]
+    open_days = []
+    for i, rows in enumerate(batches):
+        table.apply(rows, i)
+        table.apply(rows, i)  # a replay after a crash
+        open_days.append({r.day.day for r in table.state(spark, i).collect()})
+    assert open_days == [{1}, {1, 3}, {3}, {3}]
+    assert {(r.day.day, r.word): r.n for r in table.read(spark).collect()} == {(1, "a"): 2, (1, "b"): 1, (1, "c"): 1, (3, "a"): 1}
