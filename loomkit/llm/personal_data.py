@@ -9,7 +9,9 @@ All of it is DataFrame functions; no Python runs on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkit.session import work_dir
@@ -23,29 +25,52 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IP_PARTS = r"^0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})(\.0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})){3}$"
-#: Runs of at least six characters with four digits or more.
-IDENTIFIER = (r"(?<![A-Za-z0-9@._%+-])(?=(?:[A-Za-z@._%+-]*+[0-9]){4})[A-Za-z0-9@._%+-]{6,}+")
+#: What may be an identifier: digits in groups, a run of six characters or more with four digits, or
+#: whatever a colon or an equals sign leads to.
+IDENTIFIER = (r"(?<![A-Za-z0-9@._%+-])(?:[(+]?[A-Za-z]{0,2}+[0-9]++(?:[ ()./-]{1,2}+[0-9]++)++"
+              r"|(?=(?:[A-Za-z@._%+-]*+[0-9]){4})[A-Za-z0-9@._%+-]{6,}+)"
+              r"|(?<=[:=] |[:=])[A-Za-z0-9][A-Za-z0-9@._%+-]++(?<=[A-Za-z0-9])")
 SPAN = "array<struct<start:bigint,kind:int,end:bigint,value:string,before:string>>"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _before(values: Column, merge: Callable[[Column, Column], Column], step: int = 128) -> Column:
+    """For each of the longs in ``values``, 0 merged with all that stand before it.
+
+    Totals of ``step`` values each are merged first, so the work grows with the number of
+    values and not with its square.
+    """
+    zero = F.lit(0).cast("long")
+
+    def totals(all_values: Column) -> Column:
+        return F.aggregate(
+            F.sequence(F.lit(0), F.floor(F.size(all_values) / step).cast("int")), F.array(zero),
+            lambda done, k: F.concat(done, F.array(merge(F.element_at(done, -1), F.aggregate(
+                F.slice(all_values, k * step + 1, F.lit(step)), zero, merge)))))
+
+    return _let(values, lambda v: _let(totals(v), lambda t: F.transform(v, lambda _, i: F.aggregate(
+        F.slice(v, i - i % step + 1, i % step), F.element_at(t, F.floor(i / step).cast("int") + 1), merge))))
+
+
 def _matches(text: Column, pattern: str, kind: int, possible: Column) -> Column:
     """All matches in order, with character positions and the words in front."""
     found = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1),
                        lambda value, before: F.struct(value.alias("value"), before.alias("before")))
 
-    def add(state: Column, match: Column) -> Column:
-        start = state["at"] + F.length(match["before"])
-        end = start + F.length(match["value"])
+    def span(match: Column, at: Column) -> Column:
+        start = at + F.length(match["before"])
         words = F.regexp_extract(F.right(match["before"], F.lit(48)), r"(\S+\s+)?\S+\s*$", 0)
-        span = F.struct(start.cast("long").alias("start"), F.lit(kind).alias("kind"), end.cast("long").alias("end"),
+        return F.struct(start.cast("long").alias("start"), F.lit(kind).alias("kind"),
+                        (start + F.length(match["value"])).cast("long").alias("end"),
                         match["value"].alias("value"), F.lower(F.trim(words)).alias("before"))
-        return F.when(match["value"].isNull(), state).otherwise(F.struct(
-            end.cast("long").alias("at"), F.concat(state["spans"], F.array(span)).alias("spans")))
 
-    none = F.array().cast(SPAN)
-    spans = F.aggregate(found, F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans")), add,
-                        lambda state: state["spans"])
-    return F.when(possible, spans).otherwise(none)
+    size = lambda m: (F.length(m["before"]) + F.coalesce(F.length(m["value"]), F.lit(0))).cast("long")
+    spans = _let(found, lambda f: F.zip_with(f, _before(F.transform(f, size), lambda a, b: a + b), span))
+    return F.when(possible, F.filter(spans, lambda s: s["value"].isNotNull())).otherwise(F.array().cast(SPAN))
 
 
 def _luhn(digits: Column) -> Column:
@@ -104,10 +129,18 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     body = F.coalesce(docs[text], F.lit(""))
     scanned = _stored(docs.select(
         docs[doc_id].alias("id"), F.xxhash64(docs[text]).alias("text_key"), known_forms(body).alias("base"),
-        _matches(body, IDENTIFIER, -1, body.rlike("[0-9]")).alias("identifiers")), "scanned")
-    unknown = F.filter("identifiers", lambda i: ~F.exists("base", lambda s: (
-        s["start"] < i["end"]) & (i["start"] < s["end"])))
-    spots = scanned.where(F.size("identifiers") > 0).select("id", "text_key", F.explode(unknown).alias("spot"))
+        _matches(body, IDENTIFIER, -1, body.rlike("[0-9:=]")).alias("identifiers")), "scanned")
+    # An identifier is new unless a span of known form that begins before its end reaches past its start.
+    every = scanned.where(F.size("identifiers") > 0).select("id", "text_key", F.explode(F.concat("base", "identifiers")).alias("spot"))
+    # Both frames reach back from the current row: frames that reach ahead are worked out anew for every row.
+    here = Window.partitionBy("id", "text_key")
+    known = lambda field: F.when(F.col("spot.kind") >= 0, F.col(f"spot.{field}"))
+    known_end = F.max(known("end")).over(here.orderBy("spot.start", F.desc("spot.kind")).rowsBetween(Window.unboundedPreceding, 0))
+    known_start = F.min(known("start")).over(here.orderBy(F.desc("spot.start"), "spot.kind").rowsBetween(Window.unboundedPreceding, 0))
+    spots = every.withColumn("_end", known_end).withColumn("_start", known_start).where(
+        (F.col("spot.kind") < 0) & (F.coalesce("_end", F.lit(0)) <= F.col("spot.start"))
+        & (F.col("_start").isNull() | (F.col("_start") >= F.col("spot.end")))).select("id", "text_key", "spot")
+    spots = _stored(spots, "spots")
     seeds = scanned.select(F.explode("base").alias("spot")).select("spot.value", "spot.before", "spot.kind")
     labelled = seeds.unionByName(spots.select("spot.value", "spot.before", F.lit(None).cast("int").alias("kind")))
     patterns = _stored(learn_patterns(labelled), "contexts")
@@ -122,18 +155,20 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
 def redact(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in brackets; overlapping spans merge into the first."""
-    state = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("done"))
     names = F.array(*(F.lit(f"[{kind}]") for kind in KINDS))
 
-    def replace(done: Column, span: Column) -> Column:
-        gap = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        fresh = F.struct(span["end"].alias("at"), F.concat(
-            done["done"], gap, F.element_at(names, span["kind"] + 1)).alias("done"))
-        longer = F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["done"].alias("done"))
-        return F.when((span["start"] >= done["at"]), fresh).otherwise(longer)
+    def cut(points: Column, start: Column, end: Column) -> Column:
+        # Four bytes a character: any part is copied out without counting from the start.
+        return F.decode(F.substring(points, (start * 4 + 1).cast("int"), ((end - start) * 4).cast("int")), "UTF-32")
+
+    def clean(points: Column, found: Column) -> Column:
+        reached = _before(F.transform(found, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        parts = F.zip_with(found, reached, lambda s, at: F.when(s["start"] >= at, F.concat(
+            cut(points, at, s["start"]), F.element_at(names, s["kind"] + 1))).otherwise(F.lit("")))
+        rest = F.array_max(F.concat(F.array(F.lit(0).cast("long")), F.transform(found, lambda s: s["end"])))
+        return F.concat(F.array_join(parts, ""), cut(points, rest, F.octet_length(points) / 4))
 
-    rest = lambda done: F.concat(done["done"], F.substring(text, (done["at"] + 1).cast("int"), F.lit(2**31 - 1)))
-    return F.aggregate(spans, state, replace, rest)
+    return _let(spans, lambda found: _let(F.encode(text, "UTF-32"), lambda points: clean(points, found)))
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
