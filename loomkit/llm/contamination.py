@@ -4,7 +4,9 @@ The index is split by document: each segment holds the postings (term, position)
 of a few megabytes of whole documents.  A phrase is searched in a segment by
 taking the positions of its rarest term there, shifting them by the term's
 place in the phrase and intersecting them with the next rarest term, and so on.
-Segments are independent, so a search moves no postings between tasks.
+Segments are independent, so a search moves no postings between tasks.  A large table of
+phrases is cut up by Spark too: a phrase goes only to the segments that hold
+the term of it that fewest segments hold.
 """
 
 from __future__ import annotations
@@ -14,21 +16,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loomkit.llm import arrays
-from loomkit.session import work_dir
+from loomkit.session import stored, work_dir
 from loomkit.sources.tables import read_table
 
 #: Digits, lower-case letters and everything outside ASCII, after lower-casing A-Z.
 TERM = arrays.byte_table(bytes([*range(48, 58), *range(97, 123), *range(128, 256)]))
-BLOCK_TERMS = 2_000_000
 
 
 class Phrases(NamedTuple):
-    """A bounded block of search phrases."""
+    """Search phrases of one segment."""
 
     item: np.ndarray    # index into ``items`` of each phrase
     terms: np.ndarray   # phrases x words, term hashes
@@ -49,15 +51,17 @@ def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def build_index(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Writes the positional index of ``docs`` to ``path`` and returns it.
 
-    One row per segment: the document ids and hashes of their texts, where each
+    One row per segment: its number, the document ids and hashes of their texts, where each
     document's positions begin, the distinct terms in order, where each term's postings begin, and
     the postings themselves.  Null texts have no terms but keep their place.
     """
     id_type = docs.schema[doc_id].dataType
-    schema = T.StructType([T.StructField("ids", T.ArrayType(id_type)), T.StructField("keys", T.ArrayType(T.LongType())),
+    schema = T.StructType([T.StructField("segment", T.LongType()),
+                           T.StructField("ids", T.ArrayType(id_type)), T.StructField("keys", T.ArrayType(T.LongType())),
                            *(T.StructField(n, T.BinaryType()) for n in ("first", "terms", "lists", "postings"))])
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segment = TaskContext.get().partitionId() << 32
         for batch in batches:
             for a, b in arrays.slices(batch["text"]):
                 hashes, first = _terms(batch["text"].slice(a, b - a))
@@ -65,9 +69,10 @@ def build_index(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str =
                 terms, lists = np.unique(hashes[postings], return_index=True)
                 found = [first.astype(np.int32), terms, lists.astype(np.int32), postings]
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array([batch[name].slice(a, b - a).to_pylist()], pa.list_(batch[name].type))
+                    [pa.array([segment]), *(pa.array([batch[name].slice(a, b - a).to_pylist()], pa.list_(batch[name].type))
                        for name in ("id", "text_key")),
                      *(pa.array([x.tobytes()], pa.binary()) for x in found)], names=schema.names)
+                segment += 1
 
     chosen = docs.select(docs[doc_id].alias("id"), F.xxhash64(docs[text]).alias("text_key"), docs[text].alias("text"))
     chosen.mapInArrow(segments, schema).write.parquet(path)
@@ -76,25 +81,6 @@ def build_index(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str =
 
 # ------------------------------------------------------------------- search
 
-def phrase_blocks(items: DataFrame, words: int, item_id: str = "item_id",
-                  text: str = "text") -> Iterator[Phrases]:
-    """Every run of ``words`` words of each item, in blocks of at most about ``BLOCK_TERMS`` terms.
-
-    An item with fewer words is one phrase; an item without words has none.
-    Rows reach the driver one block at a time, whatever the size of the table.
-    """
-    kept: list[tuple[str, np.ndarray]] = []
-    size = 0
-    for row in items.select(items[item_id].cast("string").alias("i"), items[text].alias("t")).toLocalIterator():
-        hashes, _ = _terms(pa.array([row.t], pa.string()))
-        kept.append((row.i, hashes))
-        size += len(hashes) * words
-        if size >= BLOCK_TERMS:
-            yield _phrases(kept, words)
-            kept, size = [], 0
-    yield _phrases(kept, words)
-
-
 def _phrases(items: list[tuple[str, np.ndarray]], words: int) -> Phrases:
     item, terms, length = [np.zeros(0, np.int64)], [np.zeros((0, words), np.uint64)], [np.zeros(0, np.int64)]
     for k, (_, hashes) in enumerate(items):
@@ -107,6 +93,56 @@ def _phrases(items: list[tuple[str, np.ndarray]], words: int) -> Phrases:
     return Phrases(np.concatenate(item), np.concatenate(terms), np.concatenate(length), [i for i, _ in items])
 
 
+def item_phrases(items: DataFrame, words: int, item_id: str = "item_id", text: str = "text") -> DataFrame:
+    """(phrase, item, terms): every run of ``words`` words of each item; an item with fewer words is one phrase."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in arrays.slices(batch["text"]):
+                hashes, first = _terms(batch["text"].slice(a, b - a))
+                found = _phrases([(k, hashes[first[k - a]:first[k - a + 1]]) for k in range(a, b)], words)
+                row, place = np.nonzero(np.arange(words)[None, :] < found.length[:, None])
+                limits = np.concatenate([[0], np.cumsum(found.length)])
+                terms = pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pa.array(found.terms[row, place].view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch["item"].take(pa.array(found.item + a)), terms], names=["item", "terms"])
+
+    chosen = items.select(items[item_id].cast("string").alias("item"), items[text].alias("text"))
+    made = chosen.mapInArrow(cut, "item string, terms array<long>")
+    return made.select(F.monotonically_increasing_id().alias("phrase"), "item", "terms")
+
+
+def _candidates(index: DataFrame, phrases: DataFrame) -> DataFrame:
+    """(segment, phrases): for each segment, the phrases whose rarest term it holds."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for segment, terms in zip(batch["segment"].to_pylist(), batch["terms"], strict=True):
+                terms = np.frombuffer(terms.as_buffer() or b"", np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(terms), segment)), pa.array(terms)], names=["segment", "term"])
+
+    each = phrases.select("phrase", F.explode("terms").alias("term"))
+    held = index.select("segment", "terms").mapInArrow(unpack, "segment long, term long")
+    held = stored(held.join(each.select("term").distinct(), "term", "left_semi"), "held-terms")
+    spread = held.groupBy("term").agg(F.count("*").alias("n"))
+    rarest = each.join(spread, "term", "left").groupBy("phrase").agg(
+        F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term")).alias("_r")).where("_r.n > 0")
+    near = rarest.select("phrase", F.col("_r.term").alias("term")).join(held, "term").join(phrases, "phrase")
+    return stored(near.groupBy("segment").agg(F.collect_list(F.struct("item", "terms")).alias("phrases")), "candidates")
+
+
+def _received(value: pa.ListScalar, words: int) -> Phrases:
+    """The phrases that reached a segment."""
+    rows = value.values
+    if rows is None or not len(rows):
+        return _phrases([], words)
+    items, item = np.unique(rows.field("item").fill_null("").to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
+    lists = rows.field("terms")
+    length = np.diff(lists.offsets.to_numpy())
+    terms = np.zeros((len(rows), words), np.uint64)
+    terms[np.arange(words)[None, :] < length[:, None]] = lists.flatten().to_numpy().view(np.uint64)
+    return Phrases(item, terms, length, items.tolist())
+
+
 class Segment:
     """One index row, ready for searches."""
 
@@ -193,10 +229,11 @@ def contamination(index: DataFrame, items: DataFrame, words: int = 13, item_id:
     Returns ``id``, ``text_key`` (a hash of the text), ``n_words``, ``n_hit`` (words inside an occurrence),
     ``items`` (ids found, sorted as strings) and ``contaminated`` (at least
     ``percent`` of the words are hit).  Documents without words and an empty
-    table of items give zeros.  Repeated item ids count once.
+    table of items give zeros.  Repeated item ids count once; items without an id take no part.
     """
-    context = index.sparkSession.sparkContext
-    blocks = [context.broadcast(block) for block in phrase_blocks(items, words, item_id, text)]
+    named = items.where(items[item_id].isNotNull())
+    phrases = stored(item_phrases(named, words, item_id, text), "phrases")
+    searched = index.join(_candidates(index, phrases), "segment", "left")
     id_type = index.schema["ids"].dataType.elementType
     schema = T.StructType([T.StructField("id", id_type), T.StructField("text_key", T.LongType()), T.StructField("n_words", T.LongType()),
                            T.StructField("n_hit", T.LongType()), T.StructField("items", T.ArrayType(T.StringType()))])
@@ -206,21 +243,20 @@ def contamination(index: DataFrame, items: DataFrame, words: int = 13, item_id:
             for k in range(batch.num_rows):
                 segment = Segment({name: batch[name][k] for name in batch.schema.names})
                 n, size = len(segment.first) - 1, len(segment.postings)
-                hit, found = np.zeros(size, bool), [set() for _ in range(n)]
-                for block in blocks:
-                    phrases = block.value
-                    phrase, doc, start = segment.find(phrases)
-                    hit |= arrays.cover(start, start + phrases.length[phrase], size)
-                    pairs = np.unique(doc << 32 | phrases.item[phrase])
-                    for doc, item in zip((pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist(), strict=True):
-                        found[doc].add(phrases.items[item])
+                found = [set() for _ in range(n)]
+                wanted = _received(batch["phrases"][k], words)
+                phrase, doc, start = segment.find(wanted)
+                hit = arrays.cover(start, start + wanted.length[phrase], size)
+                pairs = np.unique(doc << 32 | wanted.item[phrase])
+                for doc, item in zip((pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist(), strict=True):
+                    found[doc].add(wanted.items[item])
                 first = segment.first.astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch["ids"].slice(k, 1).flatten(), batch["keys"].slice(k, 1).flatten(), pa.array(np.diff(first)),
                      pa.array(arrays.per_document(hit, first)),
-                     pa.array([sorted(x - {None}) for x in found], pa.list_(pa.string()))], names=schema.names)
+                     pa.array([sorted(x) for x in found], pa.list_(pa.string()))], names=schema.names)
 
-    found = index.mapInArrow(search, schema)
+    found = searched.mapInArrow(search, schema)
     return found.withColumn("contaminated",
                             (F.col("n_hit") > 0) & (F.col("n_hit") * 100 >= F.col("n_words") * percent))
 
