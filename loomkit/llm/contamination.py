@@ -11,6 +11,7 @@ the term of it that fewest segments hold.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -51,6 +52,8 @@ def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def build_index(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Writes the positional index of ``docs`` to ``path`` and returns it.
 
+    It is stored in buckets of segments, so phrases are joined to it without moving it.
+
     One row per segment: its number, the document ids and hashes of their texts, where each
     document's positions begin, the distinct terms in order, where each term's postings begin, and
     the postings themselves.  Null texts have no terms but keep their place.
@@ -75,8 +78,13 @@ def build_index(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str =
                 segment += 1
 
     chosen = docs.select(docs[doc_id].alias("id"), F.xxhash64(docs[text]).alias("text_key"), docs[text].alias("text"))
-    chosen.mapInArrow(segments, schema).write.parquet(path)
-    return docs.sparkSession.read.schema(schema).parquet(path)
+    spark = docs.sparkSession
+    places = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    table = f"positions_{uuid.uuid4().hex}"
+    chosen.mapInArrow(segments, schema).write.option("path", path).bucketBy(places, "segment").saveAsTable(table)
+    index = spark.table(table)
+    spark.sql(f"drop table {table}")  # the catalog's entry alone: the files at ``path`` stay
+    return index
 
 
 # ------------------------------------------------------------------- search
@@ -233,7 +241,7 @@ def contamination(index: DataFrame, items: DataFrame, words: int = 13, item_id:
     """
     named = items.where(items[item_id].isNotNull())
     phrases = stored(item_phrases(named, words, item_id, text), "phrases")
-    searched = index.join(_candidates(index, phrases), "segment", "left")
+    searched = index.join(_candidates(index, phrases).hint("shuffle_hash"), "segment", "left")
     id_type = index.schema["ids"].dataType.elementType
     schema = T.StructType([T.StructField("id", id_type), T.StructField("text_key", T.LongType()), T.StructField("n_words", T.LongType()),
                            T.StructField("n_hit", T.LongType()), T.StructField("items", T.ArrayType(T.StringType()))])
