@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions.hosts import last_dot, no_colon, protocol_host
+from loomkit.operators.asof import latest_before
 from loomkit.operators.ranking import top_k
-from loomkit.plans.firewall import TIME_PATTERN
+from loomkit.plans.firewall import FIREWALL_LOG_SQL, TIME_PATTERN, _sql_protocol_host, blocked_log
+from loomkit.session import stored
 from loomkit.sources.sinks import delimited_line, write_lines
 from loomkit.sources.tables import read_table
 
 PACKETS = "packet_trace"
+TIME_OF_DAY = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{6}\z"
 
 
 def tcp_hosts(packets: DataFrame) -> DataFrame:
@@ -166,6 +169,43 @@ def _micros(time: str) -> Column:
     return ((part(1, 2) * 60 + part(4, 2)) * 60 + part(7, 2)) * 1_000_000 + part(10, 6)
 
 
+def packets_after_block(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Packets that passed between two hosts after the firewall had blocked the pair, with the latest block."""
+    blocks = blocked_log(read_table(spark, base_dir, "conn_trace"), read_table(spark, base_dir, "fw_verdicts"))
+    packets = read_table(spark, base_dir, PACKETS).select(
+        "time", protocol_host("src", "protocol").alias("src_ip"), protocol_host("dst", "protocol").alias("dst_ip"), "protocol")
+    found = latest_before(packets, blocks, ["src_ip", "dst_ip"], "time", "conn_id")
+    return found.select("time", "src_ip", "dst_ip", "protocol", F.col("event_time").alias("blocked_at"), "conn_id")
+
+
+def hourly_fanout_sketches(packets: DataFrame, size: int = 14) -> DataFrame:
+    """(src_host, hour, sketch): a HyperLogLog sketch of each source's TCP destinations per hour.
+
+    A sketch keeps at most 2**size registers, however many destinations it covers; with
+    14 its error stays below 1% in two cases of three.
+    """
+    timed = packets.where(F.col("time").rlike(TIME_OF_DAY)).withColumn("hour", F.substring("time", 1, 2).cast("int"))
+    hosts = timed.where(F.col("protocol") == "tcp").select(last_dot("src").alias("src_host"), "hour", last_dot("dst").alias("dst_host"))
+    return hosts.groupBy("src_host", "hour").agg(F.hll_sketch_agg("dst_host", size).alias("sketch"))
+
+
+def fanout_of_hours(sketches: DataFrame, hours: int) -> DataFrame:
+    """(src_host, hour, n): estimated destinations over each hour with packets and the ``hours`` - 1 before it."""
+    reach = F.explode(F.sequence(F.col("hour"), F.least(F.col("hour") + hours - 1, F.lit(23)))).alias("hour")
+    spread = sketches.select("src_host", F.col("hour").alias("_own"), reach, "sketch").withColumn("_own", F.col("_own") == F.col("hour"))
+    merged = spread.groupBy("src_host", "hour").agg(F.hll_union_agg("sketch").alias("sketch"), F.max("_own").alias("_own"))
+    return merged.where("_own").select("src_host", "hour", F.hll_sketch_estimate("sketch").cast("double").alias("n"))
+
+
+def fanout_sketches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated TCP destinations of every source per hour and per six hours, from stored sketches alone."""
+    sketches = stored(hourly_fanout_sketches(read_table(spark, base_dir, PACKETS)), "fanout-sketches")
+    one = fanout_of_hours(sketches, 1).withColumnRenamed("n", "est_n_dst")
+    six = fanout_of_hours(sketches, 6).select(F.col("src_host").alias("_host"), F.col("hour").alias("_hour"), F.col("n").alias("est_n_dst_6h"))
+    return one.join(six, F.col("src_host").eqNullSafe(F.col("_host")) & (F.col("hour") == F.col("_hour"))).select(
+        "src_host", "hour", "est_n_dst", "est_n_dst_6h")
+
+
 # ------------------------------------------------- expected results as DuckDB SQL
 
 _TCP_HOSTS_SQL = """
@@ -239,3 +279,10 @@ SELECT src_host, dst_host, min(time) AS started, max(time) AS ended, count(*)::B
        coalesce(sum(size), 0)::BIGINT AS n_bytes
 FROM s GROUP BY src_host, dst_host, i
 """
+
+PACKETS_AFTER_BLOCK_SQL = f"""
+WITH p AS (SELECT time, protocol, {_sql_protocol_host('src')} AS src_ip, {_sql_protocol_host('dst')} AS dst_ip FROM packet_trace),
+b AS (SELECT time AS blocked_at, src_ip, dst_ip, min(conn_id) AS conn_id FROM ({FIREWALL_LOG_SQL}) GROUP BY ALL)
+SELECT p.time, p.src_ip, p.dst_ip, p.protocol, b.blocked_at, b.conn_id
+FROM p ASOF JOIN b ON p.src_ip = b.src_ip AND p.dst_ip = b.dst_ip AND p.time > b.blocked_at
+"""

@@ -18,6 +18,7 @@ CASES = [
     (graph.adjacency_lists, graph.ADJACENCY_LISTS_SQL),
     (graph.adjacency_lists_paged, graph.ADJACENCY_LISTS_PAGED_SQL),
     (firewall.allowed_after_block, firewall.ALLOWED_AFTER_BLOCK_SQL),
+    (packets.packets_after_block, packets.PACKETS_AFTER_BLOCK_SQL),
     (packets.tcp_sessions, packets.TCP_SESSIONS_SQL),
     (text.file_keywords, text.FILE_KEYWORDS_SQL),
     (graph.vertex_degrees, graph.VERTEX_DEGREES_SQL),
