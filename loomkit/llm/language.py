@@ -100,7 +100,8 @@ def _nearest(column: pa.Array, profiles: Profiles) -> pa.StructArray:
                          for own in profiles.ranks])
         best = near.argmax(axis=0)
         found = used.any(axis=1)
-        langs = [profiles.langs[i] if ok else UNDETERMINED for i, ok in zip(best, found, strict=True)]
+        lettered = column.is_valid().to_pylist()
+        langs = [profiles.langs[i] if ok else UNDETERMINED for i, ok in zip(best, lettered, strict=True)]
         score = np.where(found, near.max(axis=0), 0.0)
     else:
         langs, score = [UNDETERMINED] * n, np.zeros(n)
@@ -111,7 +112,8 @@ def identify(docs: DataFrame, profiles: Profiles, text: str = "text", name: str
     """``docs`` with a struct ``name`` of ``lang_pred`` and ``score`` (nearness to its profile, 0 to 1).
 
     Null texts and texts without letters are ``und`` with score 0.  Only n-grams
-    in some profile are ranked: any other is equally far from every language.
+    in some profile are ranked: any other is equally far from every language, and a text with
+    no others gets the first language with score 0.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(profiles)
     lowered = F.when(docs[text].rlike(r"\p{L}"), F.lower(docs[text]))

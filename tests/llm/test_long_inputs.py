@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from loomkit.llm import contamination, personal_data
+from loomkit.llm import contamination, language, personal_data
 
 
 def plain_words(text):
@@ -83,3 +83,11 @@ def test_redaction_of_overlapping_and_many_spans(spark):
             want.append(text[at:start] + f"[{personal_data.KINDS[kind]}]")
         at = max(at, end)
     assert clean == ["".join(want) + text[at:], None, "none"]
+
+
+def test_only_texts_without_letters_have_no_language(spark):
+    known = spark.createDataFrame([("the cat and the dog", "en"), ("le chat et le chien", "fr")], "text string, lang string")
+    docs = spark.createDataFrame([(1, "the dog and the cat"), (2, "\ufdfa"), (3, "123 !"), (4, None), (5, "")], "doc_id int, text string")
+    found = {r.doc_id: (r.language.lang_pred, r.language.score) for r in language.identify(docs, language.train_profiles(known)).collect()}
+    assert found[1][0] == "en" and found[1][1] > 0 and found[2] == ("en", 0.0)
+    assert [found[i] for i in (3, 4, 5)] == [("und", 0.0)] * 3
