@@ -15,9 +15,9 @@ from loomkit.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drops documents whose language cannot be told: no text, or no letters."""
+    """Drops documents whose language cannot be told: no text, no letters, or letters of no known language."""
     found = language.identify(docs, language.train_profiles(docs), name="_language")
-    return found.where(F.col("_language.lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    return found.where((F.col("_language.lang_pred") != language.UNDETERMINED) & (F.col("_language.score") > 0)).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
