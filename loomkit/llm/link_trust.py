@@ -70,7 +70,7 @@ def host_edges(pages: DataFrame) -> DataFrame:
     """
     named = F.explode(F.array_distinct(F.regexp_extract_all(_lower(F.col("html")), F.lit(HOST_NAME), F.lit(0))))
     links = pages.select(F.col("host").alias("src"), named.alias("dst")).where("src != '' and src != dst")
-    links = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    links = _stored(links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")), "links")  # texts are searched once
     hosts = pages.select("host").distinct().unionByName(links.select(F.col("dst").alias("host"))).distinct()
     above = hosts.select(F.col("host").alias("src"), F.regexp_extract("host", r"^[^.]+\.(.+\.[^.]*[^.0-9:][^.]*)$", 1).alias("dst"))
     above = above.where((F.col("dst") != "") & ~F.col("dst").isin(*SHARED_SUFFIXES))
@@ -79,17 +79,22 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 
 def spread(edges: DataFrame, seeds: DataFrame, rounds: int = 8, damping: float = 0.85) -> DataFrame:
-    """(host, score): personalised PageRank from ``seeds`` (host, weight) along (src, dst, n)."""
+    """(host, score): personalised PageRank from ``seeds`` (host, weight) along (src, dst, n).
+
+    Scores add up to 1: what a host without outgoing links would lose goes back to the seeds.
+    """
     total = seeds.agg(F.coalesce(F.sum("weight"), F.lit(0.0))).first()[0] or 1.0
     start = _stored(seeds.select("host", (F.col("weight") / total).alias("score")), "seeds")
     out = edges.groupBy("src").agg(F.sum("n").alias("total"))
     shares = _stored(edges.join(out, "src").select("src", "dst", (F.col("n") / F.col("total")).alias("share")), "shares")
     scores = start
     for _ in range(rounds):
-        moved = scores.join(shares, F.col("host") == F.col("src")).select(
-            F.col("dst").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
-        back = start.select("host", (F.col("score") * (1 - damping)).alias("score"))
-        scores = _stored(moved.unionByName(back).groupBy("host").agg(F.sum("score").alias("score")), "scores")
+        moved = scores.join(shares, F.col("host") == F.col("src")).groupBy(F.col("dst").alias("host")).agg(
+            F.sum(F.col("score") * F.col("share") * damping).alias("score"))
+        moved = _stored(moved, "scores")
+        passed = moved.agg(F.sum("score")).first()[0] or 0.0
+        back = start.select("host", (F.col("score") * (1 - passed)).alias("score"))
+        scores = moved.unionByName(back).groupBy("host").agg(F.sum("score").alias("score"))
     return scores
 
 

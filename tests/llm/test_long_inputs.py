@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from loomkit.llm import contamination, language, personal_data
+from loomkit.llm import contamination, language, link_trust, personal_data
 
 
 def plain_words(text):
@@ -91,3 +91,19 @@ def test_only_texts_without_letters_have_no_language(spark):
     found = {r.doc_id: (r.language.lang_pred, r.language.score) for r in language.identify(docs, language.train_profiles(known)).collect()}
     assert found[1][0] == "en" and found[1][1] > 0 and found[2] == ("en", 0.0)
     assert [found[i] for i in (3, 4, 5)] == [("und", 0.0)] * 3
+
+
+def test_scores_of_links_keep_their_sum(spark):
+    edges = [("a", "b", 1), ("b", "c", 3), ("b", "d", 1), ("e", "a", 1)]
+    seeds = {"a": 0.75, "e": 0.25}
+    want, out = dict(seeds), {"a": 1, "b": 4, "e": 1}
+    for _ in range(8):
+        moved = {}
+        for src, dst, n in edges:
+            moved[dst] = moved.get(dst, 0) + 0.85 * want.get(src, 0) * n / out[src]
+        lost = 1 - sum(moved.values())
+        want = {h: moved.get(h, 0) + lost * seeds.get(h, 0) for h in "abcde"}
+    found = link_trust.spread(spark.createDataFrame(edges, "src string, dst string, n long"),
+                              spark.createDataFrame([("a", 3.0), ("e", 1.0)], "host string, weight double")).collect()
+    assert {r.host: round(r.score, 9) for r in found} == {h: round(x, 9) for h, x in want.items()}
+    assert abs(sum(r.score for r in found) - 1) < 1e-9
