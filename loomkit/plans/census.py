@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomkit.operators.geo import totals_in_reach
 from loomkit.operators.ranking import top_k
 from loomkit.sources.sinks import delimited_line, write_lines
 from loomkit.sources.tables import read_table
@@ -62,6 +63,13 @@ def tracts_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return _tracts(spark, base_dir).distinct().where(usable_tract())
 
 
+def population_in_reach(spark: SparkSession, base_dir: str, km: float = 100.0) -> DataFrame:
+    """Tracts and people within ``km`` of every tract, itself included; copies of a tract count once."""
+    tracts = _tracts(spark, base_dir).select("geoid", "intptlat", "intptlong", "pop10").dropDuplicates(["geoid"])
+    found = totals_in_reach(tracts, "intptlat", "intptlong", "pop10", km)
+    return found.select("geoid", F.col("n_near").alias("n_tracts"), F.col("near").alias("pop"))
+
+
 def split_tracts(tracts: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Deduplicated tracts: usable rows to ``clean_path``, the rest to ``quarantine_path``."""
     unique = tracts.distinct().withColumn("_ok", usable_tract())
@@ -93,3 +101,13 @@ SELECT *, CASE WHEN land + water <> 0 THEN land / (land + water) END AS land_sha
 TRACTS_CLEAN_SQL = """
 SELECT DISTINCT * FROM census_tracts WHERE aland IS NOT NULL AND pop10 IS NOT NULL
 """
+
+POPULATION_IN_REACH_SQL = """
+WITH t AS (SELECT geoid, any_value(radians(intptlat::DOUBLE)) AS lat, any_value(radians(intptlong::DOUBLE)) AS lon,
+                  any_value(pop10) AS pop FROM census_tracts
+           WHERE intptlat BETWEEN -90 AND 90 AND intptlong BETWEEN -180 AND 180 GROUP BY geoid)
+SELECT a.geoid, count(*)::BIGINT AS n_tracts, sum(b.pop) AS pop
+FROM t a JOIN t b ON 2 * 6371 * asin(least(1, sqrt(
+  sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))) <= 100
+GROUP BY a.geoid
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.operators import graph as G
-from loomkit.operators import traversal
+from loomkit.operators import communities, traversal
 from loomkit.session import materialize
 from loomkit.sources.sinks import write_lines
 from loomkit.sources.tables import read_table
@@ -149,6 +149,16 @@ def hop_distances(spark: SparkSession, base_dir: str, start: str = "0") -> DataF
     return traversal.hop_distances(G.parse_edge_lines(lines), start)
 
 
+def graph_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Communities that are dense inside and sparsely linked to each other, named by their smallest id."""
+    return communities.communities(_parsed(spark, base_dir))
+
+
+def similar_vertices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of vertices with at least three common neighbours and a third of all their neighbours in common."""
+    return communities.similar_vertices(_simple(spark, base_dir))
+
+
 # ------------------------------------------------- expected results as DuckDB SQL
 
 _PARSED_SQL = """
@@ -239,6 +249,15 @@ labels(vertex, comp) USING KEY (vertex) AS (
 SELECT vertex, comp AS component FROM labels
 """
 
+SIMILAR_VERTICES_SQL = f"""
+WITH s AS (SELECT u AS x, v AS w FROM ({_SIMPLE_SQL}) UNION ALL SELECT v, u FROM ({_SIMPLE_SQL})),
+d AS (SELECT x, count(*) AS n FROM s GROUP BY x),
+c AS (SELECT a.x AS u, b.x AS v, count(*) AS n_common FROM s a JOIN s b ON a.w = b.w AND a.x < b.x GROUP BY ALL),
+e AS (SELECT u, v, n_common, (du.n + dv.n - n_common)::BIGINT AS n_either
+      FROM c JOIN d du ON du.x = u JOIN d dv ON dv.x = v)
+SELECT *, n_common / n_either AS similarity FROM e WHERE n_common >= 3 AND 3 * n_common >= n_either
+"""
+
 DEGREE_DISTRIBUTION_SQL = f"""
 SELECT degree, count(*)::BIGINT AS n_vertices FROM ({VERTEX_DEGREES_SQL}) GROUP BY degree
 """

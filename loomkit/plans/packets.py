@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loomkit.functions.hosts import last_dot, no_colon, protocol_host
 from loomkit.operators.asof import latest_before
+from loomkit.operators.centrality import link_ranks
 from loomkit.operators.ranking import top_k
 from loomkit.plans.firewall import FIREWALL_LOG_SQL, TIME_PATTERN, _sql_protocol_host, blocked_log
 from loomkit.session import stored
@@ -77,6 +78,12 @@ def approx_tcp_fanout(spark: SparkSession, base_dir: str, method: str = "hash",
     return hosts.groupBy("src_host").agg(est.cast("double").alias("est_n_dst"))
 
 
+def host_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weight of every host in the TCP traffic: contact from much contacted hosts counts for more."""
+    links = _tcp(spark, base_dir).where("src_host != dst_host").distinct().toDF("src", "dst")
+    return link_ranks(links).withColumnRenamed("node", "host")
+
+
 def destination_fanin(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct TCP source hosts and TCP packets of every destination host."""
     hosts = _tcp(spark, base_dir).where(F.col("dst_host").isNotNull())

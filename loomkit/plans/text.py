@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions import text as T
+from loomkit.operators.phrases import recurring_phrases
 from loomkit.operators.ranking import rank_all, top_k
 from loomkit.session import materialize
 from loomkit.sources.sinks import write_lines
@@ -172,6 +173,11 @@ def file_keywords(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
         "file_name", "rank", "word", "n", "n_files", "score")
 
 
+def frequent_phrases(spark: SparkSession, base_dir: str, least: int = 5) -> DataFrame:
+    """Word sequences of any length that recur within the corpus lines: set phrases and boilerplate."""
+    return recurring_phrases(_lines(spark, base_dir).select(T.alnum_words("line").alias("words")), least)
+
+
 # ------------------------------------------------- expected results as DuckDB SQL
 
 _WS = "[ \\t\\n\\r\\x0B\\f]"

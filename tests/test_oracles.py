@@ -22,6 +22,7 @@ CASES = [
     (packets.tcp_sessions, packets.TCP_SESSIONS_SQL),
     (text.file_keywords, text.FILE_KEYWORDS_SQL),
     (graph.vertex_degrees, graph.VERTEX_DEGREES_SQL),
+    (graph.similar_vertices, graph.SIMILAR_VERTICES_SQL),
     (graph.wedge_list, graph.WEDGE_LIST_SQL),
     (graph.closed_wedges, graph.CLOSED_WEDGES_SQL),
     (graph.local_clustering, graph.LOCAL_CLUSTERING_SQL),
@@ -83,6 +84,7 @@ CASES = [
     (census.state_land_totals, census.STATE_LAND_TOTALS_SQL),
     (census.state_summary, census.STATE_SUMMARY_SQL),
     (census.tracts_clean, census.TRACTS_CLEAN_SQL),
+    (census.population_in_reach, census.POPULATION_IN_REACH_SQL),
     (repos.repo_records, repos.REPO_RECORDS_SQL),
     (repos.language_summary, repos.LANGUAGE_SUMMARY_SQL),
     (repos.repo_lines_validate, repos.REPO_LINES_VALIDATE_SQL),
