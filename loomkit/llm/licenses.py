@@ -3,8 +3,9 @@
 Texts are lower-cased and stripped of line breaks, comment marks and all
 punctuation but the full stops between sentences, then searched for the notice
 and grant sentences of common licences.  The identifiers found in a text, in
-order, are matched against licence rules, most specific first.  All of it is
-DataFrame functions.
+order, are matched against licence rules, most specific first.  Titles that fill
+lines of their own and SPDX tags name their licence outright.  All of it is DataFrame
+functions.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ SENTENCES = {
     "apache-version-2": r"\G version 2 0(?: the license)?",
     "gpl-version-2": _VERSION + "2(?: 0)?" + _LATER,
     "gpl-version-3": _VERSION + "3(?: 0)?" + _LATER,
+    "gpl-short-2": rf"(?:{_UNDER}(?:the )?gpl ?v ?2(?: 0)?|gpl ?v ?2(?: 0)? (?:only|or later))",
+    "gpl-short-3": rf"(?:{_UNDER}(?:the )?gpl ?v ?3(?: 0)?|gpl ?v ?3(?: 0)? (?:only|or later))",
+    "mit-licensed": r"(?:is|are) mit licen[sc]ed",
     "apache-notice": _UNDER + r"the apache license",
     "mit-notice": _UNDER + r"the mit license",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy",
@@ -64,9 +68,9 @@ RULES = (("AGPL-3.0", ("agpl-notice", "gpl-version-3")), ("AGPL", ("agpl-notice"
          ("LGPL-2.0", ("lgpl-notice", "gpl-version-2")), ("LGPL", ("lgpl-notice",)),
          ("GPL-3.0", ("gpl-notice", "gpl-version-3")), ("GPL-3.0", ("gpl-of-version-3",)),
          ("GPL-2.0", ("gpl-notice", "gpl-version-2")), ("GPL-2.0", ("gpl-notice", "apache-version-2")),
-         ("GPL-2.0", ("gpl-of-version-2",)), ("GPL", ("gpl-notice",)),
+         ("GPL-2.0", ("gpl-of-version-2",)), ("GPL-2.0", ("gpl-short-2",)), ("GPL-3.0", ("gpl-short-3",)), ("GPL", ("gpl-notice",)),
          ("Apache-2.0", ("apache-notice", "apache-version-2")), ("Apache", ("apache-notice",)),
-         ("MIT", ("mit-notice",)), ("MIT", ("mit-grant",)), ("ISC", ("isc-grant",)),
+         ("MIT", ("mit-notice",)), ("MIT", ("mit-grant",)), ("MIT", ("mit-licensed",)), ("ISC", ("isc-grant",)),
          ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising")),
          ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
          ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")), ("BSD", ("bsd-grant",)), ("BSD", ("bsd-notice",)),
@@ -74,10 +78,27 @@ RULES = (("AGPL-3.0", ("agpl-notice", "gpl-version-3")), ("AGPL", ("agpl-notice"
          ("BSL-1.0", ("boost-notice",)), ("Zlib", ("zlib-grant",)), ("Unlicense", ("unlicense",)),
          ("CC-BY-NC-SA", ("cc-by-nc-sa",)), ("CC-BY-NC-ND", ("cc-by-nc-nd",)), ("CC-BY-NC", ("cc-by-nc",)),
          ("CC-BY-SA", ("cc-by-sa",)), ("CC-BY-ND", ("cc-by-nd",)), ("CC-BY", ("cc-by",)))
+#: Licence and the words of its title, which may go on over the next line.
+TITLES = {
+    "MIT": "(?:the )?mit license(?: mit)?",
+    "Apache-2.0": "apache license(?: version)? 2 0(?: january 2004)?",
+    "GPL-2.0": "gnu general public license(?: version| v)? ?2(?: 0)?(?: june 1991)?",
+    "GPL-3.0": "gnu general public license(?: version| v)? ?3(?: 0)?(?: 29 june 2007)?",
+    "LGPL-2.1": "gnu lesser general public license(?: version| v)? ?2 1(?: february 1999)?",
+    "LGPL-3.0": "gnu lesser general public license(?: version| v)? ?3(?: 0)?(?: 29 june 2007)?",
+    "AGPL-3.0": "gnu affero general public license(?: version| v)? ?3(?: 0)?(?: 19 november 2007)?",
+    "BSD-2-Clause": "(?:the )?bsd 2 clause(?: simplified)? license",
+    "BSD-3-Clause": "(?:the )?bsd 3 clause(?: new| revised)? license",
+    "ISC": "(?:the )?isc license(?: isc)?",
+    "MPL-2.0": "mozilla public license(?: version)? 2 0",
+    "CC0-1.0": "(?:creative commons )?cc0(?: 1 0)?(?: universal)?",
+}
+#: An SPDX tag and the expression that it gives.
+TAG = r"(?i)spdx-license-identifier:[ \t]*([a-z0-9.+()-]+(?:[ \t]+(?:and|or|with)[ \t]+[a-z0-9.+()-]+)*)"
 #: What a text without any licence is if it has these.
 RESERVED = ("proprietary", ("copyright", "all-rights"))
 #: A text without any of these words has no licence sentence.
-HINT = "(?i)licen[sc]e|copyright|warrant|hereby|reserved|redistribution|permission|unencumbered|mozilla"
+HINT = "(?i)licen[sc]e|copyright|warrant|hereby|reserved|redistribution|permission|unencumbered|mozilla|gpl|cc0"
 
 
 def sentence_ids(text: Column) -> Column:
@@ -99,6 +120,24 @@ def sentence_ids(text: Column) -> Column:
     return F.when(text.rlike(HINT), F.transform(found, name)).otherwise(F.array().cast("array<string>"))
 
 
+def stated(text: Column) -> Column:
+    """Names of the licences that titles and SPDX tags of a text give.
+
+    A title counts only where nothing else stands on its lines.  Tags lose the endings that
+    tell whether later versions are allowed, and exceptions to a licence.
+    """
+    gap, edge = r"[^\p{L}\p{N}]", r"[^\p{L}\p{N}\n]*+"
+    found = []
+    for licence, title in TITLES.items():
+        words = title.replace(" ?", f"{gap}*+").replace(" ", f"{gap}++")
+        found.append(F.when(text.rlike(rf"(?im)^{edge}(?:{words}){edge}$"), licence))
+    tags = F.regexp_extract_all(text, F.lit(TAG), F.lit(1))
+    listed = F.split(F.regexp_replace(F.array_join(tags, " and "), r"(?i)[()]|[ \t]+with[ \t]+[^ \t]+", ""), r"(?i)[ \t]+(?:and|or)[ \t]+")
+    plain = F.transform(listed, lambda tag: F.regexp_replace(tag, r"(?i)(?:-only|-or-later|\+)$", ""))
+    named = F.array_distinct(F.concat(F.array_compact(F.array(*found)), F.filter(plain, lambda tag: tag != "")))
+    return F.when(text.rlike(HINT), named).otherwise(F.array().cast("array<string>"))
+
+
 def licences(ids: Column) -> Column:
     """Names of the licences whose rule matches, each once.
 
@@ -118,13 +157,17 @@ def licences(ids: Column) -> Column:
 
 
 def find_licences(docs: DataFrame, text: str = "text", name: str = "licence") -> DataFrame:
-    """``docs`` with a struct ``name`` of ``sentences`` (identifiers in order) and ``names``.
+    """``docs`` with a struct ``name`` of ``sentences`` (identifiers in order), ``stated`` and ``names``.
 
-    Null and empty texts have neither.
+    ``stated`` are the licences that titles and tags name, ``names`` all that were found.  Null and
+    empty texts have none.  A column of ``docs`` that is called ``name`` is replaced.
     """
-    ids = F.coalesce(sentence_ids(docs[text]), F.array().cast("array<string>"))
-    staged = docs.withColumn(name, F.struct(ids.alias("sentences")))
-    return staged.withColumn(name, F.col(name).withField("names", licences(F.col(f"{name}.sentences"))))
+    nothing = F.array().cast("array<string>")
+    staged = docs.withColumn(name, F.struct(F.coalesce(sentence_ids(docs[text]), nothing).alias("sentences"),
+                                            F.coalesce(stated(docs[text]), nothing).alias("stated")))
+    ruled, given = licences(F.col(f"{name}.sentences")), F.col(f"{name}.stated")
+    names = F.when(F.size(given) == 0, ruled).otherwise(F.array_distinct(F.array_remove(F.concat(given, ruled), RESERVED[0])))
+    return staged.withColumn(name, F.col(name).withField("names", names))
 
 
 def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:

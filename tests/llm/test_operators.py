@@ -118,6 +118,22 @@ purpose with or without fee is hereby granted, provided that the above copyright
     assert "no-warranty" in found["MIT"].sentences and "no-warranty" in found["BSD-3-Clause"].sentences
 
 
+def test_titles_tags_and_short_notices_name_their_licence(spark):
+    notices = {
+        "MIT License": ["MIT"], "# The MIT License (MIT)\n\nCopyright (c) 2015 X. All rights reserved.": ["MIT"], "This code is MIT licensed.": ["MIT"],
+        "// SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"], "/* SPDX-License-Identifier: (GPL-2.0-or-later WITH x-exception OR MIT) */": ["GPL-2.0", "MIT"],
+        "        Apache License\n   Version 2.0, January 2004\n": ["Apache-2.0"], "Apache License Version 2.0, January 2004": ["Apache-2.0"],
+        "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": ["GPL-3.0"], "GNU GENERAL PUBLIC LICENSE Version 3": ["GPL-3.0"],
+        "GPLv2 only": ["GPL-2.0"], "CC0 1.0 Universal": ["CC0-1.0"], "Released under the GPLv3.": ["GPL-3.0"],
+        "We compared the MIT License with others.": [], "It is not MIT licensed.": [], "a driving licence": []}
+    df = spark.createDataFrame(list(notices.items()), "text string, wanted array<string>").withColumn("licence", F.lit("replaced"))
+    found = {r.text: r.licence.names for r in licenses.find_licences(df).collect()}
+    assert found == notices
+    assert licenses.find_licences(df.limit(0)).count() == 0
+    ruled = spark.range(1).select(F.concat(F.repeat(F.lit("-"), 1_000_000), F.repeat(F.lit("\n* "), 100_000), F.lit("\nMIT License")).alias("text"))
+    assert licenses.find_licences(ruled).first().licence.names == ["MIT"]
+
+
 def test_repetition_counts(docs, nothing):
     found = {r.doc_id: r.quality for r in quality.repetition_quality(docs).collect()}
     assert found[1].n_words == len(words(PROSE)) and found[1].kept
