@@ -113,6 +113,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+ODD = np.uint64(_BASE)
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
@@ -159,13 +160,14 @@ def cover(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
 
 # --------------------------------------------------------- suffix refinement
 
-def suffix_order(symbols: np.ndarray, longest: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def suffix_order(symbols: np.ndarray, longest: int, span: int = 1) -> tuple[np.ndarray, list[np.ndarray]]:
     """Suffix array by prefix doubling that sorts again only groups not yet settled.
 
     As in Larsson and Sadakane's refinement, a suffix keeps its rank once no
     other shares it.  Returns the order and, for k = 0, 1, ..., the ranks by the
-    first 2**k symbols (equal ranks: equal prefixes), with -1 for the empty
-    suffix.  Doubling stops when 2**k >= ``longest`` or all suffixes differ.
+    first span * 2**k symbols (equal ranks: equal prefixes), with -1 for the empty
+    suffix.  Doubling stops when span * 2**k >= ``longest`` or all suffixes differ.
+    With a ``span`` above 1, each given symbol stands for the ``span`` symbols from its place on.
     """
     n = len(symbols)
     order = np.argsort(symbols, kind="stable")
@@ -175,7 +177,7 @@ def suffix_order(symbols: np.ndarray, longest: int) -> tuple[np.ndarray, list[np
     new[1:] = in_order[1:] != in_order[:-1]
     places = np.arange(n)
     rank[order] = np.maximum.accumulate(np.where(new, places, 0))
-    levels, length = [rank.copy()], 1
+    levels, length = [rank.copy()], span
     last = np.append(new[1:], True)[:n]
     open_ = places[~(new & last)]
     while length < longest and len(open_):

@@ -2,11 +2,12 @@
 
 Texts are cut at content-defined anchors: in every window of the wanted length
 the anchor is the place with the least hash, so equal windows have equal anchors
-at equal places.  An anchor that occurs once has no repeated windows; one that
-always has the same surroundings has only repeated windows.  For all others, each
-shard of texts builds a suffix array, finds repeats within the shard from common
-prefixes, and sends one digest per distinct window, in order, to be merged with the
-lists of the other shards by binary search.
+at equal places.  Neighbouring windows at much the same distance from their anchor
+form a block, known by the bytes that all of them hold.  A block whose bytes occur
+once has no repeated windows; one that always has the same surroundings has only
+repeated windows.  For all others, each shard of texts builds a suffix array, finds
+repeats within the shard from it, and sends one digest per distinct window, in order,
+to be merged with the lists of the other shards by binary search.
 
 The shards are stored in buckets, so the texts themselves are never shuffled.
 """
@@ -25,18 +26,15 @@ from loomkit.llm import arrays
 from loomkit.session import work_dir
 from loomkit.sources.tables import read_table
 
-ANCHOR_BYTES = 32
+ANCHOR_BYTES = 8
+BLOCKS = 6
 BUCKET_VALUES = 1_000_000
+#: Windows whose anchors are sought at once: the arrays then fit the processor's cache.
+PIECE_WINDOWS = 1 << 15
+PLACE = np.uint64((1 << 40) - 1)
 SHARD_BYTES = 2 << 20
 
 
-def _window_starts(text: arrays.Texts, length: int) -> np.ndarray:
-    """Which positions start a window of ``length`` bytes within one text."""
-    size = np.diff(text.offsets)
-    some = size >= length
-    return arrays.cover(text.offsets[:-1][some], text.offsets[1:][some] - length + 1, len(text.data))
-
-
 def _least(values: np.ndarray, width: int) -> np.ndarray:
     """Minimum of every run of ``width`` values, by doubling."""
     span = 1
@@ -47,45 +45,87 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-class Anchors:
-    """All windows of a shard and the anchor of each."""
+def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """(first window, place of the anchor) of each run of windows that share their anchor."""
+    firsts, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    windows = len(data) - length + 1
+    for at in range(0, windows, PIECE_WINDOWS):
+        part = data[at:min(at + PIECE_WINDOWS, windows) + length - 1]
+        strings = np.ndarray(len(part) - ANCHOR_BYTES + 1, np.uint64, part, strides=(1,))
+        # The place is in the low bits, so of equal strings the first is the anchor.
+        ranked = strings * arrays.ODD
+        ranked &= ~PLACE
+        ranked |= np.arange(at, at + len(ranked), dtype=np.uint64)
+        least = _least(ranked, length - ANCHOR_BYTES + 1)
+        first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+        firsts.append(first + at)
+        places.append((least[first] & PLACE).astype(np.int64))
+    first, place = np.concatenate(firsts), np.concatenate(places)
+    new = np.append(True, place[1:] != place[:-1])[:len(place)]
+    return first[new], place[new]
+
+
+def _spread(first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges [first, stop), range by range."""
+    size = stop - first
+    return np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+
+
+class Blocks:
+    """All windows of a shard in blocks of neighbours [first, stop) that lie alike around their anchor.
+
+    Every window of a block holds the block's core.  Equal windows are in blocks with equal cores.
+    """
 
     def __init__(self, text: arrays.Texts, length: int):
         self.ranges = arrays.RangeHash(text.data)
-        self.starts = np.flatnonzero(_window_starts(text, length))
-        hashes = self.ranges.every(ANCHOR_BYTES)
-        least = (_least(hashes, length - ANCHOR_BYTES + 1)[self.starts] if len(self.starts)
-                 else np.zeros(0, np.uint64))
-        # Consecutive windows with one anchor make a run.
-        change = np.append(True, (least[1:] != least[:-1]) | (np.diff(self.starts) > 1))[:len(least)]
-        first = np.flatnonzero(change)
-        last = np.append(first[1:], len(least))[:len(first)] - 1
-        self.values, which = np.unique(least[first], return_inverse=True)
-        self.of_window = np.repeat(which, last - first + 1)
-        self.runs = np.bincount(which, minlength=len(self.values))
-        self.context = self._contexts(hashes, which, self.starts[first], self.starts[last] + length)
-
-    def _contexts(self, hashes: np.ndarray, which: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Hash of the surroundings of each anchor, 0 if they vary or it occurs twice in a run."""
-        if not len(which):
-            return np.zeros(0, np.uint64)
-        around = self.ranges(begin, end) | np.uint64(1)
-        by = np.argsort(which, kind="stable")
-        at = np.searchsorted(which[by], np.arange(len(self.values)))
+        long = np.diff(text.offsets) >= length
+        begin, end = text.offsets[:-1][long], text.offsets[1:][long] - length + 1
+        run, anchor = _anchors(text.data, length)
+        # Runs end where the windows of a text do.
+        first = np.union1d(run, begin)
+        stop = np.append(first[1:], len(text.data))[:len(first)]
+        owner = np.searchsorted(begin, first, "right") - 1
+        inside = owner >= 0
+        inside[inside] = first[inside] < end[owner[inside]]
+        first, stop = first[inside], np.minimum(stop[inside], end[owner[inside]])
+        anchor = anchor[np.searchsorted(run, first, "right") - 1]
+        # Within a run, a block ends where the distance to the anchor passes a multiple of ``step``.
+        step = max(1, length // BLOCKS)
+        far, near = (anchor - first) // step, (anchor - stop + 1) // step
+        of = np.repeat(np.arange(len(first)), far - near + 1)
+        core = anchor[of] - _spread(near, far + 1) * step
+        self.first, self.stop = np.maximum(first[of], core - step + 1), np.minimum(stop[of], core + 1)
+        self.values, self.which = np.unique(self.ranges(core, core - step + 1 + length), return_inverse=True)
+        self.again = np.bincount(self.which, minlength=len(self.values)) > 1
+        self.context = self._contexts(self.ranges(self.first, self.stop - 1 + length) | np.uint64(1))
+
+    def _contexts(self, around: np.ndarray) -> np.ndarray:
+        """Hash of all bytes of the blocks with each core, 0 if they vary."""
+        if not len(around):
+            return around
+        by = np.argsort(self.which, kind="stable")
+        at = np.searchsorted(self.which[by], np.arange(len(self.values)))
         low, high = np.minimum.reduceat(around[by], at), np.maximum.reduceat(around[by], at)
-        place = np.minimum(np.searchsorted(self.values, hashes), len(self.values) - 1)
-        times = np.bincount(place[self.values[place] == hashes], minlength=len(self.values))
-        return np.where((low == high) & (times == self.runs), low, np.uint64(0))
+        return np.where(low == high, low, np.uint64(0))
+
+    def windows(self, states: np.ndarray) -> np.ndarray:
+        """Starts of the windows whose blocks don't settle whether they are repeated."""
+        chosen = states[self.which] == VARIES
+        return _spread(self.first[chosen], self.stop[chosen])
 
 
 def repeated_in(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Groups the windows at ``starts``: (one start of each distinct window, group of each start)."""
-    order, levels = arrays.suffix_order(data, length)
+    strings = np.ndarray(len(data), ">u8", np.append(data, np.zeros(7, np.uint8)), strides=(1,)).astype(np.uint64)
+    order, levels = arrays.suffix_order(strings, length, span=8)
     wanted = np.zeros(len(data), bool)
     wanted[starts] = True
     order = order[wanted[order]]
-    shared = arrays.common_prefixes(levels, order[:-1], order[1:])
-    new = np.append(True, shared < length)
+    # Two windows are equal if their first and their last bytes are, as many as the longest rank within a window covers.
+    level = min(len(levels), (length // 8).bit_length()) - 1
+    rank, rest = levels[level], length - (8 << level)
+    new = np.append(True, (rank[order[1:]] != rank[order[:-1]]) | (rank[order[1:] + rest] != rank[order[:-1] + rest]))
     group = np.empty(len(data), np.int64)
     group[order] = np.cumsum(new) - 1
     return order[new], group[starts]
@@ -144,7 +184,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     id_type = docs.schema[doc_id].dataType.simpleString()
 
-    # 1. Texts in shards, and how the anchors of each shard occur in all of them.
+    # 1. Texts in shards, and how the blocks of each shard occur in all of them.
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, shard = TaskContext.get().partitionId(), 0
         for batch in batches:
@@ -164,20 +204,20 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     total = shards.select(F.sum(F.aggregate("texts", F.lit(0).cast("long"), lambda n, t: n + F.octet_length(t)))).first()[0]
     buckets = max(places, (total or 0) // 16 // BUCKET_VALUES)
 
-    def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, part, _, _ in _unpacked(batches):
-            found = Anchors(part, length)
-            yield _rows(shard, found.values, found.context, found.runs > 1, buckets)
+            found = Blocks(part, length)
+            yield _rows(shard, found.values, found.context, found.again, buckets)
 
-    anchors = _marks(shards.drop("ids").mapInArrow(list_anchors, LISTS), "anchors")
-    marked = shards.join(anchors.hint("shuffle_hash"), F.col("shard") == F.col("owner"), "left").drop("owner")
+    blocks = _marks(shards.drop("ids").mapInArrow(list_blocks, LISTS), "blocks")
+    marked = shards.join(blocks.hint("shuffle_hash"), F.col("shard") == F.col("owner"), "left").drop("owner")
 
     # 2. Where surroundings vary, the distinct windows of each shard are merged.
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, part, states, _ in _unpacked(batches):
-            found = Anchors(part, length)
-            starts = found.starts[states[found.of_window] == VARIES]
-            if len(starts):
+            found = Blocks(part, length) if (states == VARIES).any() else None
+            if found:
+                starts = found.windows(states)
                 stretch = arrays.cover(starts, starts + length, len(part.data))
                 one, group = repeated_in(part.data[stretch], (np.cumsum(stretch) - 1)[starts], length)
                 one = np.flatnonzero(stretch)[one]
@@ -194,12 +234,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             for k, (_, part, states, repeated) in enumerate(_unpacked([batch])):
                 gone = np.zeros(len(part.data), bool)
                 if states.any():
-                    found = Anchors(part, length)
-                    state = states[found.of_window]
-                    starts = found.starts[state == VARIES]
+                    found = Blocks(part, length)
+                    always = states[found.which] == ALWAYS
+                    starts = found.windows(states)
                     _, which = np.unique(found.ranges(starts, starts + length), return_inverse=True)
-                    starts = np.concatenate([found.starts[state == ALWAYS], starts[repeated[which] == ALWAYS]])
-                    gone = arrays.cover(starts, starts + length, len(part.data))
+                    starts = starts[repeated[which] == ALWAYS]
+                    gone = arrays.cover(np.append(found.first[always], starts),
+                                        np.append(found.stop[always] - 1, starts) + length, len(part.data))
                 runs = arrays.find_words(part._replace(data=gone.astype(np.uint8)), np.arange(256) == 1)
                 base = np.repeat(part.offsets[:-1], np.diff(runs.first))
                 kept = [part.data[a:b][~gone[a:b]].tobytes() for a, b in zip(part.offsets[:-1], part.offsets[1:], strict=True)]
@@ -214,11 +255,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, arrays.Texts, np.ndarray, np.ndarray]]:
-    """Each shard with its texts and its marks for anchors and windows, as far as there are any."""
+    """Each shard with its texts and its marks for blocks and windows, as far as there are any."""
     for batch in batches:
         for k in range(batch.num_rows):
             marks = [np.frombuffer(b"".join((batch[n][k].as_py() if n in batch.schema.names else None) or []), np.uint8)
-                     for n in ("anchors", "windows")]
+                     for n in ("blocks", "windows")]
             yield batch["shard"][k].as_py(), arrays.texts(batch["texts"].slice(k, 1).flatten()), *marks
 
 

@@ -250,6 +250,24 @@ def test_repeated_passages_match_brute_force(docs, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_repeated_passages_among_common_sentences(spark):
+    rng = np.random.default_rng(3)
+    sentences = ["".join(rng.choice(list("abcdef gh"), 45)) + ". " for _ in range(12)]
+    texts = ["".join(rng.choice(sentences, 30)) for _ in range(40)]
+    # Sentences recur everywhere, but few windows need more than their block to tell whether they are repeated.
+    blocks = repeats.Blocks(arrays.texts(pa.array(texts)), 400)
+    states = np.where(blocks.again, repeats.VARIES, repeats.ONCE)
+    assert len(blocks.windows(states)) < 0.02 * sum(len(t) - 399 for t in texts)
+    texts += ["x" * 90, "ab" * 50, "yx" + "x" * 45, texts[0][:200] + "é" * 30, "é" * 21, "short", ""]
+    length = 40
+    seen = Counter(t.encode()[i:i + length] for t in texts for i in range(len(t.encode()) - length + 1))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    for r in repeats.remove_repeats(rows, length=length).collect():
+        whole = texts[r.id].encode()
+        gone = {k + j for k in range(len(whole) - length + 1) if seen[whole[k:k + length]] > 1 for j in range(length)}
+        assert bytes(r.kept) == bytes(c for k, c in enumerate(whole) if k not in gone)
+
+
 def test_languages(spark, docs, nothing, data_root):
     found = {r.doc_id: r.language for r in language.identify(docs, language.train_profiles(docs)).collect()}
     assert found[10].lang_pred == "fr" and found[4].lang_pred == "und" and found[6].score == 0
