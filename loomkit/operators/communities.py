@@ -30,11 +30,14 @@ def similar_vertices(simple: DataFrame, least_common: int = 3, one_in: int = 3)
     placed = with_position(sized, [F.col("x").asc(), F.col("degree").asc(), F.col("near").asc()])
     first = stored(placed.groupBy("x").agg(F.min("pos").alias("first")), "first")
     needed = F.greatest(F.lit(least_common), F.ceil(F.col("size") / one_in))
-    rare = placed.join(first, "x").where(F.col("pos") - F.col("first") <= F.col("size") - needed)
-    # Neighbourhoods of too different sizes cannot be similar.
-    sizes_fit = F.greatest("_a.size", "_b.size") <= one_in * F.least("_a.size", "_b.size")
-    met = pairs_within_groups(stored(rare.select("near", F.struct("x", "size").alias("item")), "rare"), "near", "item",
-                              ("near", "a", "b"), sample=sizes_fit).select("a", "b").distinct()
+    rest = F.col("size") - (F.col("pos") - F.col("first"))
+    rare = placed.join(first, "x").withColumn("rest", rest).where(F.col("rest") >= needed)
+    # From the first common neighbour on, both must have enough neighbours left to be similar.
+    most = F.least("_a.rest", "_b.rest")
+    enough = (most >= least_common) & (most * (one_in + 1) >= F.col("_a.size") + F.col("_b.size"))
+    met = pairs_within_groups(stored(rare.select("near", F.struct("x", "size", "rest").alias("item")), "rare"), "near", "item",
+                              ("near", "a", "b"), sample=enough).select(
+        F.struct("a.x", "a.size").alias("a"), F.struct("b.x", "b.size").alias("b")).distinct()
     a_first = F.col("a.size") <= F.col("b.size")
     tried = stored(met.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("few"),
                               F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("many")), "tried")
