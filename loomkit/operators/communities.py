@@ -5,7 +5,8 @@
   one of their first few.  Hubs come last in that order, so they rarely bring vertices together.
 * ``communities`` moves vertices to the neighbouring community that raises modularity most, then
   merges each community to one vertex and starts again (Blondel et al., 2008).  Vertices move at
-  once, half of them a round, so that neighbours do not just swap places.
+  once, half of them a round, so that neighbours do not just swap places.  There are many rounds,
+  so their joins are merge joins: no table of vertices is collected on the driver to be broadcast.
 """
 
 from __future__ import annotations
@@ -57,11 +58,12 @@ def _settled(links: DataFrame, total: float, least_rise: float) -> tuple[DataFra
     calm, turn, movers = 0, 0, 2
     while calm < 2:
         weight = stored(state.groupBy(F.col("home").alias("to")).agg(F.sum("k").alias("weight")), "weights")
-        ties = links.where("a != b").join(state.select(F.col("node").alias("b"), F.col("home").alias("to")), "b").select(
+        ties = links.where("a != b").join(state.select(F.col("node").alias("b"), F.col("home").alias("to")).hint("merge"), "b").select(
             F.col("a").alias("node"), "to", "w")
         ties = ties.unionByName(state.select("node", F.col("home").alias("to"), F.lit(0).alias("w")))
         stays = F.col("to") == F.col("home")
-        offers = stored(ties.groupBy("node", "to").agg(F.sum("w").alias("w")).join(state, "node").join(weight, "to"), "offers")
+        offers = stored(ties.groupBy("node", "to").agg(F.sum("w").alias("w")).join(
+            state.hint("merge"), "node").join(weight.hint("merge"), "to"), "offers")
         now = offers.where(stays).agg(F.sum(F.col("w") / total - F.col("k") * F.col("weight") / total ** 2)).first()[0] or 0.0
         start = now if start is None else start
         rise = now - best if best is not None else least_rise
@@ -94,10 +96,10 @@ def communities(parsed: DataFrame, least_rise: float = 0.005) -> DataFrame:
     rise = least_rise if total else 0.0
     while rise >= least_rise:
         home, rise = _settled(links, total, least_rise)
-        member = stored(member.join(home, "node", "left").select("vertex", F.coalesce("home", "node").alias("node")), "members")
-        links = stored(links.join(home.toDF("a", "ha"), "a").join(home.toDF("b", "hb"), "b").groupBy(
+        member = stored(member.join(home.hint("merge"), "node", "left").select("vertex", F.coalesce("home", "node").alias("node")), "members")
+        links = stored(links.join(home.toDF("a", "ha").hint("merge"), "a").join(home.toDF("b", "hb").hint("merge"), "b").groupBy(
             F.col("ha").alias("a"), F.col("hb").alias("b")).agg(F.sum("w").alias("w")), "links")
-    inside = edges.join(member.toDF("u", "cu"), "u").join(member.toDF("v", "cv"), "v").where("cu = cv").select(
+    inside = edges.join(member.toDF("u", "cu").hint("merge"), "u").join(member.toDF("v", "cv").hint("merge"), "v").where("cu = cv").select(
         F.col("u").alias("x"), F.col("v").alias("y"))
     found = connected_components(stored(inside.unionByName(vertices.select(F.col("vertex").alias("x"), F.col("vertex").alias("y"))), "inside"))
     return found.withColumnRenamed("component", "community")

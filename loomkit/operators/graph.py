@@ -19,7 +19,7 @@ the number of neighbour pairs grows with the square of the degree.
 * ``connected_components`` alternates the large-star and small-star rounds
   (Kiveris et al., SoCC 2014), which need O(log^2 n) rounds rather than one
   per unit of diameter.  Every round is cut from its lineage with a reliable
-  checkpoint.
+  checkpoint, and its joins never collect vertices on the driver.
 """
 
 from __future__ import annotations
@@ -210,7 +210,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest id among u and its neighbours."""
     both = symmetrize(edges, "u", "v", "u", "v")
     m = materialize(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")))
-    linked = both.join(m, "u").where(F.col("v") > F.col("u"))
+    linked = both.join(m.hint("merge"), "u").where(F.col("v") > F.col("u"))
     return linked.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
@@ -218,7 +218,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     m = materialize(down.groupBy("u").agg(F.min("v").alias("m")))
-    linked = down.join(m, "u")
+    linked = down.join(m.hint("merge"), "u")
     moved = linked.where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     own = m.select("u", F.col("m").alias("v"))
     return moved.unionByName(own).distinct()
@@ -233,12 +233,12 @@ def connected_components(parsed: DataFrame, max_rounds: int = 200) -> DataFrame:
         # Both edge sets are distinct: a size change means a change, and the (shuffling)
         # anti-join runs only when the sizes agree.
         same = (nxt.count() == edges.count()
-                and nxt.join(edges, ["u", "v"], "left_anti").limit(1).count() == 0)
+                and nxt.join(edges.hint("merge"), ["u", "v"], "left_anti").limit(1).count() == 0)
         edges = nxt
         if same:
             break
     else:
         raise RuntimeError("connected components did not converge")
     star = edges.groupBy("u").agg(F.min("v").alias("root"))
-    return vertices.join(star.withColumnRenamed("u", "vertex"), "vertex", "left").select(
+    return vertices.join(star.withColumnRenamed("u", "vertex").hint("merge"), "vertex", "left").select(
         "vertex", F.coalesce("root", "vertex").alias("component"))

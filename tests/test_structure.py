@@ -160,6 +160,14 @@ def test_planted_communities_are_found(spark):
     assert communities(spark.createDataFrame([], "x string, y string")).count() == 0
 
 
+def test_communities_collect_no_vertices_on_the_driver(spark):
+    edges = [(f"{c}{i}", f"{c}{j}") for c in "pq" for i in range(6) for j in range(i)] + [("p0", "q0")]
+    found = communities(spark.createDataFrame(edges, "x string, y string"))
+    assert found.count() == 12
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_similar_vertices_around_a_hub(spark):
     edges = [("hub", f"v{i:03d}") for i in range(300)] + [(a, v) for a in ("a1", "a2", "a3") for v in ("v007", "v008")]
     edges = [tuple(sorted(e)) for e in edges]
