@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: The arrays made from a slice take up to about 40 times its bytes.
-SLICE_BYTES = 1 << 20
+#: The arrays made from a slice take up to about 100 times its bytes, and a Python worker keeps much of that for good.
+SLICE_BYTES = 1 << 18
 
 #: Bytes that separate words: space and the control characters 9 to 13.
 SPACES = bytes([0x20, *range(0x09, 0x0E)])

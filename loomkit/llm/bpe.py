@@ -11,7 +11,7 @@ import base64
 import hashlib
 import os
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -28,7 +28,8 @@ from loomkit.sources.tables import read_table
 #: Contractions, letters, digits, other signs (each with a leading space), white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-CACHED_PIECES = 300_000
+#: Most distinct pieces of a large corpus are rare, so a larger cache takes memory and saves little time.
+CACHED_PIECES = 40_000
 
 
 def byte_characters() -> list[str]:
@@ -43,17 +44,21 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int]):
         letters = byte_characters()
-        spell = lambda token: "".join(letters[b] for b in token)
-        merges = [(spell(token[:i]), spell(token[i:])) for token in sorted(ranks, key=ranks.get)
+        spelled = {token: "".join(letters[b] for b in token) for token in ranks}
+        merges = [(spelled[token[:i]], spelled[token[i:]]) for token in sorted(ranks, key=ranks.get)
                   for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
-        self.model = Tokenizer(models.BPE(vocab={spell(t): r for t, r in ranks.items()}, merges=merges,
+        self.model = Tokenizer(models.BPE(vocab={spelled[t]: r for t, r in ranks.items()}, merges=merges,
                                           ignore_merges=True))
         self.model.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(SPLIT)
-        self.names = {rank: str(rank) for rank in self.tokens}
         self.pieces: dict[str, bytes] = {}
 
+    @cached_property
+    def names(self) -> dict[int, str]:
+        """Each rank in decimal digits."""
+        return {rank: str(rank) for rank in self.tokens}
+
     @classmethod
     def load(cls, lines: bytes) -> ByteBpe:
         pairs = (line.split() for line in lines.splitlines() if line)

@@ -28,6 +28,8 @@ from loomkit.sources.tables import read_table
 
 #: Digits, lower-case letters and everything outside ASCII, after lower-casing A-Z.
 TERM = arrays.byte_table(bytes([*range(48, 58), *range(97, 123), *range(128, 256)]))
+#: Text in one segment of the index; smaller ones would list common terms more often.
+SEGMENT_BYTES = 1 << 20
 
 
 class Phrases(NamedTuple):
@@ -41,10 +43,14 @@ class Phrases(NamedTuple):
 
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Term hashes of all texts in order, and where each text's terms begin."""
-    text = arrays.texts(column)
-    text = text._replace(data=arrays.lower_ascii(text.data))
-    words = arrays.find_words(text, TERM)
-    return arrays.RangeHash(text.data)(words.starts, words.ends), words.first
+    hashes, first = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for a, b in arrays.slices(column):
+        text = arrays.texts(column.slice(a, b - a))
+        text = text._replace(data=arrays.lower_ascii(text.data))
+        words = arrays.find_words(text, TERM)
+        hashes.append(arrays.RangeHash(text.data)(words.starts, words.ends))
+        first.append(words.first[1:] + first[-1][-1])
+    return np.concatenate(hashes), np.concatenate(first)
 
 
 # -------------------------------------------------------------------- index
@@ -66,7 +72,7 @@ def build_index(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str =
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for a, b in arrays.slices(batch["text"]):
+            for a, b in arrays.slices(batch["text"], SEGMENT_BYTES):
                 hashes, first = _terms(batch["text"].slice(a, b - a))
                 postings = np.argsort(hashes, kind="stable").astype(np.int32)
                 terms, lists = np.unique(hashes[postings], return_index=True)
