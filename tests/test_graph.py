@@ -153,6 +153,17 @@ def test_clustering_and_wedge_laws(spark, data_root):
     assert local.agg(F.sum("triangles")).first()[0] == 3 * n_tri
 
 
+def test_stored_wedges_of_a_hub_take_little_space(spark, tables, tmp_path):
+    leaves = random.Random(7).sample(range(10_000, 99_999), 1500)
+    base = tables(edge_lines=([(f"1 {leaf}",) for leaf in leaves], SCHEMA))
+    path = str(tmp_path / "wedges")
+    P.wedge_list(spark, base).write.parquet(path)
+    found = spark.read.parquet(path)
+    n_wedges = 1500 * 1499 // 2
+    assert found.where("center = '1' and a < b").distinct().count() == found.count() == n_wedges
+    assert sum(f.stat().st_size for f in (tmp_path / "wedges").glob("*.parquet")) < n_wedges / 2
+
+
 def test_approx_triangles_within_ten_percent(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     exact = P.triangle_count(spark, base).first().n_triangles
