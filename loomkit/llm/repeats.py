@@ -9,6 +9,9 @@ repeated windows.  For all others, each shard of texts builds a suffix array, fi
 repeats within the shard from it, and sends one digest per distinct window, in order,
 to be merged with the lists of the other shards by binary search.
 
+Passages that texts share are counted in words as well, since one of 50 words is
+often shorter than what is removed.
+
 The shards are stored in buckets, so the texts themselves are never shuffled.
 """
 
@@ -131,6 +134,28 @@ def repeated_in(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.n
     return order[new], group[starts]
 
 
+class Passages:
+    """All runs of ``size`` words of a shard: which texts of the shard share them, and where they start."""
+
+    def __init__(self, text: arrays.Texts, size: int):
+        self.size, self.words = size, arrays.find_words(text)
+        hashes = arrays.RangeHash(text.data)(self.words.starts, self.words.ends)
+        owner = np.repeat(np.arange(len(text.offsets) - 1), np.diff(self.words.first))
+        # A run ends in the text that it starts in.
+        self.first = np.flatnonzero(owner[:max(0, len(owner) - size + 1)] == owner[size - 1:])
+        digests = arrays.window_hashes(hashes, size)[self.first]
+        self.values, example, self.which = np.unique(digests, return_index=True, return_inverse=True)
+        owner = owner[self.first]
+        elsewhere = owner != owner[example][self.which]
+        self.shared = np.bincount(self.which[elsewhere], minlength=len(self.values)) > 0
+
+    def count(self, states: np.ndarray) -> np.ndarray:
+        """Words of each text inside runs that are marked as shared."""
+        first = self.first[states[self.which] == ALWAYS]
+        inside = arrays.cover(first, first + self.size, len(self.words.starts))
+        return arrays.per_document(inside, self.words.first)
+
+
 # ------------------------------------------------------------ merged lists
 
 ONCE, ALWAYS, VARIES = 0, 1, 2
@@ -158,9 +183,12 @@ def _merge(table: pa.Table) -> pa.Table:
     in_order = everything[by]
     at = np.flatnonzero(np.append(True, in_order[1:] != in_order[:-1]))
     low, high = np.minimum.reduceat(contexts[by], at), np.maximum.reduceat(contexts[by], at)
-    many = np.logical_or.reduceat(np.concatenate(read("again", bool))[by], at) | (np.diff(np.append(at, len(by))) > 1)
+    times = np.diff(np.append(at, len(by)))
+    many = np.logical_or.reduceat(np.concatenate(read("again", bool))[by], at) | (times > 1)
     state = np.where((low == high) & (low > 0), np.where(many, ALWAYS, ONCE), VARIES).astype(np.uint8)
-    marks = [state[np.searchsorted(in_order[at], values)].tobytes() for values in lists]
+    marks = np.empty(len(by), np.uint8)
+    marks[by] = np.repeat(state, times)
+    marks = [part.tobytes() for part in np.split(marks, np.cumsum([len(values) for values in lists[:-1]], dtype=np.int64))]
     return pa.table({"shard": table["shard"], "bucket": table["bucket"], "marks": pa.array(marks, pa.binary())})
 
 
@@ -173,13 +201,16 @@ def _marks(lists: DataFrame, name: str) -> DataFrame:
 
 # ------------------------------------------------------------------- removal
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 400,
+                   words: int = 50) -> DataFrame:
     """Every row of ``docs`` without the bytes of ``length``-byte strings that start anywhere else.
 
-    Returns ``id``, ``kept`` (the remaining UTF-8 bytes), ``n_bytes``, and
-    ``starts`` and ``ends`` of the removed runs.  Matches never cross texts and
-    are judged on the input, so of two copies both lose the passage.  Null
-    counts as empty; shorter texts stay whole.
+    Returns ``id``, ``kept`` (the remaining UTF-8 bytes), ``n_bytes``,
+    ``starts`` and ``ends`` of the removed runs, and ``n_shared``: how many words
+    of the text lie in passages of ``words`` words or more that another text holds
+    too, removed or not.  Matches never cross texts and are judged on the input,
+    so of two copies both lose the passage.  Null counts as empty; shorter texts
+    stay whole.
     """
     spark = docs.sparkSession
     id_type = docs.schema[doc_id].dataType.simpleString()
@@ -205,7 +236,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     buckets = max(places, (total or 0) // 16 // BUCKET_VALUES)
 
     def list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, part, _, _ in _unpacked(batches):
+        for shard, part, *_ in _unpacked(batches):
             found = Blocks(part, length)
             yield _rows(shard, found.values, found.context, found.again, buckets)
 
@@ -214,7 +245,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     # 2. Where surroundings vary, the distinct windows of each shard are merged.
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, part, states, _ in _unpacked(batches):
+        for shard, part, states, *_ in _unpacked(batches):
             found = Blocks(part, length) if (states == VARIES).any() else None
             if found:
                 starts = found.windows(states)
@@ -228,10 +259,19 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     windows = _marks(marked.drop("ids").mapInArrow(list_windows, LISTS), "windows")
     marked = marked.join(windows.hint("shuffle_hash"), F.col("shard") == F.col("owner"), "left").drop("owner")
 
-    # 3. Bytes of repeated windows go.
+    # 3. Passages that several texts share, by their words.
+    def list_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, part, *_ in _unpacked(batches):
+            found = Passages(part, words)
+            yield _rows(shard, found.values, np.zeros(0, np.uint64), found.shared, buckets)
+
+    passages = _marks(shards.drop("ids").mapInArrow(list_passages, LISTS), "passages")
+    marked = marked.join(passages.hint("shuffle_hash"), F.col("shard") == F.col("owner"), "left").drop("owner")
+
+    # 4. Bytes of repeated windows go.
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, (_, part, states, repeated) in enumerate(_unpacked([batch])):
+            for k, (_, part, states, repeated, shared) in enumerate(_unpacked([batch])):
                 gone = np.zeros(len(part.data), bool)
                 if states.any():
                     found = Blocks(part, length)
@@ -248,18 +288,20 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 yield pa.RecordBatch.from_arrays(
                     [batch["ids"].slice(k, 1).flatten(), pa.array(kept, pa.binary()), pa.array(np.diff(part.offsets)),
                      pa.ListArray.from_arrays(limits, pa.array(runs.starts - base)),
-                     pa.ListArray.from_arrays(limits, pa.array(runs.ends - base))],
-                    names=["id", "kept", "n_bytes", "starts", "ends"])
+                     pa.ListArray.from_arrays(limits, pa.array(runs.ends - base)),
+                     pa.array(Passages(part, words).count(shared))],
+                    names=["id", "kept", "n_bytes", "starts", "ends", "n_shared"])
 
-    return marked.mapInArrow(remove, f"id {id_type}, kept binary, n_bytes long, starts array<long>, ends array<long>")
+    return marked.mapInArrow(remove, f"id {id_type}, kept binary, n_bytes long, starts array<long>, ends array<long>, "
+                                     "n_shared long")
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, arrays.Texts, np.ndarray, np.ndarray]]:
-    """Each shard with its texts and its marks for blocks and windows, as far as there are any."""
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, arrays.Texts, *tuple[np.ndarray, ...]]]:
+    """Each shard with its texts and its marks for blocks, windows and passages, as far as there are any."""
     for batch in batches:
         for k in range(batch.num_rows):
             marks = [np.frombuffer(b"".join((batch[n][k].as_py() if n in batch.schema.names else None) or []), np.uint8)
-                     for n in ("blocks", "windows")]
+                     for n in ("blocks", "windows", "passages")]
             yield batch["shard"][k].as_py(), arrays.texts(batch["texts"].slice(k, 1).flatten()), *marks
 
 
@@ -270,8 +312,9 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def document_remainders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What is left of every document once passages of 400 repeated bytes are gone."""
+    """What is left of every document once passages of 400 repeated bytes are gone, and its words in shared passages."""
     found = remove_repeats(read_table(spark, base_dir, "documents"))
     removed = F.col("n_bytes") - F.length("kept")
     return found.select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"),
-                        F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                        F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                        F.col("n_shared").alias("n_shared_words"))

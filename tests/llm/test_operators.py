@@ -268,6 +268,21 @@ def test_repeated_passages_among_common_sentences(spark):
         assert bytes(r.kept) == bytes(c for k, c in enumerate(whole) if k not in gone)
 
 
+def test_passages_shared_by_texts_are_counted_in_words(spark):
+    rng = np.random.default_rng(5)
+    text = lambda n: " ".join("".join(rng.choice(list("abcdefgh"), 5)) for _ in range(n))
+    passage, short, twice = text(51), text(49), text(60)
+    texts = [f"{text(80)} {passage} {text(9)}", f"{text(3)}\n{passage}", f"{text(70)} {short}", f"{short} {text(70)}",
+             f"{twice} {text(5)} {twice}", passage[:-1], text(200), "", None]
+    assert len(passage) < 400
+    for parts in (1, 6):
+        rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(parts)
+        found = {r.id: r for r in repeats.remove_repeats(rows).collect()}
+        # Too short in bytes to be removed; what only one text holds is not shared.
+        assert [found[i].n_shared for i in range(len(texts))] == [51, 51, 0, 0, 0, 50, 0, 0, 0]
+        assert all(bytes(found[i].kept) == (texts[i] or "").encode() for i in range(len(texts)))
+
+
 def test_languages(spark, docs, nothing, data_root):
     found = {r.doc_id: r.language for r in language.identify(docs, language.train_profiles(docs)).collect()}
     assert found[10].lang_pred == "fr" and found[4].lang_pred == "und" and found[6].score == 0
